@@ -11,12 +11,13 @@ report of what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.model import BUILT_STAR, STORED_STAR
-from starmart.plans import marts, quality, star
+from starmart.plans import analytics, marts, pipelines, quality, star, warehouse
+from starmart.plans import feed as feed_plans
 from starmart.plans.enriched import Star
-from starmart.plans.staging import clean_feed
+from starmart.plans.staging import clean_feed, staging_columns
+from starmart.sources import exports
 from starmart.sources.tables import TableStore, fresh_store, read_table
 
 FEED = "pet_sale_feed"
@@ -136,3 +137,205 @@ def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_column_profile(read_feed(spark, folder))
+
+
+# Analyses over the stored star.
+
+
+revenue_rollup_country_category = _star_job(analytics.revenue_rollup_country_category,
+                                            "revenue_rollup_country_category")
+revenue_cube_pet_store_year = _star_job(analytics.revenue_cube_pet_store_year,
+                                        "revenue_cube_pet_store_year")
+monthly_revenue_by_pet_category = _star_job(analytics.monthly_revenue_by_pet_category,
+                                            "monthly_revenue_by_pet_category")
+month_over_month_growth = _star_job(analytics.month_over_month_growth,
+                                    "month_over_month_growth")
+running_revenue_ytd = _star_job(analytics.running_revenue_ytd, "running_revenue_ytd")
+product_rank_within_category = _star_job(analytics.product_rank_within_category,
+                                         "product_rank_within_category")
+top_customer_per_country = _star_job(analytics.top_customer_per_country,
+                                     "top_customer_per_country")
+top3_products_per_pet_category = _star_job(analytics.top3_products_per_pet_category,
+                                           "top3_products_per_pet_category")
+customer_rfm_scores = _star_job(analytics.customer_rfm_scores, "customer_rfm_scores")
+customer_monthly_cohorts = _star_job(analytics.customer_monthly_cohorts,
+                                     "customer_monthly_cohorts")
+repeat_purchase_rate = _star_job(analytics.repeat_purchase_rate, "repeat_purchase_rate")
+pareto_product_revenue = _star_job(analytics.pareto_product_revenue, "pareto_product_revenue")
+customer_lifetime_summary = _star_job(analytics.customer_lifetime_summary,
+                                      "customer_lifetime_summary")
+customer_seller_country_flow = _star_job(analytics.customer_seller_country_flow,
+                                         "customer_seller_country_flow")
+weekday_sales_profile = _star_job(analytics.weekday_sales_profile, "weekday_sales_profile")
+daily_sales_gap_filled = _star_job(analytics.daily_sales_gap_filled, "daily_sales_gap_filled")
+rolling_7day_revenue = _star_job(analytics.rolling_7day_revenue, "rolling_7day_revenue")
+approx_price_quantiles_by_category = _star_job(analytics.approx_price_quantiles_by_category,
+                                               "approx_price_quantiles_by_category")
+
+
+def product_pairs_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_pairs_bought_together(read_table(spark, folder, "wh_fact_sales"))
+
+
+def price_band_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_band_histogram(read_table(spark, folder, "wh_fact_sales"))
+
+
+def customers_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customers_without_sales(read_table(spark, folder, "wh_customers"),
+                                             read_table(spark, folder, "wh_fact_sales"))
+
+
+def products_never_sold(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.products_never_sold(read_table(spark, folder, "wh_products"),
+                                         read_table(spark, folder, "wh_fact_sales"))
+
+
+def sales_outside_product_life(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_outside_product_life(read_table(spark, folder, "wh_fact_sales"),
+                                                read_table(spark, folder, "wh_products"),
+                                                read_table(spark, folder, "wh_dates"))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_customers_by_month(
+        read_table(spark, folder, "wh_fact_sales"), read_table(spark, folder, "wh_dates"))
+
+
+def approx_top_products_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_top_products_heavy_hitters(read_table(spark, folder, "wh_fact_sales"))
+
+
+def product_similarity_by_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_similarity_by_buyers(read_table(spark, folder, "wh_fact_sales"))
+
+
+# Feed analyses and checks.
+
+def dedup_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plans.dedup_feed_rows(read_feed(spark, folder))
+
+
+def conflicting_entity_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plans.conflicting_entity_attributes(read_staging(spark, folder))
+
+
+def quarantine_unusable_sales(spark: SparkSession, folder: str,
+                              store: TableStore | None = None) -> DataFrame:
+    """Write feed rows that cannot become complete fact rows to ``quarantine_sales``."""
+    feed = read_feed(spark, folder)
+    flagged = feed_plans.quarantine_unusable_sales(feed, staging_columns(feed))
+    return _store(spark, store).write(flagged, "quarantine_sales")
+
+
+def store_lookup_concat_key(spark: SparkSession, folder: str) -> DataFrame:
+    staging = read_staging(spark, folder)
+    return feed_plans.store_lookup_concat_key(staging, star.dim_stores(staging))
+
+
+def supplier_lookup_plain_equality(spark: SparkSession, folder: str) -> DataFrame:
+    staging = read_staging(spark, folder)
+    return feed_plans.supplier_lookup_plain_equality(staging, star.dim_suppliers(staging))
+
+
+def stores_differing_only_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plans.stores_differing_only_by_state(read_staging(spark, folder))
+
+
+def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plans.price_change_history(read_staging(spark, folder))
+
+
+def customer_history_scd2(spark: SparkSession, folder: str,
+                          store: TableStore | None = None) -> DataFrame:
+    """Write the type-2 customer history as ``customer_history``."""
+    history = feed_plans.customer_history_scd2(read_staging(spark, folder))
+    return _store(spark, store).write(history, "customer_history")
+
+
+# Changes to the stored star. The stored tables are read from ``folder``; the
+# changed tables are written to the store under the stored names.
+
+def upsert_products_into_warehouse(spark: SparkSession, folder: str,
+                                   store: TableStore | None = None) -> DataFrame:
+    merged = warehouse.upsert_products(read_table(spark, folder, "wh_products"),
+                                       read_staging(spark, folder))
+    return _store(spark, store).write(merged, "wh_products")
+
+
+def store_dimension_merge(spark: SparkSession, folder: str,
+                          store: TableStore | None = None) -> DataFrame:
+    merged = warehouse.merge_stores(read_table(spark, folder, "wh_stores"),
+                                    read_staging(spark, folder))
+    return _store(spark, store).write(merged, "wh_stores")
+
+
+def append_sales_to_warehouse_fact(spark: SparkSession, folder: str,
+                                   store: TableStore | None = None) -> DataFrame:
+    """Append the feed's new sales to a copy of the stored fact in the store.
+
+    The store's ``wh_fact_sales`` starts as the stored fact; each run appends
+    only sales whose id it does not hold yet, so a rerun or a restart after a
+    finished append adds nothing. Returns the rows this run appended.
+    """
+    store = _store(spark, store)
+    if not store.exists("wh_fact_sales"):
+        store.write(read_table(spark, folder, "wh_fact_sales"), "wh_fact_sales")
+    return warehouse.append_fact(store, read_staging(spark, folder),
+                                 read_table(spark, folder, "wh_stores"),
+                                 read_table(spark, folder, "wh_suppliers"))
+
+
+def export_fact_by_month(spark: SparkSession, folder: str,
+                         store: TableStore | None = None) -> DataFrame:
+    """Write the stored fact partitioned by sale year and month; report each partition."""
+    rows = warehouse.fact_with_month(read_table(spark, folder, "wh_fact_sales"),
+                                     read_table(spark, folder, "wh_dates"))
+    written = _store(spark, store).write(rows, "fact_by_month",
+                                         partition_by=["year_num", "month_num"])
+    return warehouse.partition_report(written)
+
+
+# Export files.
+
+def discover_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = read_table(spark, folder, FEED_FILES)
+    exports.require_export_files(files)
+    return exports.discover_export_files(files)
+
+
+def parse_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.parse_export_files(read_table(spark, folder, FEED_FILES))
+
+
+def quarantine_malformed_records(spark: SparkSession, folder: str,
+                                 store: TableStore | None = None) -> DataFrame:
+    """Write export records that break the fixed schema to ``quarantine_records``."""
+    files = exports.latest_export_versions(read_table(spark, folder, FEED_FILES))
+    bad = exports.malformed_records(exports.export_records(files))
+    return _store(spark, store).write(bad, "quarantine_records")
+
+
+# End-to-end loads.
+
+def _run_id() -> str:
+    import uuid
+    return uuid.uuid4().hex
+
+
+def star_load_from_exports(spark: SparkSession, folder: str,
+                           store: TableStore | None = None) -> DataFrame:
+    return pipelines.load_star(read_table(spark, folder, FEED_FILES), _store(spark, store),
+                               _run_id())
+
+
+def mart_load_from_warehouse(spark: SparkSession, folder: str,
+                             store: TableStore | None = None) -> DataFrame:
+    return pipelines.load_marts(read_stored_star(spark, folder), _store(spark, store),
+                                _run_id())
+
+
+def exports_to_marts_refresh(spark: SparkSession, folder: str,
+                             store: TableStore | None = None) -> DataFrame:
+    return pipelines.refresh_all(read_table(spark, folder, FEED_FILES), _store(spark, store),
+                                 _run_id())

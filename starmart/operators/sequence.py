@@ -79,3 +79,92 @@ def rank_columns(df: DataFrame, value: str, order: Column, prefix: str) -> DataF
         numbered.join(bounds, numbered[value].eqNullSafe(bounds["_rank_value"]))
         .drop("_rank_value", seq)
     )
+
+
+def _ranged(df: DataFrame, sort: list[Column], num_partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``sort``, tagged with their partition,
+    and checkpointed so that every later read sees the same partitions."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+            .withColumn(_PART, F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in columns else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for c in columns:
+        part = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in columns])
+
+
+def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                   values: dict[str, Column], num_partitions: int | None = None) -> DataFrame:
+    """Add, for each ``name: value``, the running sum of ``value`` within ``group``
+    over rows up to and including the current one in ``order``.
+
+    The order must be total within a group. Rows are range-partitioned on the
+    group and the order, so one group may span many partitions and no task
+    holds more than its share of rows. Each partition sums its rows with a
+    window confined to the partition; the totals of earlier partitions of the
+    same group (a table of at most one row per partition and group) are added
+    as offsets.
+    """
+    group = list(group)
+    sort = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    tagged = df.withColumns({f"_rt_{k}": v for k, v in values.items()})
+    ranged = _ranged(tagged, sort, num_partitions)
+    inside = Window.partitionBy(_PART, *group).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = ranged.withColumns(
+        {f"_rs_{k}": F.sum(f"_rt_{k}").over(inside) for k in values})
+    totals = ranged.groupBy(_PART, *group).agg(
+        *[F.sum(f"_rt_{k}").alias(f"_tot_{k}") for k in values])
+    earlier = (Window.partitionBy(*group).orderBy(_PART)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(_PART, *group, *[
+        F.coalesce(F.sum(f"_tot_{k}").over(earlier), F.lit(0)).alias(f"_off_{k}")
+        for k in values])
+    joined = _null_safe_join(running, offsets, [_PART, *group])
+    return joined.withColumns(
+        {k: F.col(f"_rs_{k}") + F.col(f"_off_{k}") for k in values}
+    ).drop(_PART, *[f"_{p}_{k}" for k in values for p in ("rt", "rs", "off")])
+
+
+def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                 columns: Sequence[str], prefix: str = "prev_",
+                 num_partitions: int | None = None) -> DataFrame:
+    """Add ``{prefix}{c}`` holding the previous row's ``c`` within ``group`` in ``order``,
+    and ``{prefix}exists`` telling whether there is a previous row.
+
+    As in :func:`running_totals`, rows are range-partitioned so that a large
+    group spans several tasks. Inside a partition the value comes from ``lag``;
+    for the first row of a group in a partition it comes from the last row of
+    the same group in the partition before, found in a table of one row per
+    partition and group.
+    """
+    group, columns = list(group), list(columns)
+    sort = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    ordered_struct = F.struct(*[F.col(c) for c in columns])
+    ranged = _ranged(df.withColumn("_pr_row", ordered_struct), sort, num_partitions)
+    inside = Window.partitionBy(_PART, *group).orderBy(*order)
+    lagged = ranged.withColumns({
+        "_pr_prev": F.lag("_pr_row").over(inside),
+        "_pr_first": F.row_number().over(inside) == 1,
+        "_pr_is_last": F.lead(F.lit(1)).over(inside).isNull(),
+    })
+    last_rows = (lagged.where(F.col("_pr_is_last"))
+                 .select(_PART, *group, F.col("_pr_row").alias("_pr_last")))
+    before = Window.partitionBy(*group).orderBy(_PART)
+    carried = last_rows.select(_PART, *group,
+                               F.lag("_pr_last").over(before).alias("_pr_carry"))
+    joined = _null_safe_join(lagged, carried, [_PART, *group])
+    prev = F.when(F.col("_pr_first"), F.col("_pr_carry")).otherwise(F.col("_pr_prev"))
+    return joined.withColumn("_pr_p", prev).withColumns(
+        {f"{prefix}{c}": F.col(f"_pr_p.{c}") for c in columns}
+    ).withColumn(f"{prefix}exists", F.col("_pr_p").isNotNull()).drop(
+        _PART, "_pr_row", "_pr_prev", "_pr_first", "_pr_is_last", "_pr_carry", "_pr_p")

@@ -62,11 +62,14 @@ class TableStore:
         except AnalysisException:
             return False
 
+    def staged(self, run_id: str | None = None) -> "TableStore":
+        """A store for one run's tables under ``{root}/_staged/{run}``, not yet published."""
+        return TableStore(self.spark, f"{self.root}/_staged/{run_id or uuid.uuid4().hex}")
+
     def stage(self, tables: Mapping[str, DataFrame], run_id: str | None = None
               ) -> dict[str, DataFrame]:
         """Write every table under ``{root}/_staged/{run}`` and return them read back."""
-        run_id = run_id or uuid.uuid4().hex
-        staged = TableStore(self.spark, f"{self.root}/_staged/{run_id}")
+        staged = self.staged(run_id)
         return {name: staged.write(df, name) for name, df in tables.items()}
 
     def publish(self, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
