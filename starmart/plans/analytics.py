@@ -100,7 +100,7 @@ def month_over_month_growth(star: Star) -> DataFrame:
     prev = months.select((F.col("_idx") + 1).alias("_idx"), F.col("_rev").alias("_prev"))
     joined = months.join(prev, "_idx", "left")
     cur, before = F.col("_rev").cast("decimal(38,2)"), F.col("_prev").cast("decimal(38,2)")
-    growth = F.when(before != 0, F.round((cur - before) / before * 100, 2))
+    growth = F.when(before != 0, F.round((cur - before) * 100 / before, 2))
     return joined.select("year_num", "month_num", as_double("_rev").alias("total_revenue"),
                          as_double("_prev").alias("prev_month_revenue"),
                          growth.cast("double").alias("growth_pct"))
