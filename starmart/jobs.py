@@ -16,6 +16,7 @@ from starmart.model import BUILT_STAR, STORED_STAR
 from starmart.plans import analytics, marts, pipelines, quality, star, warehouse
 from starmart.plans import feed as feed_plans
 from starmart.plans.enriched import Star
+from starmart.plans.enriched import enriched_sales as enriched_sales_plan
 from starmart.plans.staging import clean_feed, staging_columns
 from starmart.sources import exports
 from starmart.sources.tables import TableStore, fresh_store, read_table
@@ -85,6 +86,11 @@ def _star_job(build, name: str):
     return job
 
 
+def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored fact row once, with the attributes of its six dimensions."""
+    return enriched_sales_plan(read_stored_star(spark, folder))
+
+
 top_products_by_revenue = _star_job(marts.top_products_by_revenue, "top_products_by_revenue")
 top_products_by_units = _star_job(marts.top_products_by_units, "top_products_by_units")
 top_products_by_rating = _star_job(marts.top_products_by_rating, "top_products_by_rating")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import BUILT_STAR, STORED_STAR, StarNames
+from starmart.model import BUILT_STAR, FACT_COLUMNS, STORED_STAR, StarNames
 from starmart.sources.tables import read_table
 
 
@@ -89,10 +89,13 @@ def enriched_sales(star: Star) -> DataFrame:
         .join(star.suppliers, "supplier_key", "left")
         .join(star.dates, "date_key", "left")
     )
-    return df.withColumns({
+    df = df.withColumns({
         "customer_name": F.concat_ws(" ", "customer_first_name", "customer_last_name"),
         "seller_name": F.concat_ws(" ", "seller_first_name", "seller_last_name"),
     })
+    attributes = [c for d in (customers, sellers, products, star.stores, star.suppliers,
+                              star.dates) for c in d.columns[1:]]
+    return df.select(*FACT_COLUMNS, *attributes, "customer_name", "seller_name")
 
 
 def attach(aggregated: DataFrame, dimension: DataFrame, key: str, columns: list) -> DataFrame:

@@ -15,6 +15,24 @@ def mean_2dp(x: str) -> str:
             f"((abs({m6}) + 5000) // 10000))::DOUBLE / 100 END")
 
 
+_ATTRIBUTES = {
+    "c": ["customer_first_name", "customer_last_name", "customer_age", "customer_email",
+          "customer_country", "customer_postal_code", "customer_pet_type", "customer_pet_name",
+          "customer_pet_breed"],
+    "s": ["seller_first_name", "seller_last_name", "seller_email", "seller_country",
+          "seller_postal_code"],
+    "p": ["product_name", "product_category", "product_price", "product_quantity",
+          "pet_category", "product_weight", "product_color", "product_size", "product_brand",
+          "product_material", "product_description", "product_rating", "product_reviews",
+          "product_release_date", "product_expiry_date"],
+    "st": ["store_name", "store_location", "store_city", "store_state", "store_country",
+           "store_phone", "store_email"],
+    "su": ["supplier_name", "supplier_contact", "supplier_email", "supplier_phone",
+           "supplier_address", "supplier_city", "supplier_country"],
+    "d": ["full_date", "day_num", "month_num", "month_name", "quarter_num", "year_num"],
+}
+
+
 def ratio_2dp(cents: str, d: str) -> str:
     """SQL for cents / d / 100 rounded half away from zero to 2 places, when d > 0."""
     return (f"CASE WHEN {d} > 0 THEN ((CASE WHEN {cents} < 0 THEN -1 ELSE 1 END) * "
@@ -22,16 +40,9 @@ def ratio_2dp(cents: str, d: str) -> str:
 
 
 ENRICHED_SALES = """
-SELECT f.*, c.customer_first_name, c.customer_last_name, c.customer_country,
-       c.customer_email,
+SELECT f.*, """ + ", ".join(f"{t}.{c}" for t, cols in _ATTRIBUTES.items() for c in cols) + """,
        concat_ws(' ', c.customer_first_name, c.customer_last_name) AS customer_name,
-       concat_ws(' ', s.seller_first_name, s.seller_last_name) AS seller_name,
-       s.seller_country,
-       p.product_name, p.product_category, p.product_price, p.pet_category,
-       p.product_rating, p.product_reviews,
-       st.store_name, st.store_city, st.store_country,
-       su.supplier_name, su.supplier_country,
-       d.full_date, d.year_num, d.quarter_num, d.month_num, d.month_name
+       concat_ws(' ', s.seller_first_name, s.seller_last_name) AS seller_name
 FROM wh_fact_sales f
 LEFT JOIN wh_customers c ON f.customer_key = c.customer_key
 LEFT JOIN wh_sellers s ON f.seller_key = s.seller_key
