@@ -131,6 +131,22 @@ SELECT x.product_key AS product_a, y.product_key AS product_b, count(*) AS order
 FROM b x JOIN b y ON x.source_sale_id = y.source_sale_id AND x.product_key < y.product_key
 GROUP BY 1, 2 HAVING count(*) >= 2"""
 
+PRODUCT_SIMILARITY_BY_BUYERS = """
+WITH b AS (SELECT DISTINCT product_key, customer_key FROM wh_fact_sales
+           WHERE product_key IS NOT NULL AND customer_key IS NOT NULL),
+n AS (SELECT product_key, count(*) AS buyers FROM b GROUP BY product_key),
+p AS (SELECT x.product_key, y.product_key AS similar_product_key, count(*) AS shared_buyers
+      FROM b x JOIN b y ON x.customer_key = y.customer_key AND x.product_key <> y.product_key
+      GROUP BY 1, 2),
+j AS (SELECT p.*, p.shared_buyers / (nx.buyers + ny.buyers - p.shared_buyers) AS jaccard
+      FROM p JOIN n nx ON nx.product_key = p.product_key
+      JOIN n ny ON ny.product_key = p.similar_product_key),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_key
+                                   ORDER BY jaccard DESC, shared_buyers DESC,
+                                            similar_product_key) AS rank FROM j)
+SELECT product_key, rank::INTEGER AS rank, similar_product_key, shared_buyers, jaccard
+FROM r WHERE rank <= 5"""
+
 PARETO_PRODUCT_REVENUE = f"""
 WITH p AS (SELECT product_key, sum(sale_total_price) AS rev FROM {_E}
            WHERE product_key IS NOT NULL GROUP BY product_key HAVING sum(sale_total_price) > 0),

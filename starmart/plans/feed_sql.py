@@ -2,8 +2,8 @@
 
 from starmart.model import STAGING_NAMES
 from starmart.plans.star_sql import (
-    DIM_PRODUCTS, DIM_STORES, DIM_SUPPLIERS, STAGING_SALES, _CUSTOMER, _PRODUCT, _SELLER,
-    _STORE, _SUPPLIER,
+    DIM_PRODUCTS, DIM_STORES, DIM_SUPPLIERS, STAGING_SALES, _CUSTOMER, _FACT_ORDER, _PRODUCT,
+    _SELLER, _STORE, _SUPPLIER, _null_safe,
 )
 
 _S = f"({STAGING_SALES}) s"
@@ -105,3 +105,28 @@ UNION ALL
 SELECT (SELECT coalesce(max(store_key), 0) FROM wh_stores)
        + row_number() OVER (ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in _STORE)}),
        {", ".join(_STORE)} FROM n"""
+
+APPEND_SALES_TO_WAREHOUSE_FACT = f"""
+WITH rows AS (
+  SELECT s.sale_id AS source_sale_id,
+         (year(s.sale_date) * 10000 + month(s.sale_date) * 100 + day(s.sale_date))::INTEGER
+           AS date_key,
+         s.sale_customer_id AS customer_key, s.sale_seller_id AS seller_key,
+         s.sale_product_id AS product_key, st.store_key, su.supplier_key,
+         s.sale_quantity, s.sale_total_price
+  FROM {_S}
+  LEFT JOIN wh_stores st ON {_null_safe('s', 'st', _STORE)}
+  LEFT JOIN wh_suppliers su ON {_null_safe('s', 'su', _SUPPLIER)}
+  WHERE s.sale_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM wh_fact_sales w WHERE w.source_sale_id = s.sale_id)
+)
+SELECT ((SELECT coalesce(max(sale_key), 0) FROM wh_fact_sales)
+        + row_number() OVER (ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in _FACT_ORDER)}))
+         ::BIGINT AS sale_key, *
+FROM rows"""
+
+EXPORT_FACT_BY_MONTH = """
+SELECT d.year_num, d.month_num, count(*) AS row_count,
+       sum(f.sale_total_price)::DOUBLE AS total_revenue
+FROM wh_fact_sales f LEFT JOIN wh_dates d ON d.date_key = f.date_key
+GROUP BY 1, 2"""
