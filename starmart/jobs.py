@@ -175,6 +175,7 @@ customer_seller_country_flow = _star_job(analytics.customer_seller_country_flow,
 weekday_sales_profile = _star_job(analytics.weekday_sales_profile, "weekday_sales_profile")
 daily_sales_gap_filled = _star_job(analytics.daily_sales_gap_filled, "daily_sales_gap_filled")
 rolling_7day_revenue = _star_job(analytics.rolling_7day_revenue, "rolling_7day_revenue")
+supplier_monthly_trend = _star_job(analytics.supplier_monthly_trend, "supplier_monthly_trend")
 approx_price_quantiles_by_category = _star_job(analytics.approx_price_quantiles_by_category,
                                                "approx_price_quantiles_by_category")
 
@@ -183,6 +184,10 @@ def product_pairs_bought_together(spark: SparkSession, folder: str) -> DataFrame
     return analytics.product_pairs_bought_together(read_table(spark, folder, "wh_fact_sales"))
 
 
+def product_pairs_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_pairs_lift(read_table(spark, folder, "wh_fact_sales"))
+
+
 def price_band_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_band_histogram(read_table(spark, folder, "wh_fact_sales"))
 

@@ -89,21 +89,68 @@ def monthly_revenue(star: Star) -> DataFrame:
             .groupBy("year_num", "month_num").agg(exact_sum().alias("_rev")))
 
 
-def month_over_month_growth(star: Star) -> DataFrame:
-    """Each month's revenue next to the previous calendar month's, with the change in percent.
-
-    The previous month is found by an equi-join on a month index, so no window
-    orders all months in one task.
+def with_previous_period(periods: DataFrame, keys: list[str], columns: list[str], value: str
+                         ) -> DataFrame:
+    """Rows of ``periods`` (one per ``keys`` and integer period ``_idx``) with their
+    ``columns`` and ``_prev``, the ``value`` of the same keys' period ``_idx - 1``.
+
+    Each row is sent to its own period and to the next one, and one aggregation
+    folds the two together, so the periods are computed once (no self-join
+    reading the source twice) and no window orders a key's periods in a task.
+    NULL keys form a group of their own.
     """
+    fields = [F.col(c) for c in columns]
+    sent = periods.select(*keys, F.explode(F.array(
+        F.struct(F.col("_idx").alias("_i"), F.lit(True).alias("_own"), *fields),
+        F.struct((F.col("_idx") + 1).alias("_i"), F.lit(False).alias("_own"), *fields),
+    )).alias("_p"))
+    own = F.col("_p._own")
+    folded = sent.groupBy(*keys, F.col("_p._i").alias("_idx")).agg(
+        F.max(own.cast("int")).alias("_has_own"),
+        *[F.max(F.when(own, F.col(f"_p.{c}"))).alias(c) for c in columns],
+        F.max(F.when(~own, F.col(f"_p.{value}"))).alias("_prev"))
+    return folded.where(F.col("_has_own") == 1).drop("_has_own")
+
+
+def _growth_pct(current: str, previous: str) -> Column:
+    cur, before = F.col(current).cast("decimal(38,2)"), F.col(previous).cast("decimal(38,2)")
+    return F.when(before != 0, F.round((cur - before) * 100 / before, 2)).cast("double")
+
+
+def month_over_month_growth(star: Star) -> DataFrame:
+    """Each month's revenue next to the previous calendar month's, with the change in percent."""
     months = monthly_revenue(star).withColumn(
         "_idx", F.col("year_num") * 12 + F.col("month_num") - 1)
-    prev = months.select((F.col("_idx") + 1).alias("_idx"), F.col("_rev").alias("_prev"))
-    joined = months.join(prev, "_idx", "left")
-    cur, before = F.col("_rev").cast("decimal(38,2)"), F.col("_prev").cast("decimal(38,2)")
-    growth = F.when(before != 0, F.round((cur - before) * 100 / before, 2))
+    joined = with_previous_period(months, [], ["year_num", "month_num", "_rev"], "_rev")
     return joined.select("year_num", "month_num", as_double("_rev").alias("total_revenue"),
                          as_double("_prev").alias("prev_month_revenue"),
-                         growth.cast("double").alias("growth_pct"))
+                         _growth_pct("_rev", "_prev").alias("growth_pct"))
+
+
+def supplier_monthly_trend(star: Star) -> DataFrame:
+    """Orders, units and revenue per supplier and calendar month, with the change in
+    revenue against the same supplier's previous calendar month.
+
+    Sales without a known date are left out. A NULL or unmatched supplier key
+    is a supplier group of its own, as in the marts. The fact is aggregated per
+    supplier and month before the previous month is folded in and the supplier
+    attributes are joined, so only the small per-month table moves afterwards.
+    """
+    rows = _fact_with(star, dates=["year_num", "month_num"]).where(
+        F.col("year_num").isNotNull() & F.col("month_num").isNotNull())
+    months = rows.groupBy("supplier_key", "year_num", "month_num").agg(
+        total_orders().alias("total_orders"), total_units().alias("total_units_sold"),
+        exact_sum().alias("_rev")).withColumn(
+        "_idx", F.col("year_num") * 12 + F.col("month_num") - 1)
+    joined = with_previous_period(
+        months, ["supplier_key"],
+        ["year_num", "month_num", "total_orders", "total_units_sold", "_rev"], "_rev")
+    named = attach(joined, star.suppliers, "supplier_key", ["supplier_name", "supplier_country"])
+    return named.select(
+        "supplier_key", "supplier_name", "supplier_country", "year_num", "month_num",
+        "total_orders", "total_units_sold", as_double("_rev").alias("total_revenue"),
+        as_double("_prev").alias("prev_month_revenue"),
+        _growth_pct("_rev", "_prev").alias("growth_pct"))
 
 
 def running_revenue_ytd(star: Star) -> DataFrame:
@@ -252,6 +299,37 @@ def product_pairs_bought_together(fact: DataFrame, min_orders: int = 2) -> DataF
         F.col("together").alias("orders_together"))
 
 
+def product_pairs_lift(fact: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Association measures of the product pairs bought together in at least ``min_orders`` orders.
+
+    An order is a sale id holding at least one product. ``support`` is the
+    share of orders holding both products, ``confidence_a_to_b`` the share of
+    orders with ``product_a`` that also hold ``product_b`` (and the reverse),
+    and ``lift`` the ratio of the observed support to the support expected if
+    the two products were bought independently. Order counts per product are
+    one grouped aggregate; the total is a one-row aggregate joined on a constant.
+    """
+    orders = (fact.select("source_sale_id", "product_key")
+              .where(F.col("source_sale_id").isNotNull() & F.col("product_key").isNotNull())
+              .distinct())
+    per_product = orders.groupBy("product_key").agg(F.count(F.lit(1)).alias("_orders"))
+    total = orders.agg(F.count_distinct("source_sale_id").alias("_N"))
+    pairs = product_pairs_bought_together(fact, min_orders)
+    a = per_product.select(F.col("product_key").alias("product_a"),
+                           F.col("_orders").alias("orders_with_a"))
+    b = per_product.select(F.col("product_key").alias("product_b"),
+                           F.col("_orders").alias("orders_with_b"))
+    joined = with_scalar(pairs.join(a, "product_a").join(b, "product_b"), total)
+    together, n = as_double("orders_together"), as_double("_N")
+    return joined.select(
+        "product_a", "product_b", "orders_together", "orders_with_a", "orders_with_b",
+        (together / n).alias("support"),
+        (together / as_double("orders_with_a")).alias("confidence_a_to_b"),
+        (together / as_double("orders_with_b")).alias("confidence_b_to_a"),
+        (together * n / (as_double("orders_with_a") * as_double("orders_with_b")))
+        .alias("lift"))
+
+
 def pareto_product_revenue(star: Star) -> DataFrame:
     """ABC classes by cumulative revenue share, products in descending revenue order."""
     products = product_revenue(star).where(F.col("_rev") > 0)

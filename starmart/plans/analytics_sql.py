@@ -48,6 +48,25 @@ SELECT a.year_num::INTEGER AS year_num, a.month_num::INTEGER AS month_num,
 FROM m a LEFT JOIN m b
   ON b.year_num * 12 + b.month_num = a.year_num * 12 + a.month_num - 1"""
 
+SUPPLIER_MONTHLY_TREND = f"""
+WITH m AS (SELECT supplier_key, year_num, month_num,
+                  count(DISTINCT source_sale_id) AS orders, sum(sale_quantity) AS units,
+                  sum(sale_total_price) AS rev
+           FROM {_E} WHERE year_num IS NOT NULL AND month_num IS NOT NULL
+           GROUP BY supplier_key, year_num, month_num),
+l AS (SELECT *, lag(rev) OVER (PARTITION BY supplier_key ORDER BY year_num, month_num) AS lrev,
+             lag(year_num * 12 + month_num) OVER (PARTITION BY supplier_key
+                                                  ORDER BY year_num, month_num) AS lidx
+      FROM m),
+r AS (SELECT *, CASE WHEN lidx = year_num * 12 + month_num - 1 THEN lrev END AS prev FROM l)
+SELECT r.supplier_key, su.supplier_name, su.supplier_country,
+       r.year_num::INTEGER AS year_num, r.month_num::INTEGER AS month_num,
+       r.orders AS total_orders, r.units::BIGINT AS total_units_sold,
+       r.rev::DOUBLE AS total_revenue, r.prev::DOUBLE AS prev_month_revenue,
+       CASE WHEN r.prev <> 0 THEN round((r.rev - r.prev)::DECIMAL(38,2) * 100 / r.prev, 2)::DOUBLE
+       END AS growth_pct
+FROM r LEFT JOIN wh_suppliers su ON su.supplier_key = r.supplier_key"""
+
 RUNNING_REVENUE_YTD = f"""
 WITH m AS ({_MONTHS})
 SELECT year_num::INTEGER AS year_num, month_num::INTEGER AS month_num,
@@ -131,6 +150,23 @@ SELECT x.product_key AS product_a, y.product_key AS product_b, count(*) AS order
 FROM b x JOIN b y ON x.source_sale_id = y.source_sale_id AND x.product_key < y.product_key
 GROUP BY 1, 2 HAVING count(*) >= 2"""
 
+PRODUCT_PAIRS_LIFT = """
+WITH b AS (SELECT DISTINCT source_sale_id, product_key FROM wh_fact_sales
+           WHERE source_sale_id IS NOT NULL AND product_key IS NOT NULL),
+n AS (SELECT product_key, count(*) AS orders FROM b GROUP BY product_key),
+t AS (SELECT count(DISTINCT source_sale_id) AS total FROM b),
+p AS (SELECT x.product_key AS product_a, y.product_key AS product_b, count(*) AS together
+      FROM b x JOIN b y ON x.source_sale_id = y.source_sale_id AND x.product_key < y.product_key
+      GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT p.product_a, p.product_b, p.together AS orders_together,
+       na.orders AS orders_with_a, nb.orders AS orders_with_b,
+       p.together::DOUBLE / t.total AS support,
+       p.together::DOUBLE / na.orders AS confidence_a_to_b,
+       p.together::DOUBLE / nb.orders AS confidence_b_to_a,
+       p.together::DOUBLE * t.total / (na.orders::DOUBLE * nb.orders) AS lift
+FROM p JOIN n na ON na.product_key = p.product_a JOIN n nb ON nb.product_key = p.product_b,
+     t"""
+
 PRODUCT_SIMILARITY_BY_BUYERS = """
 WITH b AS (SELECT DISTINCT product_key, customer_key FROM wh_fact_sales
            WHERE product_key IS NOT NULL AND customer_key IS NOT NULL),

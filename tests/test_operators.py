@@ -96,3 +96,20 @@ def test_lookup_modes(spark):
     # NULL counts as '' in the text key, and ('a|', '|x') and ('a||', 'x') both join to
     # 'a||||x', so the text key matches rows whose columns differ.
     assert concat == [(1, 10), (2, 11), (3, 12)]
+
+
+def test_previous_period_matches_brute_force(spark):
+    from starmart.plans.analytics import with_previous_period
+
+    rng = random.Random(11)
+    data = []
+    for k in ["hot", "a", None]:
+        # Periods with gaps; a NULL key is a group of its own; values may be NULL.
+        for i in sorted(rng.sample(range(40), 25 if k == "hot" else 8)):
+            data.append((k, i, rng.choice([None, 0, 3, 7, 12])))
+    df = spark.createDataFrame(data, "k string, _idx int, v int")
+    got = {(r.k, r._idx): (r.v, r._prev)
+           for r in with_previous_period(df, ["k"], ["v"], "v").collect()}
+    by_key = {(k, i): v for k, i, v in data}
+    want = {(k, i): (v, by_key.get((k, i - 1))) for k, i, v in data}
+    assert got == want
