@@ -24,6 +24,7 @@ from starmart.session import checkpoint_dir
 
 _PART = "_seq_part"
 _POS = "_seq_pos"
+_TIE = "_seq_tie"
 
 
 def _sort_columns(order: Sequence[str | Column]) -> list[Column]:
@@ -41,11 +42,14 @@ def sequence_number(df: DataFrame, order: Sequence[str | Column], name: str,
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    sort = _sort_columns(order)
+    # A unique id breaks ties, so rows equal on every order column (repeated
+    # rows, possibly a large share of the table) still spread over the ranges.
+    sort = _sort_columns(order) + [F.col(_TIE).asc()]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part_id = F.spark_partition_id().cast("long")
     ranged = (
-        df.repartitionByRange(n, *sort)
+        df.withColumn(_TIE, F.monotonically_increasing_id())
+        .repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part_id, 33))
@@ -58,7 +62,7 @@ def sequence_number(df: DataFrame, order: Sequence[str | Column], name: str,
     return (
         ranged.join(F.broadcast(offsets), _PART)
         .withColumn(name, (F.col("_seq_offset") + F.col(_POS) + F.lit(start)).cast("long"))
-        .drop(_PART, _POS, "_seq_offset")
+        .drop(_PART, _POS, _TIE, "_seq_offset")
     )
 
 

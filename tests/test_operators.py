@@ -113,3 +113,17 @@ def test_previous_period_matches_brute_force(spark):
     by_key = {(k, i): v for k, i, v in data}
     want = {(k, i): (v, by_key.get((k, i - 1))) for k, i, v in data}
     assert got == want
+
+
+def test_sequence_number_spreads_repeated_rows(spark):
+    # Most rows are one repeated row; numbering stays dense and the repeated
+    # rows are split over several range partitions.
+    data = [(1, "same")] * 3000 + [(i, f"v{i}") for i in range(500)]
+    df = spark.createDataFrame(data, "a int, b string").repartition(6)
+    out = sequence_number(df, ["a", "b"], "n", num_partitions=6)
+    assert sorted(r.n for r in out.collect()) == list(range(1, 3501))
+    ordered = sorted(data, key=lambda r: (r[0], r[1]))
+    assert [(r.a, r.b) for r in out.orderBy("n").collect()] == ordered
+    per_part = (out.where(F.col("b") == "same").select(F.spark_partition_id().alias("p"))
+                .distinct().count())
+    assert per_part > 1
