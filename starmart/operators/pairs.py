@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 SLICE_ITEMS = 64
 
 
+def basket_items(memberships: DataFrame, basket: str, item: str) -> DataFrame:
+    """Distinct (``_b``, ``_i``) basket and item pairs, NULLs left out.
+
+    Measures over the same baskets should start from this table, so that
+    Spark reuses one deduplicating shuffle for all of them.
+    """
+    return (memberships.select(F.col(basket).alias("_b"), F.col(item).alias("_i"))
+            .where(F.col("_b").isNotNull() & F.col("_i").isNotNull()).distinct())
+
+
 def cooccurrence_counts(memberships: DataFrame, basket: str, item: str,
                         slice_items: int = SLICE_ITEMS) -> DataFrame:
     """For every pair of distinct items sharing a basket: ``item_a < item_b`` and
@@ -23,8 +33,7 @@ def cooccurrence_counts(memberships: DataFrame, basket: str, item: str,
     items are formed by many tasks. Pair counts are combined map-side before
     the shuffle on the pair.
     """
-    items = (memberships.select(F.col(basket).alias("_b"), F.col(item).alias("_i"))
-             .where(F.col("_b").isNotNull() & F.col("_i").isNotNull()).distinct())
+    items = basket_items(memberships, basket, item)
     sizes = items.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
     sized = items.join(sizes, "_b").withColumn(
         "_slices", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(slice_items))).cast("int"))

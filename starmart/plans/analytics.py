@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import (
     as_double, exact_sum, mean_2dp, share, total_orders, total_revenue, total_units,
 )
-from starmart.operators.pairs import cooccurrence_counts
+from starmart.operators.pairs import basket_items, cooccurrence_counts
 from starmart.operators.sequence import running_totals
 from starmart.operators.topk import top_per_group
 from starmart.plans.enriched import Star, attach
@@ -309,15 +309,13 @@ def product_pairs_lift(fact: DataFrame, min_orders: int = 2) -> DataFrame:
     the two products were bought independently. Order counts per product are
     one grouped aggregate; the total is a one-row aggregate joined on a constant.
     """
-    orders = (fact.select("source_sale_id", "product_key")
-              .where(F.col("source_sale_id").isNotNull() & F.col("product_key").isNotNull())
-              .distinct())
-    per_product = orders.groupBy("product_key").agg(F.count(F.lit(1)).alias("_orders"))
-    total = orders.agg(F.count_distinct("source_sale_id").alias("_N"))
+    orders = basket_items(fact, "source_sale_id", "product_key")
+    per_product = orders.groupBy("_i").agg(F.count(F.lit(1)).alias("_orders"))
+    total = orders.select("_b").distinct().agg(F.count(F.lit(1)).alias("_N"))
     pairs = product_pairs_bought_together(fact, min_orders)
-    a = per_product.select(F.col("product_key").alias("product_a"),
+    a = per_product.select(F.col("_i").alias("product_a"),
                            F.col("_orders").alias("orders_with_a"))
-    b = per_product.select(F.col("product_key").alias("product_b"),
+    b = per_product.select(F.col("_i").alias("product_b"),
                            F.col("_orders").alias("orders_with_b"))
     joined = with_scalar(pairs.join(a, "product_a").join(b, "product_b"), total)
     together, n = as_double("orders_together"), as_double("_N")
@@ -489,7 +487,7 @@ def approx_top_products_heavy_hitters(fact: DataFrame, share_min: float = 0.01)
     """
     rows = fact.where(F.col("product_key").isNotNull())
     counts = rows.groupBy("product_key").agg(F.count(F.lit(1)).alias("_lines"))
-    total = rows.agg(F.count(F.lit(1)).alias("_N"))
+    total = counts.agg(F.sum("_lines").alias("_N"))
     return with_scalar(counts, total).where(F.col("_lines") >= F.lit(share_min) * F.col("_N")) \
         .select("product_key", F.col("_lines").cast("double").alias("approx_lines"))
 
