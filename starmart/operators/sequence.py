@@ -87,12 +87,19 @@ def rank_columns(df: DataFrame, value: str, order: Column, prefix: str) -> DataF
 
 def _ranged(df: DataFrame, sort: list[Column], num_partitions: int | None) -> DataFrame:
     """Rows range-partitioned and sorted on ``sort``, tagged with their partition,
-    and checkpointed so that every later read sees the same partitions."""
+    and checkpointed so that every later read sees the same partitions.
+
+    A unique id extends the range key, so rows equal on ``sort`` may still be
+    split between partitions instead of filling one task.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    ranged_on = list(sort) + [F.col(_TIE).asc()]
+    return (df.withColumn(_TIE, F.monotonically_increasing_id())
+            .repartitionByRange(n, *ranged_on).sortWithinPartitions(*ranged_on)
             .withColumn(_PART, F.spark_partition_id())
+            .drop(_TIE)
             .checkpoint(eager=True))
 
 
