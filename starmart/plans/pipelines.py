@@ -45,10 +45,12 @@ def validate_star(s: Star, names: StarNames = BUILT_STAR, staging: DataFrame | N
                   ) -> None:
     """Raise :class:`LoadCheckFailed` on a NULL or repeated primary key, an orphan
     foreign key, or (given staging) a fact whose row count differs from staging's."""
-    pk = quality.check_primary_keys(s, names).where(~F.col("passed"))
-    fk = quality.check_foreign_keys(s, names).where(~F.col("passed"))
-    problems = [f"primary key of {r.table_name}" for r in pk.collect()]
-    problems += [f"foreign key {r.fk_column}" for r in fk.collect()]
+    pk = quality.check_primary_keys(s, names).where(~F.col("passed")).select(
+        F.concat(F.lit("primary key of "), F.col("table_name")).alias("problem"))
+    fk = quality.check_foreign_keys(s, names).where(~F.col("passed")).select(
+        F.concat(F.lit("foreign key "), F.col("fk_column")).alias("problem"))
+    # One action runs every key check; at most one row per failed check returns.
+    problems = sorted(r.problem for r in pk.unionByName(fk).collect())
     if staging is not None:
         counts = quality.row_counts({"staging": staging, "fact": s.fact}).collect()
         by_name = {r.table_name: r.row_count for r in counts}
