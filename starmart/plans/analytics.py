@@ -18,6 +18,7 @@ from starmart.operators.pairs import basket_items, cooccurrence_counts
 from starmart.operators.sequence import running_totals
 from starmart.operators.topk import top_per_group
 from starmart.plans.enriched import Star, attach
+from starmart.session import checkpoint_dir
 
 
 def with_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -244,9 +245,12 @@ def customer_rfm_scores(star: Star) -> DataFrame:
     per_customer = rows.groupBy("customer_key").agg(
         F.max("full_date").alias("_last"), total_orders().alias("frequency"),
         exact_sum().alias("_monetary"))
+    # One row per customer, read by the three scores and the result: written once
+    # to the reliable checkpoint folder instead of aggregating the fact four times.
+    checkpoint_dir(per_customer.sparkSession)
     per_customer = with_scalar(per_customer, reference).select(
         "customer_key", F.datediff("_ref", "_last").cast("int").alias("recency_days"),
-        "frequency", as_double("_monetary").alias("monetary"))
+        "frequency", as_double("_monetary").alias("monetary")).checkpoint(eager=True)
     total = per_customer.agg(F.count(F.lit(1)).alias("_N"))
     scored = per_customer
     for value, asc, name in (("recency_days", False, "r_score"), ("frequency", True, "f_score"),
