@@ -32,13 +32,16 @@ def _sort_columns(order: Sequence[str | Column]) -> list[Column]:
 
 
 def sequence_number(df: DataFrame, order: Sequence[str | Column], name: str,
-                    start: int = 1, num_partitions: int | None = None) -> DataFrame:
+                    start: int = 1, num_partitions: int | None = None,
+                    distinct_order: bool = False) -> DataFrame:
     """Add ``name`` numbering rows ``start, start+1, ...`` with no gaps in ``order``.
 
     Plain column names sort ascending with NULLs first; pass sort expressions
     such as ``F.col("x").desc_nulls_last()`` for other orders. Rows that tie on
     every order column get consecutive numbers in an arbitrary order, so the
-    order should be total unless tied rows are interchangeable.
+    order should be total unless tied rows are interchangeable. Pass
+    ``distinct_order=True`` when no two rows can tie (for example distinct
+    tuples ordered by all their columns) to skip the tie-breaking id.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -47,8 +50,9 @@ def sequence_number(df: DataFrame, order: Sequence[str | Column], name: str,
     sort = _sort_columns(order) + [F.col(_TIE).asc()]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part_id = F.spark_partition_id().cast("long")
+    tie = F.lit(0).cast("long") if distinct_order else F.monotonically_increasing_id()
     ranged = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
+        df.withColumn(_TIE, tie)
         .repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn(_PART, F.spark_partition_id())

@@ -39,7 +39,7 @@ def natural_key_dimension(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
 def tuple_dimension(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Distinct attribute tuples (NULL equal to NULL) numbered 1..N in attribute order."""
     tuples = distinct_rows(staging, spec.attributes)
-    numbered = sequence_number(tuples, spec.attributes, spec.key)
+    numbered = sequence_number(tuples, spec.attributes, spec.key, distinct_order=True)
     return numbered.select(spec.key, *spec.attributes)
 
 

@@ -45,7 +45,8 @@ def new_store_rows(stored: DataFrame, staging: DataFrame) -> DataFrame:
     tuples = staging.select(*STORES.attributes).distinct()
     fresh = _null_safe_anti(tuples, stored, STORES.attributes)
     start = _max_key(stored, STORES.key) + 1
-    return sequence_number(fresh, STORES.attributes, STORES.key, start=start).select(
+    return sequence_number(fresh, STORES.attributes, STORES.key, start=start,
+                           distinct_order=True).select(
         STORES.key, *STORES.attributes)
 
 
