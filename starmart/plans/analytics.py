@@ -154,6 +154,31 @@ def supplier_monthly_trend(star: Star) -> DataFrame:
         _growth_pct("_rev", "_prev").alias("growth_pct"))
 
 
+def store_category_mix(star: Star) -> DataFrame:
+    """Orders, units and revenue per store and product category, with the category's
+    share of the store's revenue.
+
+    Every fact row counts; a NULL or unmatched store key, and a NULL category,
+    form groups of their own. Store totals are a window sum over the
+    per-category aggregate, whose store partitions hold at most one row per
+    category however many sales a store has, so the fact is aggregated once;
+    the share is NULL when the store's revenue is not positive.
+    """
+    rows = _fact_with(star, products=["product_category"])
+    cells = rows.groupBy("store_key", "product_category").agg(
+        total_orders().alias("total_orders"), total_units().alias("total_units_sold"),
+        exact_sum().alias("_rev"))
+    joined = cells.withColumn("_store_rev",
+                              F.sum("_rev").over(Window.partitionBy("store_key")))
+    named = attach(joined, star.stores, "store_key", ["store_name", "store_city", "store_country"])
+    share_of_store = F.when(F.col("_store_rev") > 0,
+                            as_double("_rev") / as_double("_store_rev"))
+    return named.select(
+        "store_key", "store_name", "store_city", "store_country", "product_category",
+        "total_orders", "total_units_sold", as_double("_rev").alias("total_revenue"),
+        share_of_store.alias("revenue_share"))
+
+
 def running_revenue_ytd(star: Star) -> DataFrame:
     """Monthly revenue with the year-to-date total; a year has at most 12 month rows."""
     months = monthly_revenue(star)

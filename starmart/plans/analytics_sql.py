@@ -67,6 +67,18 @@ SELECT r.supplier_key, su.supplier_name, su.supplier_country,
        END AS growth_pct
 FROM r LEFT JOIN wh_suppliers su ON su.supplier_key = r.supplier_key"""
 
+STORE_CATEGORY_MIX = f"""
+WITH c AS (SELECT store_key, product_category, count(DISTINCT source_sale_id) AS orders,
+                  sum(sale_quantity) AS units, sum(sale_total_price) AS rev
+           FROM {_E} GROUP BY store_key, product_category),
+t AS (SELECT store_key, sum(rev) AS store_rev FROM c GROUP BY store_key)
+SELECT c.store_key, st.store_name, st.store_city, st.store_country, c.product_category,
+       c.orders AS total_orders, c.units::BIGINT AS total_units_sold,
+       c.rev::DOUBLE AS total_revenue,
+       CASE WHEN t.store_rev > 0 THEN c.rev::DOUBLE / t.store_rev::DOUBLE END AS revenue_share
+FROM c JOIN t ON c.store_key IS NOT DISTINCT FROM t.store_key
+LEFT JOIN wh_stores st ON st.store_key = c.store_key"""
+
 RUNNING_REVENUE_YTD = f"""
 WITH m AS ({_MONTHS})
 SELECT year_num::INTEGER AS year_num, month_num::INTEGER AS month_num,
