@@ -15,7 +15,7 @@ from starmart.functions.measures import (
     as_double, exact_sum, mean_2dp, share, total_orders, total_revenue, total_units,
 )
 from starmart.operators.pairs import basket_items, cooccurrence_counts
-from starmart.operators.sequence import running_totals
+from starmart.operators.sequence import previous_row, running_totals
 from starmart.operators.topk import top_per_group
 from starmart.plans.enriched import Star, attach
 from starmart.session import checkpoint_dir
@@ -291,6 +291,48 @@ def customer_rfm_scores(star: Star) -> DataFrame:
           for s in ("r_score", "f_score", "m_score")])
 
 
+def customer_reorder_interval(star: Star) -> DataFrame:
+    """Days between each customer's consecutive orders: the mean and the exact median,
+    for customers with at least two orders.
+
+    An order is a customer's distinct sale id among fact rows with a known date,
+    dated by the earliest date of its lines, and ordered by date and then sale
+    id. The mean interval is (last date - first date) / (orders - 1), as the
+    consecutive intervals add up to that span. For the median, the previous
+    order and each interval's position among the customer's sorted intervals
+    come from range-partitioned operators, so a customer with a large share of
+    the orders is spread over many tasks; only the one or two middle intervals
+    of each customer are then averaged.
+    """
+    rows = _fact_with(star, dates=["full_date"]).where(
+        F.col("customer_key").isNotNull() & F.col("source_sale_id").isNotNull()
+        & F.col("full_date").isNotNull())
+    orders = rows.groupBy("customer_key", "source_sale_id").agg(
+        F.min("full_date").alias("order_date"))
+    spans = orders.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date")).where(F.col("orders") >= 2)
+    order = [F.col("order_date").asc(), F.col("source_sale_id").asc()]
+    prev = previous_row(orders, ["customer_key"], order, ["order_date"])
+    intervals = prev.where(F.col("prev_exists")).select(
+        "customer_key", "source_sale_id",
+        F.datediff("order_date", "prev_order_date").alias("_gap"))
+    ranked = running_totals(intervals, ["customer_key"],
+                            [F.col("_gap").asc(), F.col("source_sale_id").asc()],
+                            {"_pos": F.lit(1)})
+    # With m = orders - 1 intervals, the middle positions are (m + 1) div 2 and m div 2 + 1.
+    m = F.col("orders") - 1
+    middle = ranked.join(spans.select("customer_key", "orders"), "customer_key").where(
+        (F.col("_pos") == F.floor((m + 1) / 2)) | (F.col("_pos") == F.floor(m / 2) + 1))
+    medians = middle.groupBy("customer_key").agg(
+        F.avg(as_double("_gap")).alias("median_interval_days"))
+    return spans.join(medians, "customer_key").select(
+        "customer_key", "orders", "first_order_date", "last_order_date",
+        (as_double(F.datediff("last_order_date", "first_order_date"))
+         / as_double(F.col("orders") - 1)).alias("mean_interval_days"),
+        "median_interval_days")
+
+
 def customer_monthly_cohorts(star: Star) -> DataFrame:
     """Active customers of each first-purchase cohort by months since the first month."""
     rows = _dated_customer_rows(star).select(

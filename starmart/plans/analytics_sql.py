@@ -79,6 +79,20 @@ SELECT c.store_key, st.store_name, st.store_city, st.store_country, c.product_ca
 FROM c JOIN t ON c.store_key IS NOT DISTINCT FROM t.store_key
 LEFT JOIN wh_stores st ON st.store_key = c.store_key"""
 
+CUSTOMER_REORDER_INTERVAL = f"""
+WITH o AS (SELECT customer_key, source_sale_id, min(full_date) AS d FROM {_E}
+           WHERE customer_key IS NOT NULL AND source_sale_id IS NOT NULL
+             AND full_date IS NOT NULL
+           GROUP BY customer_key, source_sale_id),
+g AS (SELECT customer_key,
+             d - lag(d) OVER (PARTITION BY customer_key ORDER BY d, source_sale_id) AS gap
+      FROM o)
+SELECT customer_key, count(*) + 1 AS orders,
+       (SELECT min(d) FROM o WHERE o.customer_key = g.customer_key) AS first_order_date,
+       (SELECT max(d) FROM o WHERE o.customer_key = g.customer_key) AS last_order_date,
+       avg(gap)::DOUBLE AS mean_interval_days, median(gap)::DOUBLE AS median_interval_days
+FROM g WHERE gap IS NOT NULL GROUP BY customer_key"""
+
 RUNNING_REVENUE_YTD = f"""
 WITH m AS ({_MONTHS})
 SELECT year_num::INTEGER AS year_num, month_num::INTEGER AS month_num,
