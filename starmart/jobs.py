@@ -177,6 +177,7 @@ daily_sales_gap_filled = _star_job(analytics.daily_sales_gap_filled, "daily_sale
 rolling_7day_revenue = _star_job(analytics.rolling_7day_revenue, "rolling_7day_revenue")
 supplier_monthly_trend = _star_job(analytics.supplier_monthly_trend, "supplier_monthly_trend")
 store_category_mix = _star_job(analytics.store_category_mix, "store_category_mix")
+seller_category_mix = _star_job(analytics.seller_category_mix, "seller_category_mix")
 customer_reorder_interval = _star_job(analytics.customer_reorder_interval,
                                       "customer_reorder_interval")
 approx_price_quantiles_by_category = _star_job(analytics.approx_price_quantiles_by_category,

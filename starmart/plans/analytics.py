@@ -154,29 +154,39 @@ def supplier_monthly_trend(star: Star) -> DataFrame:
         _growth_pct("_rev", "_prev").alias("growth_pct"))
 
 
-def store_category_mix(star: Star) -> DataFrame:
-    """Orders, units and revenue per store and product category, with the category's
-    share of the store's revenue.
-
-    Every fact row counts; a NULL or unmatched store key, and a NULL category,
-    form groups of their own. Store totals are a window sum over the
-    per-category aggregate, whose store partitions hold at most one row per
-    category however many sales a store has, so the fact is aggregated once;
-    the share is NULL when the store's revenue is not positive.
+def category_mix(star: Star, key: str, dimension: DataFrame, attributes: list[str]
+                 ) -> DataFrame:
+    """Orders, units and revenue per ``key`` (a store or seller) and product category,
+    with the category's share of that key's revenue.
+
+    Every fact row counts; a NULL or unmatched key, and a NULL category, form
+    groups of their own. Totals per key are a window sum over the per-category
+    aggregate, whose key partitions hold at most one row per category however
+    many sales a key has, so the fact is aggregated once; the share is NULL
+    when the key's revenue is not positive.
     """
     rows = _fact_with(star, products=["product_category"])
-    cells = rows.groupBy("store_key", "product_category").agg(
+    cells = rows.groupBy(key, "product_category").agg(
         total_orders().alias("total_orders"), total_units().alias("total_units_sold"),
         exact_sum().alias("_rev"))
-    joined = cells.withColumn("_store_rev",
-                              F.sum("_rev").over(Window.partitionBy("store_key")))
-    named = attach(joined, star.stores, "store_key", ["store_name", "store_city", "store_country"])
-    share_of_store = F.when(F.col("_store_rev") > 0,
-                            as_double("_rev") / as_double("_store_rev"))
+    joined = cells.withColumn("_key_rev", F.sum("_rev").over(Window.partitionBy(key)))
+    named = attach(joined, dimension, key, attributes)
+    share_of_key = F.when(F.col("_key_rev") > 0, as_double("_rev") / as_double("_key_rev"))
     return named.select(
-        "store_key", "store_name", "store_city", "store_country", "product_category",
-        "total_orders", "total_units_sold", as_double("_rev").alias("total_revenue"),
-        share_of_store.alias("revenue_share"))
+        key, *attributes, "product_category", "total_orders", "total_units_sold",
+        as_double("_rev").alias("total_revenue"), share_of_key.alias("revenue_share"))
+
+
+def store_category_mix(star: Star) -> DataFrame:
+    """Each product category's share of every store's revenue, for assortment reviews."""
+    return category_mix(star, "store_key", star.stores,
+                        ["store_name", "store_city", "store_country"])
+
+
+def seller_category_mix(star: Star) -> DataFrame:
+    """Each product category's share of every seller's revenue, for seller coaching."""
+    return category_mix(star, "seller_key", star.sellers,
+                        ["seller_first_name", "seller_last_name", "seller_country"])
 
 
 def running_revenue_ytd(star: Star) -> DataFrame:

@@ -67,31 +67,27 @@ SELECT r.supplier_key, su.supplier_name, su.supplier_country,
        END AS growth_pct
 FROM r LEFT JOIN wh_suppliers su ON su.supplier_key = r.supplier_key"""
 
-STORE_CATEGORY_MIX = f"""
-WITH c AS (SELECT store_key, product_category, count(DISTINCT source_sale_id) AS orders,
+def _category_mix(key: str, dim: str, attributes: list[str]) -> str:
+    """SQL for revenue per key and product category with the share of the key's revenue."""
+    named = ", ".join(f"k.{a}" for a in attributes)
+    return f"""
+WITH c AS (SELECT {key}, product_category, count(DISTINCT source_sale_id) AS orders,
                   sum(sale_quantity) AS units, sum(sale_total_price) AS rev
-           FROM {_E} GROUP BY store_key, product_category),
-t AS (SELECT store_key, sum(rev) AS store_rev FROM c GROUP BY store_key)
-SELECT c.store_key, st.store_name, st.store_city, st.store_country, c.product_category,
+           FROM {_E} GROUP BY {key}, product_category),
+t AS (SELECT {key}, sum(rev) AS key_rev FROM c GROUP BY {key})
+SELECT c.{key}, {named}, c.product_category,
        c.orders AS total_orders, c.units::BIGINT AS total_units_sold,
        c.rev::DOUBLE AS total_revenue,
-       CASE WHEN t.store_rev > 0 THEN c.rev::DOUBLE / t.store_rev::DOUBLE END AS revenue_share
-FROM c JOIN t ON c.store_key IS NOT DISTINCT FROM t.store_key
-LEFT JOIN wh_stores st ON st.store_key = c.store_key"""
+       CASE WHEN t.key_rev > 0 THEN c.rev::DOUBLE / t.key_rev::DOUBLE END AS revenue_share
+FROM c JOIN t ON c.{key} IS NOT DISTINCT FROM t.{key}
+LEFT JOIN {dim} k ON k.{key} = c.{key}"""
 
-CUSTOMER_REORDER_INTERVAL = f"""
-WITH o AS (SELECT customer_key, source_sale_id, min(full_date) AS d FROM {_E}
-           WHERE customer_key IS NOT NULL AND source_sale_id IS NOT NULL
-             AND full_date IS NOT NULL
-           GROUP BY customer_key, source_sale_id),
-g AS (SELECT customer_key,
-             d - lag(d) OVER (PARTITION BY customer_key ORDER BY d, source_sale_id) AS gap
-      FROM o)
-SELECT customer_key, count(*) + 1 AS orders,
-       (SELECT min(d) FROM o WHERE o.customer_key = g.customer_key) AS first_order_date,
-       (SELECT max(d) FROM o WHERE o.customer_key = g.customer_key) AS last_order_date,
-       avg(gap)::DOUBLE AS mean_interval_days, median(gap)::DOUBLE AS median_interval_days
-FROM g WHERE gap IS NOT NULL GROUP BY customer_key"""
+
+STORE_CATEGORY_MIX = _category_mix("store_key", "wh_stores",
+                                   ["store_name", "store_city", "store_country"])
+
+SELLER_CATEGORY_MIX = _category_mix("seller_key", "wh_sellers",
+                                    ["seller_first_name", "seller_last_name", "seller_country"])
 
 RUNNING_REVENUE_YTD = f"""
 WITH m AS ({_MONTHS})
