@@ -176,6 +176,8 @@ weekday_sales_profile = _star_job(analytics.weekday_sales_profile, "weekday_sale
 daily_sales_gap_filled = _star_job(analytics.daily_sales_gap_filled, "daily_sales_gap_filled")
 rolling_7day_revenue = _star_job(analytics.rolling_7day_revenue, "rolling_7day_revenue")
 supplier_monthly_trend = _star_job(analytics.supplier_monthly_trend, "supplier_monthly_trend")
+product_price_elasticity = _star_job(analytics.product_price_elasticity,
+                                     "product_price_elasticity")
 store_category_mix = _star_job(analytics.store_category_mix, "store_category_mix")
 seller_category_mix = _star_job(analytics.seller_category_mix, "seller_category_mix")
 customer_reorder_interval = _star_job(analytics.customer_reorder_interval,

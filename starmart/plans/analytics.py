@@ -154,6 +154,52 @@ def supplier_monthly_trend(star: Star) -> DataFrame:
         _growth_pct("_rev", "_prev").alias("growth_pct"))
 
 
+def product_price_elasticity(star: Star) -> DataFrame:
+    """Units and average unit price per product and calendar month, with the percent
+    change of both against the product's previous calendar month and their ratio
+    (percent change in units over percent change in price, the price elasticity
+    of demand), for pricing reviews.
+
+    Sales without a known date are left out; a NULL or unmatched product key is
+    a product group of its own. The average price is revenue over units. The
+    price change is taken from exact decimals, ``rev * prev_units - prev_rev *
+    units`` over ``prev_rev * units``, so equal prices give exactly zero change
+    and no elasticity. The fact is aggregated per product and month first, and
+    the previous month is folded in by one aggregation over that small table.
+    """
+    rows = _fact_with(star, dates=["year_num", "month_num"]).where(
+        F.col("year_num").isNotNull() & F.col("month_num").isNotNull())
+    months = rows.groupBy("product_key", "year_num", "month_num").agg(
+        total_units().alias("total_units_sold"),
+        exact_sum().cast("decimal(38,2)").alias("_rev"))
+    months = months.select(
+        "*", (F.col("year_num") * 12 + F.col("month_num") - 1).alias("_idx"),
+        F.struct(F.col("total_units_sold").alias("u"), F.col("_rev").alias("r")).alias("_pv"))
+    joined = with_previous_period(
+        months, ["product_key"], ["year_num", "month_num", "total_units_sold", "_rev", "_pv"],
+        "_pv")
+    u, rev = F.col("total_units_sold"), F.col("_rev")
+    pu, prev_rev = F.col("_prev.u"), F.col("_prev.r")
+    price = F.when(u > 0, as_double(rev) / as_double(u))
+    prev_price = F.when(pu > 0, as_double(prev_rev) / as_double(pu))
+    units_pct = F.when(pu != 0, as_double(u - pu) * 100 / as_double(pu))
+    price_den = prev_rev * u
+    price_pct = F.when((u > 0) & (pu > 0) & (price_den != 0),
+                       as_double(rev * pu - price_den) * 100 / as_double(price_den))
+    measured = joined.select(
+        "product_key", "year_num", "month_num", "total_units_sold",
+        price.alias("avg_unit_price"), pu.alias("prev_units_sold"),
+        prev_price.alias("prev_avg_unit_price"), units_pct.alias("units_change_pct"),
+        price_pct.alias("price_change_pct"))
+    elasticity = F.when(F.col("price_change_pct") != 0,
+                        F.col("units_change_pct") / F.col("price_change_pct"))
+    named = attach(measured, star.products, "product_key", ["product_name", "product_category"])
+    return named.select(
+        "product_key", "product_name", "product_category", "year_num", "month_num",
+        "total_units_sold", "avg_unit_price", "prev_units_sold", "prev_avg_unit_price",
+        "units_change_pct", "price_change_pct", elasticity.alias("price_elasticity"))
+
+
 def category_mix(star: Star, key: str, dimension: DataFrame, attributes: list[str]
                  ) -> DataFrame:
     """Orders, units and revenue per ``key`` (a store or seller) and product category,

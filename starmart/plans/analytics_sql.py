@@ -67,6 +67,32 @@ SELECT r.supplier_key, su.supplier_name, su.supplier_country,
        END AS growth_pct
 FROM r LEFT JOIN wh_suppliers su ON su.supplier_key = r.supplier_key"""
 
+PRODUCT_PRICE_ELASTICITY = f"""
+WITH m AS (SELECT product_key, year_num, month_num, sum(sale_quantity) AS units,
+                  sum(sale_total_price)::DECIMAL(38,2) AS rev
+           FROM {_E} WHERE year_num IS NOT NULL AND month_num IS NOT NULL
+           GROUP BY product_key, year_num, month_num),
+l AS (SELECT *, lag(units) OVER w AS lu, lag(rev) OVER w AS lr,
+             lag(year_num * 12 + month_num) OVER w AS lidx
+      FROM m WINDOW w AS (PARTITION BY product_key ORDER BY year_num, month_num)),
+r AS (SELECT *, CASE WHEN lidx = year_num * 12 + month_num - 1 THEN lu END AS pu,
+             CASE WHEN lidx = year_num * 12 + month_num - 1 THEN lr END AS pr FROM l),
+c AS (SELECT *,
+             CASE WHEN pu <> 0 THEN (units - pu)::DOUBLE * 100 / pu::DOUBLE END AS units_pct,
+             CASE WHEN units > 0 AND pu > 0 AND pr * units <> 0
+                  THEN (rev * pu - pr * units)::DOUBLE * 100 / (pr * units)::DOUBLE
+             END AS price_pct
+      FROM r)
+SELECT c.product_key, p.product_name, p.product_category,
+       c.year_num::INTEGER AS year_num, c.month_num::INTEGER AS month_num,
+       c.units::BIGINT AS total_units_sold,
+       CASE WHEN c.units > 0 THEN c.rev::DOUBLE / c.units::DOUBLE END AS avg_unit_price,
+       c.pu::BIGINT AS prev_units_sold,
+       CASE WHEN c.pu > 0 THEN c.pr::DOUBLE / c.pu::DOUBLE END AS prev_avg_unit_price,
+       c.units_pct AS units_change_pct, c.price_pct AS price_change_pct,
+       CASE WHEN c.price_pct <> 0 THEN c.units_pct / c.price_pct END AS price_elasticity
+FROM c LEFT JOIN wh_products p ON p.product_key = c.product_key"""
+
 def _category_mix(key: str, dim: str, attributes: list[str]) -> str:
     """SQL for revenue per key and product category with the share of the key's revenue."""
     named = ", ".join(f"k.{a}" for a in attributes)
