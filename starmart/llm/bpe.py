@@ -14,6 +14,7 @@ space is encoded once per block of texts.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -220,6 +221,12 @@ class Pieces:
                 b" ".join(filter(None, map(self.names.__getitem__, pieces))))
 
 
+@functools.lru_cache(maxsize=1)
+def remembered(path: str) -> Pieces:
+    """One worker process keeps what it knows from task to task."""
+    return Pieces(WordBpe(path))
+
+
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -256,9 +263,8 @@ def _with_codec(docs: DataFrame, tokenizer: str, schema: str, result) -> DataFra
     name = os.path.basename(tokenizer)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = None
+        known = remembered(SparkFiles.get(name))
         for block in blocks(frames):
-            known = known or Pieces(WordBpe(SparkFiles.get(name)))
             split = [t.split() for t in block["text"]]
             known.learn(dict.fromkeys(p for s in split for p in s))
             out = pd.DataFrame([result(*known.texts(s)) for s in split])

@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.bpe import bpe_round_trip
+from starmart.llm.decontamination import contamination_report
 from starmart.llm.line_dedup import line_dedup_report
 from starmart.llm.line_quality import quality_scores
+from starmart.llm.near_dedup import near_duplicates
+from starmart.llm.ngram_trie import language_scores
+from starmart.llm.passage_dedup import drop_repeated_passages
 from starmart.llm.repetition import repetition_report
 from starmart.llm.sharding import shard_by_bytes
 from starmart.llm.toxicity import toxicity_scores
@@ -52,3 +57,26 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents for toxicity, learning from the labelled ones."""
     return toxicity_scores(read_table(spark, folder, "documents"),
                            read_table(spark, folder, "labels"))
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the passages of all documents that occur in the benchmark."""
+    return contamination_report(read_table(spark, folder, "documents"),
+                                read_table(spark, folder, "benchmark"))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that are near copies of one another."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove repeated passages from all documents and return digests of what is left."""
+    left = drop_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by a language model trained on six sevenths of them."""
+    return language_scores(read_table(spark, folder, "documents"))
