@@ -8,10 +8,12 @@ shingle, while long texts are done after one round. Two sketches agree in a
 coordinate with a chance equal to the texts' similarity.
 
 Documents with equal shingle sets form a class, and one of each class goes on.
-Classes that agree in a whole band of coordinates are candidates. In every band
-they are first compared with the one that most others share bands with, and
-then, across the components found so far, with each other. Links are confirmed
-on the full shingle sets.
+Classes that agree in a whole band of coordinates are candidates. The hub of a
+band is the class with the most company over all its bands. All classes are
+compared with their hubs first, which links most copies of a text at once. Only
+the classes left outside their hub's component are then compared with the others
+around that hub, slice by slice, and report one link for each component they
+reach. Links are always confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from starmart.session import checkpoint_dir
 SHINGLE = 5
 #: Texts of similarity 0.75 miss all of 32 bands of 4 coordinates once in 200,000 times.
 BINS, BAND = 128, 4
+#: So many texts of one group are compared with so many others in one task.
+SLICE = 500
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -92,7 +96,11 @@ def _sketch_documents(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n long, set1 long, set2 long, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _similar(one: np.ndarray, other: np.ndarray, both: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * both >= percent * (one + other - both)
+
+
+def _linked_to_hub(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose full shingle sets are similar enough."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, kept = None, None
@@ -104,15 +112,54 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                     if b != last:
                         last, kept = b, shingle_sets([text])[0]
                     both = len(np.intersect1d(one, kept, assume_unique=True))
-                    good.append(100 * both >= percent * (len(one) + len(kept) - both))
+                    good.append(_similar(len(one), len(kept), both, percent))
                 yield block.loc[good, ["a", "b"]]
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = (docs.select("doc_id", F.col("text").cast("binary")).join(ends, "doc_id", "left_semi")
-             .dropDuplicates(["doc_id"]).checkpoint())
-    one, other = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInPandas(
-        run, "a long, b long").checkpoint()
+    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long").checkpoint())
+
+
+def _links_around_hubs(around: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links of the classes outside their hub's component with all others around the hub.
+
+    ``around`` has the hub ``b``, a class ``id`` near it, its ``component`` and
+    whether it is ``outside``. Outsiders and all classes are cut into slices,
+    and each pair of slices is one group of bounded size.
+    """
+    sizes = (around.groupBy("b").agg(F.count("*").alias("m"), F.count_if("outside").alias("o"))
+             .where("o > 0 AND m > 2")
+             .select("b", F.ceil(F.col("m") / SLICE).alias("m"), F.ceil(F.col("o") / SLICE).alias("o")))
+    sized = around.join(sizes, "b").withColumn("_hash", F.xxhash64("id"))
+    columns = ["b", "id", "component"]
+    outsiders = sized.where("outside").select(
+        *columns, F.lit(True).alias("outside"), F.expr("pmod(_hash, o)").alias("i"),
+        F.explode(F.expr("sequence(0, m - 1)")).alias("j"))
+    everyone = sized.select(
+        *columns, F.lit(False).alias("outside"), F.explode(F.expr("sequence(0, o - 1)")).alias("i"),
+        F.expr("pmod(_hash, m)").alias("j"))
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        distinct = group.drop_duplicates("id")
+        sets = dict(zip(distinct["id"], shingle_sets(list(distinct["text"])), strict=True))
+        rest = group[~group["outside"]]
+        ids, component = rest["id"].to_numpy(), rest["component"].to_numpy()
+        size = np.array([len(sets[i]) for i in ids])
+        shingles = np.concatenate([sets[i] for i in ids]) if len(ids) else np.zeros(0, np.uint64)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], np.repeat(np.arange(len(ids)), size)[order]
+        found = []
+        for one, own in group.loc[group["outside"], ["id", "component"]].itertuples(index=False):
+            first = np.searchsorted(shingles, sets[one], "left")
+            count = np.searchsorted(shingles, sets[one], "right") - first
+            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            both = np.bincount(owner[at], minlength=len(ids))
+            good = np.flatnonzero(_similar(len(sets[one]), size, both, percent) & (component != own))
+            _, each = np.unique(component[good], return_index=True)
+            found += [(one, other) for other in ids[good[each]]]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return (outsiders.union(everyone).join(texts.toDF("id", "text"), "id").groupBy("b", "i", "j")
+            .applyInPandas(run, "a long, b long").checkpoint())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -138,21 +185,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     hub = (member.join(company, "id").groupBy("band")
            .agg(F.max(F.struct("company", "id", "n")).alias("hub"))
            .select("band", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b")))
+    near = member.join(hub, "band").select("id", "n", "b", "n_b").distinct().checkpoint()
+    ends = near.where("id != b").select(F.explode(F.array("id", "b")).alias("doc_id")).distinct()
+    texts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+             .join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint())
     alike = f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)"
-    first = (member.join(hub, "band").where(f"id != b AND {alike}")
-             .select(F.col("id").alias("a"), "b").distinct().checkpoint())
-    links = _confirmed(first, docs, percent)
+    pairs = near.where(f"id != b AND {alike}").select(F.col("id").alias("a"), "b")
+    links = _linked_to_hub(pairs, texts, percent)
     found = connected_components(links)
-    # What is left: pairs in one band that are still in different components.
-    grouped = (member.join(found, member["id"] == found["node"], "left")
-               .select("band", "id", "n", F.coalesce("component", "id").alias("component")))
-    split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_bands = grouped.join(split.where("low < high").select("band"), "band").checkpoint()
-    other = open_bands.toDF("band", "b", "n_b", "component_b")
-    rest = (open_bands.join(other, "band").where(f"component < component_b AND {alike}")
-            .select(F.col("id").alias("a"), "b").distinct())
-    tried = first.union(first.select("b", "a"))
-    more = _confirmed(rest.join(tried, ["a", "b"], "left_anti").checkpoint(), docs, percent)
+    own = found.toDF("id", "component")
+    around = (near.join(own, "id", "left").join(found.toDF("b", "component_b"), "b", "left")
+              .select("b", "id", F.coalesce("component", "id").alias("component"),
+                      F.coalesce("component_b", "b").alias("component_b"))
+              .withColumn("outside", F.expr("component != component_b")))
+    more = _links_around_hubs(around.drop("component_b"), texts, percent)
     if not more.isEmpty():
         found = connected_components(links.union(more))
     group = (classes.join(found, classes["id"] == found["node"], "left")
