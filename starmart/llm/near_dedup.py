@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.words import CodedWords, blocks, mix, window_hashes
+from starmart.llm.words import HashedWords, blocks, mix, window_hashes
 from starmart.session import checkpoint_dir
 
 SHINGLE = 5
@@ -41,8 +41,8 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
 
     A text of fewer than ``SHINGLE`` words has one shingle, one without words none.
     """
-    words = CodedWords([t.lower() for t in texts])
-    hashes = words.hashes()
+    words = HashedWords([t.lower() for t in texts])
+    hashes = words.hashes
     windows = window_hashes(hashes, SHINGLE)
     out = []
     for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 
 from starmart.llm.chunks import deal, unpack
 from starmart.llm.samples import fold
-from starmart.llm.words import CodedWords, mix
+from starmart.llm.words import HashedWords, mix
 
-#: Ends every text, and stands before its first word. No word holds a space.
-END = b" "
+#: The hash of the token that ends every text and stands before its first word.
+END = np.uint64(0x5EED0FEED0FE5EED)
 HALF = np.uint64(32)
 
 
@@ -97,45 +97,52 @@ def frequency(codes: np.ndarray) -> np.ndarray:
     return np.where(codes > 0, 2.0 ** ((codes.astype(float) - 1) / 8), 0)
 
 
+def _distinct(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, sorted; where each key is among them; and how often each is ``known``."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    first = np.flatnonzero(new)
+    return ordered[first], place, np.add.reduceat(known[order], first, dtype=np.uint32)
+
+
 class Tokens:
-    """The distinct words and word pairs of a chunk, ordered by shard."""
+    """The distinct words and word pairs of a chunk, in an order that keeps shards together.
+
+    A shard is a range of hashes.
+    """
 
     def __init__(self, docs: pd.DataFrame, shards: int) -> None:
-        self.words = CodedWords(docs["text"], lambda t: [*t.lower().split(), END])
-        known = np.repeat(~docs["held_out"].to_numpy(bool), self.words.counts)
-        unique = np.empty(len(self.words.vocabulary), object)
-        unique[:] = self.words.vocabulary
-        hashes = pd.util.hash_array(unique, categorize=False)
-        shard = hashes % np.uint64(shards)
-        order = np.lexsort((hashes, shard))
-        self.hashes = hashes[order]
-        self.counts = np.bincount(self.words.codes, known, len(hashes))[order].astype(np.uint32)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.word = place[self.words.codes]  # of each token, among the distinct words
-        self.word_edges = np.searchsorted(shard[order], np.arange(shards + 1))
-
-        self.before = np.concatenate([self.word[-1:], self.word[:-1]])  # texts follow an end
-        one, other = self.hashes[self.before], self.hashes[self.word]
+        # The end of a text is a token of its own, so it also stands before the next text's first.
+        words = HashedWords(t.lower() for t in docs["text"])
+        hashes = np.insert(words.hashes, words.bounds[1:], END)
+        self.bounds = words.bounds + np.arange(len(words.bounds))
+        self.counts = np.diff(self.bounds)
+        known = np.repeat(~docs["held_out"].to_numpy(bool), self.counts)
+        self.words, self.word, self.word_counts = _distinct(hashes, known)
+        before = np.roll(hashes, 1)
+        self.before = np.roll(self.word, 1)
         classes = np.uint64(math.ceil(shards / 16))
-        shard = (mix(one + mix(other) % classes) % np.uint64(shards)).astype(np.int64)
-        pair = mix(one) >> HALF << HALF | other >> HALF
-        order = np.lexsort((pair, shard))
-        pair, shard = pair[order], shard[order]
-        new = np.concatenate([[True], (pair[1:] != pair[:-1]) | (shard[1:] != shard[:-1])])
-        first = np.flatnonzero(new)
-        self.pair = np.empty(len(order), np.int64)  # of each token, among the distinct pairs
-        self.pair[order] = np.cumsum(new) - 1
-        self.pairs = pair[first]
-        self.pair_counts = np.add.reduceat(known[order], first, dtype=np.uint32)
-        self.pair_edges = np.searchsorted(shard[first], np.arange(shards + 1))
+        self.pairs, self.pair, self.pair_counts = _distinct(
+            mix(before + mix(hashes) % classes) >> HALF << HALF | hashes >> HALF, known)
+        edges = np.array([-(-(i << 64) // shards) for i in range(shards)], np.uint64)
+        self.word_edges = np.append(np.searchsorted(self.words, edges), len(self.words))
+        edges = edges >> HALF << HALF
+        self.pair_edges = np.append(np.searchsorted(self.pairs, edges), len(self.pairs))
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        total = np.concatenate([[0], np.cumsum(values)])
+        return total[self.bounds[1:]] - total[self.bounds[:-1]]
 
     def rows(self) -> list[tuple]:
         out = []
         for a, b, c, d in zip(self.word_edges[:-1], self.word_edges[1:], self.pair_edges[:-1],
                               self.pair_edges[1:], strict=True):
             before, size = np.unique(self.pairs[c:d] >> HALF, return_counts=True)
-            out.append((self.hashes[a:b].tobytes(), self.counts[a:b].tobytes(),
+            out.append((self.words[a:b].tobytes(), self.word_counts[a:b].tobytes(),
                         before.astype(np.uint32).tobytes(), size.astype(np.uint32).tobytes(),
                         self.pairs[c:d].astype(np.uint32).tobytes(),
                         self.pair_counts[c:d].tobytes()))
@@ -200,12 +207,11 @@ def _score(shards: int) -> Callable:
         unseen = max(1, int(answers["single"].sum())) / max(1, total)
         after = follows / np.maximum(before, 1)
         p = np.where(before > 0, (1 - unseen) * after + unseen * alone, alone)
-        words = tokens.words
         return pd.DataFrame({
             "doc_id": docs["doc_id"].astype("Int64"), "held_out": docs["held_out"],
-            "n_tokens": words.counts, "n_known": words.per_text(count[tokens.word] > 0),
-            "train_tokens": total, "base_score": words.per_text(np.log10(alone)),
-            "score": words.per_text(np.log10(p))})
+            "n_tokens": tokens.counts, "n_known": tokens.per_text(count[tokens.word] > 0),
+            "train_tokens": total, "base_score": tokens.per_text(np.log10(alone)),
+            "score": tokens.per_text(np.log10(p))})
     return run
 
 

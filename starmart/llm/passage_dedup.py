@@ -11,13 +11,14 @@ unite to maximal repeats.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from starmart.llm.chunks import among, deal, repeated, unpack
-from starmart.llm.words import CodedWords, covered, mix, window_hashes
+from starmart.llm.words import HashedWords, covered, mix, window_hashes
 
 PASSAGE = 35
 BLOCK = (PASSAGE + 1) // 2
@@ -30,9 +31,9 @@ class Anchors:
     lower half of 64 bits.
     """
 
-    def __init__(self, words: CodedWords, buckets: int) -> None:
+    def __init__(self, words: HashedWords, buckets: int) -> None:
         self.edges = np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)
-        hashes = window_hashes(words.hashes(), BLOCK)
+        hashes = window_hashes(words.hashes, BLOCK)
         inside = np.arange(len(hashes)) + BLOCK <= words.end[:len(hashes)]
         self.keys = (hashes % np.uint64(buckets)) << np.uint64(32) | hashes >> np.uint64(32)
         self.windows = self.keys[inside]
@@ -50,7 +51,7 @@ class Anchors:
 
 def _send_windows(buckets: int) -> Callable:
     def run(docs: pd.DataFrame) -> pd.DataFrame:
-        anchors = Anchors(CodedWords(docs["text"]), buckets)
+        anchors = Anchors(HashedWords(docs["text"]), buckets)
         keys, count = np.unique(anchors.windows, return_counts=True)
         return pd.DataFrame({
             "chunk": docs["chunk"].iat[0], "bucket": np.arange(buckets),
@@ -67,15 +68,15 @@ def _find_anchors(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"chunk": rows["chunk"], "bucket": rows["bucket"], "found": found})
 
 
-def _passages(words: CodedWords) -> tuple[np.ndarray, np.ndarray]:
+def _passages(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the passage from each word on, and whether the text is long enough for it."""
-    hashes = window_hashes(words.hashes(), PASSAGE)
+    hashes = window_hashes(words.hashes, PASSAGE)
     return hashes, np.arange(len(hashes)) + PASSAGE <= words.end[:len(hashes)]
 
 
 def _send_passages(buckets: int) -> Callable:
     def run(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        words = CodedWords(docs["text"])
+        words = HashedWords(docs["text"])
         anchors = Anchors(words, buckets)
         size = np.diff(np.searchsorted(anchors.distinct, anchors.edges))
         answers = answers.sort_values("bucket")
@@ -85,10 +86,10 @@ def _send_passages(buckets: int) -> Callable:
         hit = among(anchors.keys[anchors.at], found)
         at = anchors.at[hit]
         hashes, whole = _passages(words)
-        near = covered(np.maximum(at - BLOCK + 1, anchors.begin[hit]), at + 1, len(words.codes))
+        near = covered(np.maximum(at - BLOCK + 1, anchors.begin[hit]), at + 1, len(words.hashes))
         chosen = np.flatnonzero(near[:len(hashes)] & whole)
         # The bucket comes from a hash of its own, which makes equal hashes of unequal passages rarer.
-        other = window_hashes(mix(words.hashes()), PASSAGE)[chosen] % np.uint64(buckets)
+        other = window_hashes(mix(words.hashes), PASSAGE)[chosen] % np.uint64(buckets)
         order = np.argsort(other, kind="stable")
         edges = np.searchsorted(other[order], np.arange(buckets + 1))
         rows = []
@@ -112,14 +113,13 @@ def _find_passages(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cut(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    words = CodedWords(docs["text"])
+    words = HashedWords(docs["text"])
     hashes, whole = _passages(words)
     at = np.flatnonzero(among(hashes, np.sort(unpack(answers["found"], np.uint64))) & whole)
-    gone = covered(at, at + PASSAGE, len(words.codes))
-    text = []
-    for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-        kept = words.codes[a:b][~gone[a:b]].tolist()
-        text.append(b" ".join(map(words.vocabulary.__getitem__, kept)).decode("utf-8", "replace"))
+    gone = covered(at, at + PASSAGE, len(words.hashes))
+    kept = np.split(~gone, words.bounds[1:-1])
+    text = [b" ".join(compress(t.split(), k.tolist())).decode("utf-8", "replace")
+            for t, k in zip(docs["text"], kept, strict=True)]
     return pd.DataFrame({"doc_id": docs["doc_id"].astype("Int64"), "n_words": words.counts,
                          "n_removed": words.per_text(gone), "text": text})
 

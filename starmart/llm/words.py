@@ -32,12 +32,30 @@ def blocks(frames: Iterable[pd.DataFrame], text: str = "text",
             yield part.reset_index(drop=True)
 
 
-class CodedWords:
-    """The words of several texts, end to end, each as an integer code.
+class Words:
+    """The words of several texts, end to end: text ``i`` has those from ``bounds[i]`` on."""
+
+    bounds: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def owner(self) -> np.ndarray:
+        """The text that each word belongs to."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    @property
+    def end(self) -> np.ndarray:
+        """For each word, where the words of its text end."""
+        return np.repeat(self.bounds[1:], self.counts)
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sum one value for each word over each text."""
+        total = np.concatenate([[0], np.cumsum(values)])
+        return total[self.bounds[1:]] - total[self.bounds[:-1]]
 
-    ``codes[bounds[i]:bounds[i + 1]]`` are the words of text ``i`` and
-    ``vocabulary[code]`` is a word's bytes.
-    """
+
+class CodedWords(Words):
+    """Words as integer codes; ``vocabulary[code]`` is a word's bytes."""
 
     def __init__(self, texts: Iterable[bytes],
                  split: Callable[[bytes], list[bytes]] = bytes.split) -> None:
@@ -52,28 +70,33 @@ class CodedWords:
         self.bounds = np.array(bounds, np.int64)
         self.counts = np.diff(self.bounds)
 
-    @property
-    def owner(self) -> np.ndarray:
-        """The text that each word belongs to."""
-        return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    @property
-    def end(self) -> np.ndarray:
-        """For each word, where the words of its text end."""
-        return np.repeat(self.bounds[1:], self.counts)
+_SPACES = np.zeros(256, bool)
+_SPACES[list(b" \t\n\v\f\r")] = True
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        if not self.vocabulary:
-            return np.zeros(0, np.uint64)
-        unique = np.empty(len(self.vocabulary), object)
-        unique[:] = self.vocabulary
-        return pd.util.hash_array(unique, categorize=False)[self.codes]
 
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        """Sum one value for each word over each text."""
-        total = np.concatenate([[0], np.cumsum(values)])
-        return total[self.bounds[1:]] - total[self.bounds[:-1]]
+class HashedWords(Words):
+    """Words as 64-bit hashes, the same in every task, computed for all bytes at once.
+
+    A word's hash is the sum of its bytes, each times a number that belongs to
+    its place in the word.
+    """
+
+    def __init__(self, texts: Iterable[bytes]) -> None:
+        texts = list(texts)
+        raw = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+        inside = np.flatnonzero(~_SPACES[raw])
+        new = np.ones(len(inside), bool)
+        new[1:] = np.diff(inside) != 1
+        first = np.flatnonzero(new)
+        length = np.diff(np.append(first, len(inside)))
+        place = inside - np.repeat(inside[first], length)
+        factor = mix(np.arange(1, int(length.max(initial=0)) + 1, dtype=np.uint64))
+        value = (raw[inside].astype(np.uint64) + np.uint64(1)) * factor[place]
+        self.hashes = mix(np.add.reduceat(value, first)) if len(first) else value
+        start = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        self.bounds = np.searchsorted(inside[first], start)
+        self.counts = np.diff(self.bounds)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
