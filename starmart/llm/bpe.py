@@ -18,7 +18,8 @@ import functools
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -64,9 +65,9 @@ class PairMerger:
         i = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[i] == pair, self.ranks[i] * width + at, NONE)
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
+    def merge(self, words: list[bytes]) -> list[list[int]]:
         """The token ids of each word. Words are grouped by length to share array shapes."""
-        out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
+        out: list[list[int]] = [[]] * len(words)
         widths = np.array([1 << max(0, len(w) - 1).bit_length() for w in words], np.int64)
         for width in np.unique(widths):
             chosen = np.flatnonzero(widths == width)
@@ -78,7 +79,7 @@ class PairMerger:
                     out[i] = ids
         return out
 
-    def _merge_equal(self, words: list[bytes], width: int) -> list[np.ndarray]:
+    def _merge_equal(self, words: list[bytes], width: int) -> list[list[int]]:
         count = np.array([len(w) for w in words], np.int64)
         rows = np.arange(len(words))
         raw = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8)
@@ -120,7 +121,8 @@ class PairMerger:
                          self._rank(token[some, left], token[some, at[has]], left, width), width)
             live = live[tree[live, 1] != NONE]
         kept = token >= 0
-        return np.split(token[kept], np.cumsum(kept.sum(axis=1))[:-1])
+        ids, end = token[kept].tolist(), np.cumsum(kept.sum(axis=1)).tolist()
+        return [ids[a:b] for a, b in zip([0, *end], end, strict=False)]
 
     @staticmethod
     def _update(tree: np.ndarray, rows: np.ndarray, at: np.ndarray, value: np.ndarray,
@@ -146,7 +148,7 @@ class WordBpe:
         self.prepare = Tokenizer.from_str(text)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in {**model["vocab"], **self.special}.items()}
-        self.byte = {c: b for b, c in enumerate(byte_letters())}
+        self.byte = {ord(c): b for b, c in enumerate(byte_letters())}
         self.merger = PairMerger(model["vocab"], [m if isinstance(m, list) else m.split(" ")
                                                   for m in model["merges"]],
                                  model["end_of_word_suffix"] or "")
@@ -162,26 +164,32 @@ class WordBpe:
 
     def _split_all(self, pieces: list[str]) -> list[list[str]]:
         """:meth:`_split` for many pieces, which are prepared as one text where they allow it."""
-        plain = [p for p in pieces if p.split() == [p] and not any(s in p for s in self.special)]
+        plain = [p for p in pieces if ("<|" not in p or not any(s in p for s in self.special))
+                 and (p.isascii() or p.split() == [p])]
         ready = self.prepare.normalizer.normalize_str(" ".join(plain))
-        ends = np.cumsum([len(p) + 1 for p in ready.split(" ")])
+        ends = list(accumulate(len(p) + 1 for p in ready.split(" ")))
         if len(ends) != len(plain):
             return [self._split(p) for p in pieces]
         found: list[list[str]] = [[] for _ in plain]
         words = self.prepare.pre_tokenizer.pre_tokenize_str(ready)
-        of = np.searchsorted(ends, [at for _, (at, _) in words], side="right")
-        for i, (word, _) in zip(of.tolist(), words, strict=True):
+        i = 0
+        for word, (at, _) in words:
+            while at >= ends[i]:
+                i += 1
             found[i].append(word)
         split = dict(zip(plain, found, strict=True))
         return [split[p] if p in split else self._split(p) for p in pieces]
 
+    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+        """The ids of each distinct word."""
+        words = [w for w in dict.fromkeys(words) if w not in self.special]
+        merged = self.merger.merge([w.translate(self.byte).encode("latin-1") for w in words])
+        return dict(zip(words, merged, strict=True)) | {n: [i] for n, i in self.special.items()}
+
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """The ids of each of some pieces of text that hold no ASCII white space."""
         split = self._split_all(pieces)
-        words = list(dict.fromkeys(w for s in split for w in s if w not in self.special))
-        merged = self.merger.merge([bytes(map(self.byte.__getitem__, w)) for w in words])
-        ids = {w: i.tolist() for w, i in zip(words, merged, strict=True)}
-        ids |= {name: [i] for name, i in self.special.items()}
+        ids = self.encode_words(w for s in split for w in s)
         return [[i for w in s for i in ids[w]] for s in split]
 
     def decode(self, ids: list[int]) -> str:
@@ -196,29 +204,42 @@ class WordBpe:
 class Pieces:
     """What pieces of text encode to, as joined ids and joined token strings.
 
-    Remembers pieces between blocks of texts and forgets them all when they
-    are more than ``most``, so memory stays bounded.
+    Remembers pieces and their words between blocks of texts and forgets them
+    all when they are more than ``most``, so memory stays bounded.
     """
 
     def __init__(self, codec: WordBpe, most: int = 400_000) -> None:
         self.codec, self.most = codec, most
         self.ids: dict[bytes, bytes] = {}
         self.names: dict[bytes, bytes] = {}
+        self.words: dict[str, tuple[bytes, bytes]] = {}
+        self.silent = False  # whether some piece has no tokens
 
-    def learn(self, pieces: dict[bytes, None]) -> None:
+    def learn(self, pieces: set[bytes]) -> None:
         if len(self.ids) > self.most:
             self.ids.clear()
             self.names.clear()
-        new = [p for p in pieces if p not in self.ids]
-        for piece, ids in zip(new, self.codec.encode_pieces([p.decode() for p in new]),
-                              strict=True):
-            self.ids[piece] = " ".join(map(str, ids)).encode()
-            self.names[piece] = self.codec.decode(ids).encode()
+            self.words.clear()
+        new = list(pieces - self.ids.keys())
+        split = self.codec._split_all([p.decode() for p in new])
+        unknown = {w for s in split for w in s if w not in self.words}
+        for word, ids in self.codec.encode_words(unknown).items():
+            self.words[word] = " ".join(map(str, ids)).encode(), self.codec.decode(ids).encode()
+        for piece, words in zip(new, split, strict=True):
+            if len(words) == 1:
+                self.ids[piece], self.names[piece] = self.words[words[0]]
+            else:
+                both = [self.words[w] for w in words]
+                self.ids[piece] = b" ".join([i for i, _ in both])
+                self.names[piece] = b" ".join([n for _, n in both])
+                self.silent |= not words
 
     def texts(self, pieces: list[bytes]) -> tuple[bytes, bytes]:
         """The ids and the token strings of a text, each joined by spaces."""
-        return (b" ".join(filter(None, map(self.ids.__getitem__, pieces))),
-                b" ".join(filter(None, map(self.names.__getitem__, pieces))))
+        if self.silent:
+            pieces = [p for p in pieces if self.ids[p]]
+        return (b" ".join(map(self.ids.__getitem__, pieces)),
+                b" ".join(map(self.names.__getitem__, pieces)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -266,7 +287,7 @@ def _with_codec(docs: DataFrame, tokenizer: str, schema: str, result) -> DataFra
         known = remembered(SparkFiles.get(name))
         for block in blocks(frames):
             split = [t.split() for t in block["text"]]
-            known.learn(dict.fromkeys(p for s in split for p in s))
+            known.learn(set().union(*split))
             out = pd.DataFrame([result(*known.texts(s)) for s in split])
             out.insert(0, "doc_id", block["doc_id"].astype("Int64"))
             yield out
