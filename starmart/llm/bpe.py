@@ -204,11 +204,12 @@ class WordBpe:
 class Pieces:
     """What pieces of text encode to, as joined ids and joined token strings.
 
-    Remembers pieces and their words between blocks of texts and forgets them
-    all when they are more than ``most``, so memory stays bounded.
+    Remembers pieces and their words between blocks of texts. When they are more
+    than ``most``, only those that the next block uses too are kept, so memory
+    stays bounded and common words aren't learned again.
     """
 
-    def __init__(self, codec: WordBpe, most: int = 400_000) -> None:
+    def __init__(self, codec: WordBpe, most: int = 800_000) -> None:
         self.codec, self.most = codec, most
         self.ids: dict[bytes, bytes] = {}
         self.names: dict[bytes, bytes] = {}
@@ -217,9 +218,11 @@ class Pieces:
 
     def learn(self, pieces: set[bytes]) -> None:
         if len(self.ids) > self.most:
-            self.ids.clear()
-            self.names.clear()
-            self.words.clear()
+            kept = pieces & self.ids.keys()
+            self.ids = {p: self.ids[p] for p in kept}
+            self.names = {p: self.names[p] for p in kept}
+            kept = {p.decode() for p in kept} & self.words.keys()
+            self.words = {w: self.words[w] for w in kept}
         new = list(pieces - self.ids.keys())
         split = self.codec._split_all([p.decode() for p in new])
         unknown = {w for s in split for w in s if w not in self.words}

@@ -19,25 +19,25 @@ ROW = ["_row", "_row_check"]
 
 
 def _has_word(line: Column) -> Column:
-    return F.length(F.translate(line, " \t\n\x0b\x0c\r", "")) > 0
+    return line.rlike("[^ \\t\\n\\x0B\\f\\r]")
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """One row for each line with a word: hashes of the line and its document, and the site."""
+    """One row for each line with a word: hash and size of the line, its document, and the site."""
     line = F.col("line")
     return docs.select(
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"), *_row_keys(),
         F.explode(F.split("text", "\n", -1)).alias("line"),
     ).where(_has_word(line)).select(
-        "_site", *ROW, F.xxhash64(line).alias("_line"), F.hash(line).alias("_check"))
+        "_site", *ROW, F.xxhash64(line).alias("_line"), F.octet_length(line).alias("_check"))
 
 
 def _row_keys() -> list[Column]:
-    return [F.xxhash64("doc_id", "text").alias("_row"), F.hash("doc_id", "text").alias("_row_check")]
+    return [F.xxhash64("doc_id", "text").alias("_row"), F.hash("doc_id").alias("_row_check")]
 
 
 def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
-    """The hashes of the lines that stand on at least ``min_sites`` distinct sites."""
+    """The hashes and sizes of the lines that stand on at least ``min_sites`` distinct sites."""
     lines = _lines(docs, site)
     low, high = min_sites * (1 - MARGIN), min_sites * (1 + MARGIN)
     spread = (lines.groupBy(*LINE)
