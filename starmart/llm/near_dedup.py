@@ -71,7 +71,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _bands(sketch: np.ndarray) -> np.ndarray:
-    parts = sketch.reshape(len(sketch), -1, BAND)
+    parts = sketch.reshape(len(sketch), BINS // BAND, BAND)
     key = np.broadcast_to(np.arange(parts.shape[1], dtype=np.uint64), parts.shape[:2])
     for i in range(BAND):
         key = mix(key * np.uint64(3) + parts[:, :, i])
