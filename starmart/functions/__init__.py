@@ -6,7 +6,6 @@ from starmart.functions.cleaning import (
     month_name,
     parse_export_number,
     parse_mdy_date,
-    round_half_up,
     to_money,
     to_rating,
     valid_number_literal,
@@ -14,5 +13,5 @@ from starmart.functions.cleaning import (
 
 __all__ = [
     "clean_text", "date_key", "month_name", "parse_export_number", "parse_mdy_date",
-    "round_half_up", "to_money", "to_rating", "valid_number_literal",
+    "to_money", "to_rating", "valid_number_literal",
 ]

@@ -13,14 +13,14 @@ from pyspark.sql import types as T
 from starmart.model import MONEY, RATING
 
 # Dates in the export are month/day/four-digit year, month and day with one or two digits.
-MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 MDY_FORMAT = "M/d/yyyy"
 
 # Valid literals of the export's numeric columns: optional sign and digits for
 # integers; decimal notation with an optional exponent for doubles. Surrounding
 # spaces, letters and a decimal point in an integer column are not valid.
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
-DOUBLE_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
+DOUBLE_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -48,16 +48,11 @@ def to_rating(c) -> Column:
     return F.round(_col(c), 2).try_cast(RATING)
 
 
-def round_half_up(c, scale: int) -> Column:
-    """Round half away from zero; Spark's ``round`` does so for decimals and doubles."""
-    return F.round(_col(c), scale)
-
-
 def valid_number_literal(c, data_type: T.DataType) -> Column:
-    """True when the text is a valid literal of the numeric type (NULL text gives NULL)."""
+    """True when the text is a literal that fits the numeric type (NULL text gives NULL)."""
     pattern = DOUBLE_LITERAL if isinstance(data_type, (T.DoubleType, T.FloatType)) \
         else INTEGER_LITERAL
-    return _col(c).rlike(pattern)
+    return _col(c).rlike(pattern) & (_col(c).isNull() | _col(c).try_cast(data_type).isNotNull())
 
 
 def parse_export_number(c, data_type: T.DataType) -> Column:
@@ -75,8 +70,3 @@ def date_key(d) -> Column:
 def month_name(d) -> Column:
     """Full English month name, e.g. ``January``."""
     return F.date_format(_col(d), "MMMM")
-
-
-def mean_2dp(c) -> Column:
-    """Mean of the non-NULL values, rounded to 6 then 2 places half away from zero, as double."""
-    return F.round(F.round(F.avg(_col(c)), 6), 2).cast("double")

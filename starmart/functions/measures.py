@@ -56,12 +56,24 @@ def mean_2dp(c) -> Column:
     return quotient_6_2(F.sum(_col(c)), F.count(_col(c)))
 
 
+def exact_ratio_2dp(numerator: Column, denominator: Column) -> Column:
+    """The quotient of two amounts, rounded once, half away from zero, to 2 places.
+
+    Both are turned into whole cents and divided as integers, because a decimal
+    division already rounds to fewer places than the comparison with a half needs.
+    """
+    top = (numerator.cast("decimal(30,2)") * 100).cast("decimal(34,0)")
+    bottom = (denominator.cast("decimal(30,2)") * 100).cast("decimal(34,0)")
+    twice = F.abs(top) * 200 + F.abs(bottom)
+    cents = F.call_function("div", twice, F.abs(bottom) * 2)
+    return (F.signum(top) * F.signum(bottom) * cents / 100).cast("double")
+
+
 def ratio_2dp(numerator, denominator) -> Column:
     """``numerator / denominator`` rounded half away from zero to 2 places, as double,
     when the denominator is greater than 0, else NULL."""
-    num = _col(numerator).cast(WIDE_MONEY)
-    den = _col(denominator).cast(COUNT_DECIMAL)
-    return F.when(den > 0, F.round(num / den, 2)).cast("double")
+    den = _col(denominator)
+    return F.when(den > 0, exact_ratio_2dp(_col(numerator), den))
 
 
 def share(numerator, denominator, scale: int) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import (
-    as_double, exact_sum, mean_2dp, share, total_orders, total_revenue, total_units,
+    as_double, exact_ratio_2dp, exact_sum, mean_2dp, share, total_orders, total_revenue,
+    total_units,
 )
 from starmart.operators.pairs import basket_items, cooccurrence_counts
 from starmart.operators.sequence import previous_row, running_totals
@@ -22,7 +23,7 @@ from starmart.session import checkpoint_dir
 
 
 def with_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row table to every row (an equi-join on a constant)."""
+    """Add the columns of a one-row table to every row (a join without a key)."""
     return (df.withColumn("_scalar", F.lit(0))
             .join(one_row.withColumn("_scalar", F.lit(0)), "_scalar").drop("_scalar"))
 
@@ -115,7 +116,7 @@ def with_previous_period(periods: DataFrame, keys: list[str], columns: list[str]
 
 def _growth_pct(current: str, previous: str) -> Column:
     cur, before = F.col(current).cast("decimal(38,2)"), F.col(previous).cast("decimal(38,2)")
-    return F.when(before != 0, F.round((cur - before) * 100 / before, 2)).cast("double")
+    return F.when(before != 0, exact_ratio_2dp((cur - before) * 100, before))
 
 
 def month_over_month_growth(star: Star) -> DataFrame:
@@ -527,13 +528,13 @@ def price_band_histogram(fact: DataFrame) -> DataFrame:
 
 
 def customers_without_sales(customers: DataFrame, fact: DataFrame) -> DataFrame:
-    sold = fact.select("customer_key").where(F.col("customer_key").isNotNull())
+    sold = fact.select("customer_key").where(F.col("customer_key").isNotNull()).distinct()
     return customers.join(sold, "customer_key", "left_anti").select(
         "customer_key", "customer_country", "customer_email")
 
 
 def products_never_sold(products: DataFrame, fact: DataFrame) -> DataFrame:
-    sold = fact.select("product_key").where(F.col("product_key").isNotNull())
+    sold = fact.select("product_key").where(F.col("product_key").isNotNull()).distinct()
     return products.join(sold, "product_key", "left_anti").select(
         "product_key", "product_name", "product_category")
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ EXPORT_FILE_MARKER = "MOCK_DATA"
 EXPORT_FILE_SUFFIX = ".csv"
 EXPORT_FIELD_COUNT = len(EXPORT_COLUMNS)
 
-csv.field_size_limit(1 << 30)
+#: A carriage return that isn't part of a line end.
+LONE_RETURN = re.compile(r"\r(?!\n)")
 
 
 @udtf(returnType="record_number int, field_count int, fields array<string>", useArrow=True)
@@ -38,13 +40,18 @@ class ExportRecords:
     """Split one export file's text into records after the header.
 
     Records are numbered 1, 2, ... in file order; a quoted field spanning
-    lines still makes one record. Blank lines are not records.
+    lines still makes one record. Blank lines are not records. Only LF and CRLF
+    end records; a carriage return alone is part of its field. Fields may be of
+    any length.
     """
 
     def eval(self, body: str | None):
         if body is None:
             return
-        reader = csv.reader(io.StringIO(body, newline=""))
+        csv.field_size_limit(max(131_072, len(body)))
+        # The reader would end a record at a lone carriage return, so an unused character stands in.
+        stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body)
+        reader = csv.reader(io.StringIO(LONE_RETURN.sub(stand_in, body), newline=""))
         if next(reader, None) is None:
             return
         number = 0
@@ -52,7 +59,7 @@ class ExportRecords:
             if not fields:
                 continue
             number += 1
-            yield number, len(fields), fields
+            yield number, len(fields), [f.replace(stand_in, "\r") for f in fields]
 
 
 def file_name(path: Column | str) -> Column:

@@ -21,7 +21,8 @@ version counts, so its earlier rows stop counting without being deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,10 +59,17 @@ class ExportLedgers:
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """All batches of a ledger; an empty frame before the first batch."""
+        return self.batches(name, schema).drop("batch_id")
+
+    def batches(self, name: str, schema: T.StructType) -> DataFrame:
+        """A ledger with the batch of each row. Only a missing folder means that there is none."""
         try:
-            return self.spark.read.parquet(self.path(name)).drop("batch_id")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema).withColumn(
+                "batch_id", F.lit(None).cast("long"))
 
 
 _SEEN_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
@@ -73,17 +81,15 @@ def _process_batch(ledgers: ExportLedgers, batch: DataFrame, batch_id: int) -> N
     spark = ledgers.spark
     deliveries = (exports.export_deliveries(batch)
                   .select("path", "arrived_at", F.sha2("body", 256).alias("digest"), "body"))
-    try:
-        earlier = (spark.read.parquet(ledgers.path("deliveries"))
-                   .where(F.col("batch_id") < batch_id).select("path", "digest"))
-    except Exception:
-        earlier = spark.createDataFrame([], _SEEN_SCHEMA).select("path", "digest")
+    earlier = (ledgers.batches("deliveries", _SEEN_SCHEMA)
+               .where(F.col("batch_id") < batch_id).select("path", "digest"))
     new_versions = (deliveries.join(earlier.distinct(), ["path", "digest"], "left_anti")
                     .groupBy("path", "digest").agg(F.first("body").alias("body")))
     records = exports.export_records(new_versions)
-    rows = clean_feed(exports.parse_export_records(records), keep=["source_path"])
-    rows = rows.join(new_versions.select(F.col("path").alias("source_path"), "digest"),
-                     "source_path")
+    # One batch can hold several versions of a path, so each row keeps its version's digest.
+    typed = records.select(*exports.typed_export_columns(), F.col("path").alias("source_path"),
+                           "digest")
+    rows = clean_feed(typed, keep=["source_path", "digest"])
     rows.write.mode("overwrite").parquet(ledgers.batch_path("versions", batch_id))
     written = spark.read.parquet(ledgers.batch_path("versions", batch_id))
     daily = written.groupBy("source_path", "digest", "sale_date").agg(
@@ -145,10 +151,15 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
         F.sum("revenue").cast("double").alias("total_revenue"))
 
 
+def _utc_day(timestamp: str) -> Column:
+    """Days since 1970 in UTC, whatever the session's time zone is."""
+    return F.floor(F.unix_seconds(timestamp) / 86400).cast("int")
+
+
 def _records_per_delivery(spark: SparkSession, ledgers: ExportLedgers) -> DataFrame:
     deliveries = ledgers.read("deliveries", _SEEN_SCHEMA)
     daily = spark.read.parquet(ledgers.path("daily")).drop("batch_id")
-    arrival_day = F.to_date("arrived_at")
+    arrival_day = F.date_from_unix_date(_utc_day("arrived_at"))
     joined = deliveries.join(
         daily.withColumnRenamed("source_path", "path"), ["path", "digest"], "left")
     late = F.when(F.datediff(arrival_day, F.col("sale_date")) > LATE_AFTER_DAYS, F.col("lines"))
@@ -161,7 +172,7 @@ def arrival_windows(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries, distinct paths and records per UTC day of arrival."""
     ledgers = ExportLedgers(spark, root)
     per = _records_per_delivery(spark, ledgers)
-    start = F.date_trunc("day", "arrived_at")
+    start = F.timestamp_seconds(_utc_day("arrived_at").cast("long") * 86400)
     return per.groupBy(start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_distinct("path").alias("distinct_paths"),
         F.sum("records").cast("long").alias("records")).select(
