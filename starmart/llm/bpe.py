@@ -204,16 +204,15 @@ class WordBpe:
 class Pieces:
     """What pieces of text encode to, as joined ids and joined token strings.
 
-    Remembers pieces and their words between blocks of texts. When they are more
+    Remembers pieces between blocks of texts. When they are more
     than ``most``, only those that the next block uses too are kept, so memory
     stays bounded and common words aren't learned again.
     """
 
-    def __init__(self, codec: WordBpe, most: int = 800_000) -> None:
+    def __init__(self, codec: WordBpe, most: int = 400_000) -> None:
         self.codec, self.most = codec, most
         self.ids: dict[bytes, bytes] = {}
         self.names: dict[bytes, bytes] = {}
-        self.words: dict[str, tuple[bytes, bytes]] = {}
         self.silent = False  # whether some piece has no tokens
 
     def learn(self, pieces: set[bytes]) -> None:
@@ -221,18 +220,19 @@ class Pieces:
             kept = pieces & self.ids.keys()
             self.ids = {p: self.ids[p] for p in kept}
             self.names = {p: self.names[p] for p in kept}
-            kept = {p.decode() for p in kept} & self.words.keys()
-            self.words = {w: self.words[w] for w in kept}
         new = list(pieces - self.ids.keys())
         split = self.codec._split_all([p.decode() for p in new])
-        unknown = {w for s in split for w in s if w not in self.words}
-        for word, ids in self.codec.encode_words(unknown).items():
-            self.words[word] = " ".join(map(str, ids)).encode(), self.codec.decode(ids).encode()
+        # A word made of plain letters may be known as a piece of its own.
+        words_of_pieces = {w for s in split for w in s}
+        own = {w: w.encode() for w in words_of_pieces if w.isascii()}
+        coded = {w: (self.ids[p], self.names[p]) for w, p in own.items() if p in self.ids}
+        for word, ids in self.codec.encode_words(words_of_pieces - coded.keys()).items():
+            coded[word] = " ".join(map(str, ids)).encode(), self.codec.decode(ids).encode()
         for piece, words in zip(new, split, strict=True):
             if len(words) == 1:
-                self.ids[piece], self.names[piece] = self.words[words[0]]
+                self.ids[piece], self.names[piece] = coded[words[0]]
             else:
-                both = [self.words[w] for w in words]
+                both = [coded[w] for w in words]
                 self.ids[piece] = b" ".join([i for i, _ in both])
                 self.names[piece] = b" ".join([n for _, n in both])
                 self.silent |= not words
