@@ -209,7 +209,7 @@ class Pieces:
     stays bounded and common words aren't learned again.
     """
 
-    def __init__(self, codec: WordBpe, most: int = 400_000) -> None:
+    def __init__(self, codec: WordBpe, most: int = 300_000) -> None:
         self.codec, self.most = codec, most
         self.ids: dict[bytes, bytes] = {}
         self.names: dict[bytes, bytes] = {}
@@ -246,9 +246,9 @@ class Pieces:
 
 
 @functools.lru_cache(maxsize=1)
-def remembered(path: str) -> Pieces:
-    """One worker process keeps what it knows from task to task."""
-    return Pieces(WordBpe(path))
+def codec_of(path: str) -> WordBpe:
+    """The codec of a tokenizer file, read once by each worker process."""
+    return WordBpe(path)
 
 
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -287,7 +287,7 @@ def _with_codec(docs: DataFrame, tokenizer: str, schema: str, result) -> DataFra
     name = os.path.basename(tokenizer)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = remembered(SparkFiles.get(name))
+        known = Pieces(codec_of(SparkFiles.get(name)))
         for block in blocks(frames):
             split = [t.split() for t in block["text"]]
             known.learn(set().union(*split))
