@@ -9,7 +9,7 @@ columns of one array.
 
 Text preparation (Unicode form, lower case, the split into words, special
 tokens) follows the tokenizer file. Each distinct piece of text between white
-space is encoded once per block of texts.
+space and punctuation is encoded once and remembered.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import functools
 import hashlib
 import json
 import os
+import string
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -164,20 +165,21 @@ class WordBpe:
 
     def _split_all(self, pieces: list[str]) -> list[list[str]]:
         """:meth:`_split` for many pieces, which are prepared as one text where they allow it."""
-        plain = [p for p in pieces if ("<|" not in p or not any(s in p for s in self.special))
+        # Lower-case ASCII letters are one word as they stand.
+        split = {p: [p] for p in pieces if p.isascii() and p.isalpha() and p.islower()}
+        rest = [p for p in pieces if p not in split]
+        joint = [p for p in rest if ("<|" not in p or not any(s in p for s in self.special))
                  and (p.isascii() or p.split() == [p])]
-        ready = self.prepare.normalizer.normalize_str(" ".join(plain))
+        ready = self.prepare.normalizer.normalize_str(" ".join(joint))
         ends = list(accumulate(len(p) + 1 for p in ready.split(" ")))
-        if len(ends) != len(plain):
-            return [self._split(p) for p in pieces]
-        found: list[list[str]] = [[] for _ in plain]
-        words = self.prepare.pre_tokenizer.pre_tokenize_str(ready)
-        i = 0
-        for word, (at, _) in words:
-            while at >= ends[i]:
-                i += 1
-            found[i].append(word)
-        split = dict(zip(plain, found, strict=True))
+        if joint and len(ends) == len(joint):
+            found: list[list[str]] = [[] for _ in joint]
+            i = 0
+            for word, (at, _) in self.prepare.pre_tokenizer.pre_tokenize_str(ready):
+                while at >= ends[i]:
+                    i += 1
+                found[i].append(word)
+            split |= zip(joint, found, strict=True)
         return [split[p] if p in split else self._split(p) for p in pieces]
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
@@ -201,6 +203,28 @@ class WordBpe:
         return [i for ids in self.encode_pieces(pieces) for i in ids]
 
 
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[list(string.ascii_letters.encode())] = True
+_MARK[list(string.punctuation.encode())] = True
+
+
+def pieces_of(text: bytes) -> list[bytes]:
+    """Cut a text at white space and between an ASCII letter and a punctuation mark after it.
+
+    Words end at both places, and fewer distinct pieces are left to encode. ASCII
+    letters become lower case first, unless the text has combining marks
+    (lead bytes CC and CD), which can join a small letter but not its capital.
+    Texts that may hold special tokens are cut at white space only.
+    """
+    if b"<|" in text:
+        return text.split()
+    if b"\xcc" not in text and b"\xcd" not in text:
+        text = text.lower()
+    raw = np.frombuffer(text, np.uint8)
+    ends = np.flatnonzero(_LETTER[raw[:-1]] & _MARK[raw[1:]]) + 1
+    return np.insert(raw, ends, ord(" ")).tobytes().split()
+
+
 class Pieces:
     """What pieces of text encode to, as joined ids and joined token strings.
 
@@ -289,7 +313,7 @@ def _with_codec(docs: DataFrame, tokenizer: str, schema: str, result) -> DataFra
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Pieces(codec_of(SparkFiles.get(name)))
         for block in blocks(frames):
-            split = [t.split() for t in block["text"]]
+            split = [pieces_of(t) for t in block["text"]]
             known.learn(set().union(*split))
             out = pd.DataFrame([result(*known.texts(s)) for s in split])
             out.insert(0, "doc_id", block["doc_id"].astype("Int64"))
