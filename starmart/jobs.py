@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import BUILT_STAR, STORED_STAR
+from starmart.model import BUILT_STAR, MART_NAMES, STORED_STAR
 from starmart.plans import analytics, marts, pipelines, quality, star, warehouse
 from starmart.plans import feed as feed_plans
 from starmart.plans.enriched import Star
@@ -245,6 +245,12 @@ def quarantine_unusable_sales(spark: SparkSession, folder: str,
     return _store(spark, store).write(flagged, "quarantine_sales")
 
 
+def values_lost_in_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """List the dates and amounts of the feed that cleaning turns into NULL."""
+    feed = read_feed(spark, folder)
+    return feed_plans.values_lost_in_staging(feed, staging_columns(feed))
+
+
 def store_lookup_concat_key(spark: SparkSession, folder: str) -> DataFrame:
     staging = read_staging(spark, folder)
     return feed_plans.store_lookup_concat_key(staging, star.dim_stores(staging))
@@ -270,21 +276,30 @@ def customer_history_scd2(spark: SparkSession, folder: str,
     return _store(spark, store).write(history, "customer_history")
 
 
-# Changes to the stored star. The stored tables are read from ``folder``; the
-# changed tables are written to the store under the stored names.
+# Changes to the stored star. A table is read from the store when an earlier run
+# has changed it there, else from ``folder``; the changed table goes to the
+# store under the stored name, so that later feeds build on it.
+
+def _latest(spark: SparkSession, folder: str, store: TableStore, name: str) -> DataFrame:
+    return store.read(name) if store.exists(name) else read_table(spark, folder, name)
+
 
 def upsert_products_into_warehouse(spark: SparkSession, folder: str,
                                    store: TableStore | None = None) -> DataFrame:
-    merged = warehouse.upsert_products(read_table(spark, folder, "wh_products"),
+    """Merge the feed's products into the stored ones and replace the product dimension."""
+    store = _store(spark, store)
+    merged = warehouse.upsert_products(_latest(spark, folder, store, "wh_products"),
                                        read_staging(spark, folder))
-    return _store(spark, store).write(merged, "wh_products")
+    return store.write(merged, "wh_products")
 
 
 def store_dimension_merge(spark: SparkSession, folder: str,
                           store: TableStore | None = None) -> DataFrame:
-    merged = warehouse.merge_stores(read_table(spark, folder, "wh_stores"),
+    """Add the feed's new stores to the stored ones and replace the store dimension."""
+    store = _store(spark, store)
+    merged = warehouse.merge_stores(_latest(spark, folder, store, "wh_stores"),
                                     read_staging(spark, folder))
-    return _store(spark, store).write(merged, "wh_stores")
+    return store.write(merged, "wh_stores")
 
 
 def append_sales_to_warehouse_fact(spark: SparkSession, folder: str,
@@ -292,15 +307,15 @@ def append_sales_to_warehouse_fact(spark: SparkSession, folder: str,
     """Append the feed's new sales to a copy of the stored fact in the store.
 
     The store's ``wh_fact_sales`` starts as the stored fact; each run appends
-    only sales whose id it does not hold yet, so a rerun or a restart after a
-    finished append adds nothing. Returns the rows this run appended.
+    only sales whose id it does not hold yet, so a rerun or a restart adds
+    nothing twice. Returns the rows this run appended.
     """
     store = _store(spark, store)
     if not store.exists("wh_fact_sales"):
         store.write(read_table(spark, folder, "wh_fact_sales"), "wh_fact_sales")
     return warehouse.append_fact(store, read_staging(spark, folder),
-                                 read_table(spark, folder, "wh_stores"),
-                                 read_table(spark, folder, "wh_suppliers"))
+                                 _latest(spark, folder, store, "wh_stores"),
+                                 _latest(spark, folder, store, "wh_suppliers"))
 
 
 def export_fact_by_month(spark: SparkSession, folder: str,
@@ -335,24 +350,39 @@ def quarantine_malformed_records(spark: SparkSession, folder: str,
 
 # End-to-end loads.
 
-def _run_id() -> str:
-    import uuid
-    return uuid.uuid4().hex
-
-
 def star_load_from_exports(spark: SparkSession, folder: str,
                            store: TableStore | None = None) -> DataFrame:
-    return pipelines.load_star(read_table(spark, folder, FEED_FILES), _store(spark, store),
-                               _run_id())
+    """Load staging and the star from the delivered export files; report row counts."""
+    staging = pipelines.staging_from_exports(read_table(spark, folder, FEED_FILES))
+    return quality.row_counts(pipelines.load_star(staging, _store(spark, store)))
+
+
+def star_load_from_csv_folder(spark: SparkSession, exports_folder: str,
+                              store: TableStore | None = None) -> DataFrame:
+    """Load staging and the star from a folder of CSV export files; report every column."""
+    files = exports.export_folder_files(spark, exports_folder)
+    staging = pipelines.staging_from_exports(files)
+    return quality.column_report(pipelines.load_star(staging, _store(spark, store)))
 
 
 def mart_load_from_warehouse(spark: SparkSession, folder: str,
                              store: TableStore | None = None) -> DataFrame:
-    return pipelines.load_marts(read_stored_star(spark, folder), _store(spark, store),
-                                _run_id())
+    """Build and replace the six marts; report row counts."""
+    tables = pipelines.load_marts(read_stored_star(spark, folder), _store(spark, store))
+    return quality.row_counts(tables, "mart_name")
+
+
+def check_mart_tables(spark: SparkSession, folder: str,
+                      store: TableStore | None = None) -> DataFrame:
+    """Check the stored marts for repeated keys and missing values; load them if there are none."""
+    store = _store(spark, store)
+    if not store.exists(MART_NAMES[0]):
+        pipelines.load_marts(read_stored_star(spark, folder), store)
+    return quality.check_marts({name: store.read(name) for name in MART_NAMES})
 
 
 def exports_to_marts_refresh(spark: SparkSession, folder: str,
                              store: TableStore | None = None) -> DataFrame:
-    return pipelines.refresh_all(read_table(spark, folder, FEED_FILES), _store(spark, store),
-                                 _run_id())
+    """Refresh staging, the star and the marts from the export files; report row counts."""
+    return quality.row_counts(pipelines.refresh_all(read_table(spark, folder, FEED_FILES),
+                                                    _store(spark, store)))

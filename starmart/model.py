@@ -151,6 +151,19 @@ FACT_FOREIGN_KEYS = ["date_key", "customer_key", "seller_key", "product_key", "s
                      "supplier_key"]
 
 
+#: Types of the staging and star columns that aren't text.
+COLUMN_TYPES = {
+    **dict.fromkeys(["sale_id", "sale_key", "source_sale_id", "customer_key", "seller_key",
+                     "product_key", "store_key", "supplier_key", "sale_customer_id",
+                     "sale_seller_id", "sale_product_id"], "bigint"),
+    **dict.fromkeys(["date_key", "customer_age", "product_quantity", "product_reviews",
+                     "sale_quantity", "day_num", "month_num", "quarter_num", "year_num"], "int"),
+    **dict.fromkeys(MONEY_COLUMNS, "decimal(14,2)"),
+    **dict.fromkeys(RATING_COLUMNS, "decimal(4,2)"),
+    **dict.fromkeys([*DATE_COLUMNS, "full_date"], "date"),
+}
+
+
 @dataclass(frozen=True)
 class StarNames:
     """Table names of one stored star: staging, six dimensions and the fact."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import BUILT_STAR, FACT_COLUMNS, STORED_STAR, StarNames
@@ -44,6 +44,32 @@ class Star:
                    tables[names.products], tables[names.stores], tables[names.suppliers],
                    tables[names.dates])
 
+    def totals(self, key: str, measures: list[Column], attributes: list[str]) -> DataFrame:
+        """Measures of the fact per key, with attributes of the key's dimension."""
+        dimension = {"customer_key": self.customers, "seller_key": self.sellers,
+                     "product_key": self.products, "store_key": self.stores,
+                     "supplier_key": self.suppliers}[key]
+        return attach(self.fact.groupBy(key).agg(*measures), dimension, key, attributes)
+
+    def dated_sales(self) -> DataFrame:
+        """Fact rows with the calendar columns of their date (NULL when unmatched)."""
+        dates = self.dates.select("date_key", "year_num", "quarter_num", "month_num",
+                                  "month_name")
+        return self.fact.join(dates, "date_key", "left")
+
+    def supplier_prices(self) -> DataFrame:
+        """Per supplier: the sum of its sold products' prices and the lines that have one.
+
+        Lines are first counted per supplier and product, and only those counts
+        meet the product dimension for the price.
+        """
+        lines = self.fact.groupBy("supplier_key", "product_key").agg(
+            F.count(F.lit(1)).alias("_n"))
+        return attach(lines, self.products, "product_key", ["product_price"]).groupBy(
+            "supplier_key").agg(
+            F.sum(F.col("product_price") * F.col("_n")).alias("_price_sum"),
+            F.sum(F.when(F.col("product_price").isNotNull(), F.col("_n"))).alias("_price_lines"))
+
     def tables(self, names: StarNames = STORED_STAR) -> dict[str, DataFrame]:
         return {
             names.fact: self.fact, names.customers: self.customers,
@@ -53,6 +79,27 @@ class Star:
         }
 
 
+@dataclass
+class JoinedSales:
+    """Enriched sales rows, stored once and used by several marts in place of the star.
+
+    A key's attributes are the same on all of its rows, so any row's value serves.
+    """
+
+    rows: DataFrame
+
+    def totals(self, key: str, measures: list[Column], attributes: list[str]) -> DataFrame:
+        return self.rows.groupBy(key).agg(*measures, *[F.max(a).alias(a) for a in attributes])
+
+    def dated_sales(self) -> DataFrame:
+        return self.rows
+
+    def supplier_prices(self) -> DataFrame:
+        return self.rows.groupBy("supplier_key").agg(
+            F.sum("product_price").alias("_price_sum"),
+            F.count("product_price").alias("_price_lines"))
+
+
 def customer_attributes(customers: DataFrame) -> DataFrame:
     """Customer key with ``customer_name`` (first and last name, NULL parts skipped)."""
     return customers.select(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.cleaning import clean_text
 from starmart.model import (
-    CUSTOMERS, PRODUCTS, SELLERS, STAGING_NAMES, STORES, SUPPLIERS,
+    CUSTOMERS, DATE_COLUMNS, MONEY_COLUMNS, PRODUCTS, RATING_COLUMNS, SELLERS, STAGING_NAMES,
+    STORES, SUPPLIERS,
 )
 from starmart.operators.dedup import distinct_rows
 from starmart.operators.lookup import CONCAT, PLAIN, lookup_key
@@ -138,3 +140,22 @@ def customer_history_scd2(staging: DataFrame) -> DataFrame:
     out = versions.join(nxt, ["sale_customer_id", "version"], "left")
     return out.select("sale_customer_id", "version", *cols, "valid_from", "valid_to",
                       F.col("valid_to").isNull().alias("is_current"))
+
+
+def values_lost_in_staging(feed: DataFrame, staged: dict[str, Column]) -> DataFrame:
+    """Every distinct date or amount that the feed has and cleaning turns into NULL.
+
+    ``staged`` holds the cleaned expression of each column. Returns the column's
+    name, the feed's text (dates) or number (amounts), and the rows that hold it.
+    """
+    lost = []
+    for name in [*DATE_COLUMNS, *MONEY_COLUMNS, *RATING_COLUMNS]:
+        is_date = name in DATE_COLUMNS
+        given = clean_text(name) if is_date else F.col(name)
+        lost.append(F.when(given.isNotNull() & staged[name].isNull(), F.struct(
+            F.lit(name).alias("column_name"),
+            (F.col(name) if is_date else F.lit(None).cast("string")).alias("text_value"),
+            (F.lit(None) if is_date else F.col(name)).cast("double").alias("number_value"))))
+    return (feed.select(F.explode(F.array_compact(F.array(*lost))).alias("lost"))
+            .groupBy("lost.column_name", "lost.text_value", "lost.number_value")
+            .agg(F.count(F.lit(1)).alias("row_count")))

@@ -21,17 +21,17 @@ from starmart.functions.measures import (
     total_units,
 )
 from starmart.operators.topk import top_k
-from starmart.plans.enriched import Star, attach
+from starmart.plans.enriched import JoinedSales, Star
 
 
-def _by_key(fact: DataFrame, key: str) -> DataFrame:
-    """Per key: orders, units, exact revenue, and the count of non-NULL totals."""
-    return fact.groupBy(key).agg(
+def _by_key(star: Star | JoinedSales | JoinedSales, key: str, attributes: list[str]) -> DataFrame:
+    """Per key: orders, units, exact revenue, the count of non-NULL totals, and attributes."""
+    return star.totals(key, [
         total_orders().alias("total_orders"),
         total_units().alias("total_units_sold"),
         exact_sum().alias("_revenue"),
         F.count("sale_total_price").alias("_priced_lines"),
-    )
+    ], attributes)
 
 
 def _full_name(prefix: str) -> Column:
@@ -42,15 +42,14 @@ def _desc(*names: str) -> list[Column]:
     return [F.col(n).desc_nulls_last() for n in names]
 
 
-def product_sales(star: Star) -> DataFrame:
+def product_sales(star: Star | JoinedSales) -> DataFrame:
     """All product groups of the product marts, before any cut.
 
     The rating and review count are the product's own, so their mean and
     maximum over the product's fact rows are those values.
     """
-    agg = _by_key(star.fact, "product_key")
-    joined = attach(agg, star.products, "product_key",
-                    ["product_name", "product_category", "product_rating", "product_reviews"])
+    joined = _by_key(star, "product_key",
+                     ["product_name", "product_category", "product_rating", "product_reviews"])
     return joined.select(
         "product_key", "product_name", "product_category", "total_orders",
         "total_units_sold", as_double("_revenue").alias("total_revenue"),
@@ -59,28 +58,27 @@ def product_sales(star: Star) -> DataFrame:
     )
 
 
-def top_products_by_revenue(star: Star, k: int = 10) -> DataFrame:
+def top_products_by_revenue(star: Star | JoinedSales, k: int = 10) -> DataFrame:
     return top_k(product_sales(star),
                  _desc("total_revenue", "total_units_sold")
                  + [F.col("product_key").asc_nulls_last()], k)
 
 
-def top_products_by_units(star: Star, k: int = 10) -> DataFrame:
+def top_products_by_units(star: Star | JoinedSales, k: int = 10) -> DataFrame:
     return top_k(product_sales(star),
                  _desc("total_units_sold", "total_revenue")
                  + [F.col("product_key").asc_nulls_last()], k)
 
 
-def top_products_by_rating(star: Star, k: int = 10) -> DataFrame:
+def top_products_by_rating(star: Star | JoinedSales, k: int = 10) -> DataFrame:
     return top_k(product_sales(star),
                  _desc("avg_rating", "total_revenue")
                  + [F.col("product_key").asc_nulls_last()], k)
 
 
-def best_customers(star: Star, k: int = 10) -> DataFrame:
-    agg = _by_key(star.fact, "customer_key")
-    joined = attach(agg, star.customers, "customer_key",
-                    ["customer_first_name", "customer_last_name", "customer_country"])
+def best_customers(star: Star | JoinedSales, k: int = 10) -> DataFrame:
+    joined = _by_key(star, "customer_key",
+                     ["customer_first_name", "customer_last_name", "customer_country"])
     rows = joined.select(
         "customer_key", _full_name("customer").alias("customer_name"), "customer_country",
         "total_orders", as_double("_revenue").alias("total_revenue"),
@@ -90,10 +88,9 @@ def best_customers(star: Star, k: int = 10) -> DataFrame:
                  + [F.col("customer_key").asc_nulls_last()], k)
 
 
-def seller_performance(star: Star, k: int = 10) -> DataFrame:
-    agg = _by_key(star.fact, "seller_key")
-    joined = attach(agg, star.sellers, "seller_key",
-                    ["seller_first_name", "seller_last_name", "seller_country"])
+def seller_performance(star: Star | JoinedSales, k: int = 10) -> DataFrame:
+    joined = _by_key(star, "seller_key",
+                     ["seller_first_name", "seller_last_name", "seller_country"])
     rows = joined.select(
         "seller_key", _full_name("seller").alias("seller_name"), "seller_country",
         "total_orders", "total_units_sold", as_double("_revenue").alias("total_revenue"),
@@ -103,9 +100,9 @@ def seller_performance(star: Star, k: int = 10) -> DataFrame:
                  + [F.col("seller_key").asc_nulls_last()], k)
 
 
-def store_performance(star: Star, k: int = 5) -> DataFrame:
-    agg = _by_key(star.fact, "store_key")
-    joined = attach(agg, star.stores, "store_key", ["store_name", "store_city", "store_country"])
+def store_performance(star: Star | JoinedSales, k: int = 5) -> DataFrame:
+    joined = _by_key(star, "store_key",
+                     ["store_name", "store_city", "store_country"])
     rows = joined.select(
         "store_key", "store_name", "store_city", "store_country", "total_orders",
         as_double("_revenue").alias("total_revenue"),
@@ -115,21 +112,12 @@ def store_performance(star: Star, k: int = 5) -> DataFrame:
                  + [F.col("store_key").asc_nulls_last()], k)
 
 
-def supplier_analysis(star: Star, k: int = 5) -> DataFrame:
-    """Top suppliers; the mean product price is weighted by sale lines.
-
-    Lines are first counted per supplier and product, and only those counts
-    meet the product dimension for the price.
-    """
-    agg = _by_key(star.fact, "supplier_key")
-    lines = star.fact.groupBy("supplier_key", "product_key").agg(F.count(F.lit(1)).alias("_n"))
-    priced = attach(lines, star.products, "product_key", ["product_price"]).groupBy(
-        "supplier_key").agg(
-        F.sum(F.col("product_price") * F.col("_n")).alias("_price_sum"),
-        F.sum(F.when(F.col("product_price").isNotNull(), F.col("_n"))).alias("_price_lines"))
-    joined = attach(agg.join(priced, agg["supplier_key"].eqNullSafe(priced["supplier_key"]),
-                             "left").drop(priced["supplier_key"]),
-                    star.suppliers, "supplier_key", ["supplier_name", "supplier_country"])
+def supplier_analysis(star: Star | JoinedSales, k: int = 5) -> DataFrame:
+    """Top suppliers; the mean product price is weighted by sale lines."""
+    totals = _by_key(star, "supplier_key", ["supplier_name", "supplier_country"])
+    priced = star.supplier_prices()
+    joined = totals.join(priced, totals["supplier_key"].eqNullSafe(priced["supplier_key"]),
+                         "left").drop(priced["supplier_key"])
     rows = joined.select(
         "supplier_key", "supplier_name", "supplier_country", "total_orders",
         as_double("_revenue").alias("total_revenue"),
@@ -140,33 +128,26 @@ def supplier_analysis(star: Star, k: int = 5) -> DataFrame:
                  + [F.col("supplier_key").asc_nulls_last()], k)
 
 
-def _with_calendar(star: Star) -> DataFrame:
-    """Fact rows with the calendar columns of their date (NULL when unmatched)."""
-    dates = star.dates.select("date_key", "year_num", "quarter_num", "month_num", "month_name")
-    return star.fact.join(dates, "date_key", "left")
-
-
-def monthly_sales_trends(star: Star) -> DataFrame:
-    rows = _with_calendar(star).groupBy("year_num", "quarter_num", "month_num", "month_name").agg(
+def monthly_sales_trends(star: Star | JoinedSales) -> DataFrame:
+    rows = star.dated_sales().groupBy("year_num", "quarter_num", "month_num", "month_name").agg(
         total_orders().alias("total_orders"), total_units().alias("total_units_sold"),
         total_revenue().alias("total_revenue"),
         mean_2dp("sale_total_price").alias("avg_order_value"))
     return rows.orderBy(F.col("year_num").asc_nulls_first(), F.col("month_num").asc_nulls_first())
 
 
-def yearly_sales_trends(star: Star) -> DataFrame:
-    rows = _with_calendar(star).groupBy("year_num").agg(
+def yearly_sales_trends(star: Star | JoinedSales) -> DataFrame:
+    rows = star.dated_sales().groupBy("year_num").agg(
         total_orders().alias("total_orders"), total_units().alias("total_units_sold"),
         total_revenue().alias("total_revenue"),
         mean_2dp("sale_total_price").alias("avg_order_value"))
     return rows.orderBy(F.col("year_num").asc_nulls_first())
 
 
-def product_review_metrics(star: Star) -> DataFrame:
+def product_review_metrics(star: Star | JoinedSales) -> DataFrame:
     """Per product: rating, reviews, units, orders, revenue, revenue per review."""
-    agg = _by_key(star.fact, "product_key")
-    joined = attach(agg, star.products, "product_key",
-                    ["product_name", "product_rating", "product_reviews"])
+    joined = _by_key(star, "product_key",
+                     ["product_name", "product_rating", "product_reviews"])
     return joined.select(
         "product_key", "product_name",
         quotient_6_2("product_rating", F.lit(1)).alias("product_rating"),
@@ -234,6 +215,32 @@ MARTS = {
 }
 
 
-def build_marts(star: Star) -> dict[str, DataFrame]:
+#: The columns of the enriched sales that the marts use.
+MART_INPUTS = [
+    "source_sale_id", "customer_key", "product_key", "store_key", "supplier_key",
+    "sale_quantity", "sale_total_price", "customer_first_name", "customer_last_name",
+    "customer_country", "product_name", "product_category", "product_price", "product_rating",
+    "product_reviews", "store_name", "store_city", "store_country", "supplier_name",
+    "supplier_country", "year_num", "quarter_num", "month_num", "month_name",
+]
+
+#: Each mart's key columns, and the mart columns that may be NULL.
+MART_KEYS = {
+    "top_products_by_revenue": ["product_key"],
+    "best_customers": ["customer_key"],
+    "monthly_sales_trends": ["year_num", "month_num"],
+    "store_performance": ["store_key"],
+    "supplier_analysis": ["supplier_key"],
+    "product_rating_insights": ["rating_rank"],
+}
+OPTIONAL_MART_COLUMNS = [
+    "product_name", "product_category", "customer_name", "customer_country", "month_name",
+    "store_name", "store_city", "store_country", "supplier_name", "supplier_country",
+    "avg_rating", "total_reviews", "avg_product_price", "product_rating", "product_reviews",
+    "revenue_per_review",
+]
+
+
+def build_marts(star: Star | JoinedSales) -> dict[str, DataFrame]:
     """The six reporting marts, keyed by their table names."""
     return {name: build(star) for name, build in MARTS.items()}

@@ -1,8 +1,8 @@
 """End-to-end loads: export files to the star, the star to marts, and both in one refresh.
 
-Every load builds and checks all of its tables first, in a staged folder of
-its own run, and only then replaces the targets; a failed check leaves every
-target as it was. Counts are taken from the tables as written.
+Every load writes and checks all of its tables first, as a draft that readers
+don't see, and then publishes them in one step; a failure leaves every target as
+it was. Counts are taken from the tables as written.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import BUILT_STAR, StarNames
+from starmart.model import ALL_DIMENSIONS, BUILT_STAR, COLUMN_TYPES, StarNames
 from starmart.plans import marts, quality, star
-from starmart.plans.enriched import Star
+from starmart.plans.enriched import JoinedSales, Star, enriched_sales
 from starmart.plans.staging import clean_feed
 from starmart.sources import exports
-from starmart.sources.tables import TableStore
+from starmart.sources.tables import Draft, TableStore
 
 
 class LoadCheckFailed(RuntimeError):
@@ -28,16 +28,25 @@ def staging_from_exports(files: DataFrame) -> DataFrame:
     return clean_feed(exports.parse_export_files(files))
 
 
-def build_star_tables(staging: DataFrame, store: TableStore, run_id: str) -> dict:
-    """Write staging, the six dimensions and then the fact into a staged folder."""
-    staged = store.staged(run_id)
-    tables = {BUILT_STAR.staging: staged.write(staging, BUILT_STAR.staging)}
-    staging_back = tables[BUILT_STAR.staging]
-    for name, df in star.build_dimensions(staging_back).items():
-        tables[name] = staged.write(df, name)
-    tables[BUILT_STAR.fact] = staged.write(
-        star.fact_sales(staging_back, tables[BUILT_STAR.stores], tables[BUILT_STAR.suppliers]),
-        BUILT_STAR.fact)
+def with_declared_types(df: DataFrame) -> DataFrame:
+    """Return ``df``, or raise ``TypeError`` where a column isn't of its declared type."""
+    wrong = [f"{name} is {found}, not {COLUMN_TYPES.get(name, 'string')}"
+             for name, found in df.dtypes if found != COLUMN_TYPES.get(name, "string")]
+    if wrong:
+        raise TypeError("wrong column types: " + ", ".join(wrong))
+    return df
+
+
+def build_star_tables(staging: DataFrame, draft: Draft) -> dict[str, DataFrame]:
+    """Write staging, the six dimensions and then the fact, each sorted by its key."""
+    tables = {BUILT_STAR.staging: draft.write(with_declared_types(staging), BUILT_STAR.staging)}
+    staging = tables[BUILT_STAR.staging]
+    keys = {d.name: d.key for d in ALL_DIMENSIONS}
+    for name, df in star.build_dimensions(staging).items():
+        tables[name] = draft.write(with_declared_types(df), name, sort_by=[keys[name]])
+    fact = star.fact_sales(staging, tables[BUILT_STAR.stores], tables[BUILT_STAR.suppliers])
+    tables[BUILT_STAR.fact] = draft.write(with_declared_types(fact), BUILT_STAR.fact,
+                                          sort_by=["sale_key"])
     return tables
 
 
@@ -60,31 +69,41 @@ def validate_star(s: Star, names: StarNames = BUILT_STAR, staging: DataFrame | N
         raise LoadCheckFailed("load check failed: " + ", ".join(problems))
 
 
-def load_star(files: DataFrame, store: TableStore, run_id: str) -> DataFrame:
-    """Export files to staging and the star; check keys; replace the eight tables."""
-    tables = build_star_tables(staging_from_exports(files), store, run_id)
+def load_star(staging: DataFrame, store: TableStore) -> dict[str, DataFrame]:
+    """Staging rows to the stored star: check keys, then replace the eight tables."""
+    draft = store.draft()
+    tables = build_star_tables(staging, draft)
     validate_star(Star.from_tables(tables))
-    published = store.publish(tables)
-    return quality.row_counts(published)
+    draft.publish()
+    return tables
 
 
-def build_mart_tables(s: Star, store: TableStore, run_id: str) -> dict:
-    staged = store.staged(run_id)
-    return {name: staged.write(df, name) for name, df in marts.build_marts(s).items()}
+def build_mart_tables(s: Star, draft: Draft) -> dict[str, DataFrame]:
+    """Join the star once, store the columns the marts need, and write the six marts from it."""
+    joined = draft.write(enriched_sales(s).select(*marts.MART_INPUTS), "mart_inputs")
+    tables = {name: draft.write(df, name)
+              for name, df in marts.build_marts(JoinedSales(joined)).items()}
+    failed = quality.check_marts(tables).where("repeated_keys > 0").select("mart_name").collect()
+    if failed:
+        raise LoadCheckFailed("repeated keys in marts: " + ", ".join(r.mart_name for r in failed))
+    return tables
 
 
-def load_marts(s: Star, store: TableStore, run_id: str) -> DataFrame:
+def load_marts(s: Star, store: TableStore) -> dict[str, DataFrame]:
     """The six marts from a stored star, replacing the mart tables."""
-    published = store.publish(build_mart_tables(s, store, run_id))
-    return quality.row_counts(published, "mart_name")
+    draft = store.draft()
+    tables = build_mart_tables(s, draft)
+    draft.publish()
+    return tables
 
 
-def refresh_all(files: DataFrame, store: TableStore, run_id: str) -> DataFrame:
+def refresh_all(files: DataFrame, store: TableStore) -> dict[str, DataFrame]:
     """Export files to staging, star and marts; everything checked before any target
     is replaced."""
-    tables = build_star_tables(staging_from_exports(files), store, run_id)
+    draft = store.draft()
+    tables = build_star_tables(staging_from_exports(files), draft)
     built = Star.from_tables(tables)
     validate_star(built, staging=tables[BUILT_STAR.staging])
-    tables.update(build_mart_tables(built, store, run_id))
-    published = store.publish(tables)
-    return quality.row_counts(published)
+    tables |= build_mart_tables(built, draft)
+    draft.publish()
+    return tables

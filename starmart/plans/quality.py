@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from starmart.model import (
     CUSTOMERS, PRODUCTS, SELLERS, STORES, SUPPLIERS, StarNames,
 )
 from starmart.plans.enriched import Star
+from starmart.plans.marts import MART_KEYS, OPTIONAL_MART_COLUMNS
 
 
 def row_counts(tables: Mapping[str, DataFrame], name_column: str = "table_name"
@@ -26,6 +28,37 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str = "table_name"
     return out
 
 
+def check_marts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per mart: its rows, repeated keys and missing required values; passed without either."""
+    parts = []
+    for name, df in tables.items():
+        required = [F.col(c).isNull().cast("long") for c in df.columns
+                    if c not in OPTIONAL_MART_COLUMNS]
+        per_key = df.groupBy(*MART_KEYS[name]).agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum(sum(required, F.lit(0))).alias("_nulls"))
+        parts.append(per_key.agg(
+            F.lit(name).alias("mart_name"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+            F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
+            F.coalesce(F.sum("_nulls"), F.lit(0)).alias("required_nulls")))
+    report = reduce(DataFrame.unionByName, parts)
+    return report.withColumn("passed", F.expr("repeated_keys = 0 AND required_nulls = 0"))
+
+
+def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: its type, the table's rows, and how many are NULL in it."""
+    parts = []
+    for name, df in tables.items():
+        counts = df.agg(F.count(F.lit(1)).alias("row_count"),
+                        *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"),
+                                   F.col(c).alias("null_count")) for c, t in df.dtypes])
+        parts.append(counts.select(F.lit(name).alias("table_name"), "row_count",
+                                   F.inline(cells)))
+    return reduce(DataFrame.unionByName, parts).select(
+        "table_name", "column_name", "data_type", "row_count", "null_count")
+
+
 def primary_key_check(df: DataFrame, table: str, key: str) -> DataFrame:
     """One row: total rows, NULL keys, repeated key values and rows beyond the first.
 

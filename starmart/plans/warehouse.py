@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.model import FACT_COLUMNS, PRODUCTS, STORES
 from starmart.operators.sequence import sequence_number
 from starmart.plans import star
+from starmart.sources.tables import TableStore
 
 
 def upsert_dimension(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -83,16 +84,15 @@ def partition_report(written: DataFrame) -> DataFrame:
         F.sum("sale_total_price").cast("double").alias("total_revenue"))
 
 
-def append_fact(store, staging: DataFrame, stores: DataFrame, suppliers: DataFrame,
+def append_fact(store: TableStore, staging: DataFrame, stores: DataFrame, suppliers: DataFrame,
                 name: str = "wh_fact_sales") -> DataFrame:
     """Append the new fact rows of ``staging`` to the store's fact table ``name``.
 
-    The rows to add are computed against the table as it is, and written
-    with one append; running again finds their sale ids and adds nothing.
+    All new rows become visible in one step, so a run that stops halfway adds
+    nothing, and running again finds the sale ids and adds nothing twice.
     Returns the appended rows as written.
     """
-    fact = store.read(name)
-    fresh = new_fact_rows(staging, fact, stores, suppliers)
-    batch = store.write(fresh, f"_appends/{name}-{_max_key(fact, 'sale_key') + 1}")
-    batch.write.mode("append").parquet(store.path(name))
-    return batch
+    draft = store.draft()
+    added = draft.append(new_fact_rows(staging, store.read(name), stores, suppliers), name)
+    draft.publish()
+    return added

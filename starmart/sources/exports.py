@@ -205,6 +205,14 @@ def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
                       F.col("_metadata.file_path").alias("source_path"))
 
 
+def export_folder_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every export file under ``root``, at any depth, as a delivery with its whole text."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", f"*{EXPORT_FILE_MARKER}*{EXPORT_FILE_SUFFIX}").load(root))
+    return files.select("path", F.col("modificationTime").alias("arrived_at"),
+                        F.col("content").cast("string").alias("body"))
+
+
 def write_export_folder(rows: DataFrame, path: str) -> None:
     """Write rows in the export layout (header, 50 columns, quoted as needed).
 

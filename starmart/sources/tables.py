@@ -1,19 +1,20 @@
 """Reading input tables and writing output tables.
 
 Inputs are Parquet tables named ``{folder}/{name}.parquet``. Outputs go to a
-:class:`TableStore`, a folder of Parquet tables, or to a :class:`JdbcStore`
-(see :mod:`starmart.sources.jdbc`); both offer the same ``write``/``read``
-interface so jobs do not care where tables live.
+:class:`TableStore`, a folder of Parquet tables that are replaced together.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+PUBLISHED = "version long, tables map<string, array<string>>"
+
 
 def read_table(spark: SparkSession, folder: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
@@ -26,55 +27,86 @@ def read_table(spark: SparkSession, folder: str, name: str,
 
 
 class TableStore:
-    """A folder of Parquet tables, ``{root}/{name}``.
+    """A folder of Parquet tables.
 
-    ``write`` replaces a table. ``replace_all`` first writes every new table to
-    a staging folder of its own run, so that nothing is replaced until all of
-    them were built (and, optionally, checked), then publishes them one by one.
+    Every write makes a new folder ``{root}/{name}/{id}``. Which folders make up
+    the current tables is said by the newest row of ``{root}/published``; a
+    publication adds one file with one row there, so all of its tables change
+    at once or, on a failure, none does. Earlier versions stay readable for
+    jobs that still use them. Only one run at a time may publish.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite",
-              partition_by: Sequence[str] | None = None,
-              sort_within: Sequence[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the table read back."""
-        if sort_within:
-            df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+    def _current(self) -> tuple[int, dict[str, list[str]]]:
+        """The newest publication: its number and the folders of every table."""
+        try:
+            log = self.spark.read.schema(PUBLISHED).parquet(f"{self.root}/published")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, {}
+        last = log.agg(F.max("version"), F.max_by("tables", "version")).first()
+        return last[0] or 0, last[1] or {}
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders])
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
-
-    def staged(self, run_id: str | None = None) -> "TableStore":
-        """A store for one run's tables under ``{root}/_staged/{run}``, not yet published."""
-        return TableStore(self.spark, f"{self.root}/_staged/{run_id or uuid.uuid4().hex}")
-
-    def stage(self, tables: Mapping[str, DataFrame], run_id: str | None = None
-              ) -> dict[str, DataFrame]:
-        """Write every table under ``{root}/_staged/{run}`` and return them read back."""
-        staged = self.staged(run_id)
-        return {name: staged.write(df, name) for name, df in tables.items()}
-
-    def publish(self, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace each target with its staged table; staged copies are read, not moved."""
-        return {name: self.write(df, name) for name, df in staged.items()}
+        return name in self._current()[1]
+
+    def read(self, name: str) -> DataFrame:
+        """The current version of a table."""
+        tables = self._current()[1]
+        if name not in tables:
+            raise LookupError(f"no table {name} in {self.root}")
+        return self._load(tables[name])
+
+    def draft(self) -> Draft:
+        """New versions of tables that readers don't see until they are published."""
+        return Draft(self)
+
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace one table and return it read back."""
+        draft = self.draft()
+        written = draft.write(df, name, partition_by)
+        draft.publish()
+        return written
+
+
+class Draft:
+    """Tables that one run has written to a store and not yet published."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.folders: dict[str, list[str]] = {}
+
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
+              sort_by: Sequence[str] = ()) -> DataFrame:
+        """Write a new version of a table, each file sorted, and return it read back."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        rows = df.sortWithinPartitions(*sort_by) if sort_by else df
+        rows.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
+        self.folders[name] = [folder]
+        return self.store._load([folder])
+
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Write rows that publishing adds to the current table; return these rows read back."""
+        current = self.store._current()[1].get(name, [])
+        added = self.write(df, name)
+        self.folders[name] = [*current, *self.folders[name]]
+        return added
+
+    def publish(self) -> None:
+        """Make all tables of this draft the current ones, in one step."""
+        version, tables = self.store._current()
+        entries = [part for name, folders in (tables | self.folders).items()
+                   for part in (F.lit(name), F.array(*map(F.lit, folders)))]
+        row = self.store.spark.range(version + 1, version + 2, numPartitions=1).select(
+            F.col("id").alias("version"), F.create_map(*entries).alias("tables"))
+        row.write.mode("append").parquet(f"{self.store.root}/published")
 
 
 def fresh_store(spark: SparkSession, root: str | None = None) -> TableStore:
