@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import BUILT_STAR, MART_NAMES, STORED_STAR
-from starmart.plans import analytics, marts, pipelines, quality, star, warehouse
+from starmart.plans import (
+    analytics, marts, pipelines, pricing, quality, returns, star, warehouse,
+)
 from starmart.plans import feed as feed_plans
 from starmart.plans.enriched import Star
 from starmart.plans.enriched import enriched_sales as enriched_sales_plan
@@ -178,6 +180,10 @@ rolling_7day_revenue = _star_job(analytics.rolling_7day_revenue, "rolling_7day_r
 supplier_monthly_trend = _star_job(analytics.supplier_monthly_trend, "supplier_monthly_trend")
 product_price_elasticity = _star_job(analytics.product_price_elasticity,
                                      "product_price_elasticity")
+category_price_elasticity = _star_job(pricing.category_price_elasticity,
+                                      "category_price_elasticity")
+returns_matched_to_purchases = _star_job(returns.returns_matched_to_purchases,
+                                         "returns_matched_to_purchases")
 store_category_mix = _star_job(analytics.store_category_mix, "store_category_mix")
 seller_category_mix = _star_job(analytics.seller_category_mix, "seller_category_mix")
 customer_reorder_interval = _star_job(analytics.customer_reorder_interval,

@@ -321,3 +321,34 @@ WITH g AS ({DAILY_SALES_GAP_FILLED})
 SELECT a.sale_day, sum(b.total_revenue)::DOUBLE AS revenue_7d, sum(b.sale_lines)::BIGINT AS lines_7d
 FROM g a JOIN g b ON b.sale_day BETWEEN a.sale_day - 6 AND a.sale_day
 GROUP BY a.sale_day"""
+
+CATEGORY_PRICE_ELASTICITY = """
+WITH p AS (SELECT f.product_key, d.year_num, d.month_num, sum(f.sale_quantity) AS units,
+                  sum(f.sale_total_price)::DOUBLE AS rev
+           FROM wh_fact_sales f JOIN wh_dates d ON d.date_key = f.date_key
+           WHERE f.product_key IS NOT NULL AND f.sale_quantity > 0 AND f.sale_total_price > 0
+           GROUP BY ALL),
+m AS (SELECT w.product_category, p.year_num, p.month_num, sum(p.units) AS units,
+             round((sum(p.rev * (p.rev / p.units)) / sum(p.rev))::DECIMAL(38,10), 4)::DOUBLE AS price
+      FROM p LEFT JOIN wh_products w ON w.product_key = p.product_key GROUP BY ALL),
+c AS (SELECT a.*, 100 * (a.units - b.units)::DOUBLE / nullif(b.units, 0)::DOUBLE AS units_pct,
+             100 * (a.price - b.price) / nullif(b.price, 0) AS price_pct
+      FROM m a LEFT JOIN m b ON a.product_category IS NOT DISTINCT FROM b.product_category
+        AND a.year_num * 12 + a.month_num = b.year_num * 12 + b.month_num + 1)
+SELECT product_category, year_num::INTEGER AS year_num, month_num::INTEGER AS month_num,
+       units::BIGINT AS total_units_sold, price AS avg_unit_price,
+       units_pct AS units_change_pct, price_pct AS price_change_pct,
+       units_pct / nullif(price_pct, 0) AS price_elasticity
+FROM c"""
+
+RETURNS_MATCHED_TO_PURCHASES = """
+WITH l AS (SELECT f.sale_key, f.customer_key, f.product_key, f.sale_quantity, d.full_date
+           FROM wh_fact_sales f LEFT JOIN wh_dates d ON d.date_key = f.date_key),
+m AS (SELECT r.*, (SELECT max({'day': p.full_date, 'sale': p.sale_key}) FROM l p
+                   WHERE p.sale_quantity > 0 AND p.customer_key = r.customer_key
+                     AND p.product_key = r.product_key AND p.full_date <= r.full_date) AS bought
+      FROM l r WHERE r.sale_quantity < 0)
+SELECT sale_key AS return_sale_key, customer_key, product_key, full_date AS return_date,
+       bought.sale AS purchase_sale_key,
+       date_diff('day', bought.day, full_date)::INTEGER AS days_to_return
+FROM m"""
