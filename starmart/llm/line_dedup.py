@@ -2,8 +2,9 @@
 
 Every line hash gets a HyperLogLog sketch of the sites it stands on. Sketches
 merge by aggregation, so a line found in most documents costs each task one
-sketch. Lines whose estimate is near the threshold are counted exactly. All
-work is done by built-in DataFrame functions.
+sketch. Lines whose estimate is near the threshold are counted exactly. A second
+count leaves out documents that may be copies of a page. All work is done by
+built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 #: over six standard errors of a sketch of 2**12 registers.
 MARGIN = 0.1
 LINE = ["_line", "_check"]
-ROW = ["_row", "_row_check"]
+ROW = ["_row", "_row_check", "_size"]
 
 
 def _has_word(line: Column) -> Column:
@@ -23,22 +24,23 @@ def _has_word(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """One row for each line with a word: hash and size of the line, its document, and the site."""
+    """One row for each line with a word: its place, hash and size, its document, and the site."""
     line = F.col("line")
     return docs.select(
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"), *_row_keys(),
-        F.explode(F.split("text", "\n", -1)).alias("line"),
+        F.posexplode(F.split("text", "\n", -1)).alias("_place", "line"),
     ).where(_has_word(line)).select(
-        "_site", *ROW, F.xxhash64(line).alias("_line"), F.octet_length(line).alias("_check"))
+        "_site", *ROW, "_place", F.xxhash64(line).alias("_line"),
+        F.octet_length(line).alias("_check"))
 
 
 def _row_keys() -> list[Column]:
-    return [F.xxhash64("doc_id", "text").alias("_row"), F.hash("doc_id").alias("_row_check")]
+    return [F.xxhash64("doc_id", "text").alias("_row"), F.hash("doc_id").alias("_row_check"),
+            F.octet_length("text").alias("_size")]
 
 
-def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
+def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
     """The hashes and sizes of the lines that stand on at least ``min_sites`` distinct sites."""
-    lines = _lines(docs, site)
     low, high = min_sites * (1 - MARGIN), min_sites * (1 + MARGIN)
     spread = (lines.groupBy(*LINE)
               .agg(F.hll_sketch_estimate(F.hll_sketch_agg("_site", 12)).alias("_sites"))
@@ -49,26 +51,41 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) ->
     return spread.where(F.col("_sites") > F.lit(high)).select(*LINE).union(exact.select(*LINE))
 
 
+def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
+                 max_share: float = 0.5) -> DataFrame:
+    """The hashes and sizes of the boilerplate lines.
+
+    These stand on at least ``min_sites`` distinct sites in documents that are
+    mostly their own text. A document with over ``max_share`` of its bytes in
+    widespread lines may be a copy of a page, edited or not, and copies would
+    make the page's content look like boilerplate; so it isn't counted.
+    """
+    lines = _lines(docs, site)
+    pages = (lines.join(_widespread(lines, min_sites), LINE).groupBy("_site", *ROW)
+             .agg(F.collect_set(F.struct("_place", *LINE)).alias("_lines")))
+    size = F.aggregate("_lines", F.lit(0), lambda total, x: total + x["_check"])
+    own = pages.where(size <= F.col("_size") * max_share).select("_site", F.inline("_lines"))
+    return _widespread(own, min_sites)
+
+
 def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
                       max_share: float = 0.5) -> DataFrame:
-    """Remove from every text the lines that stand on ``min_sites`` sites or more.
+    """Remove the lines that :func:`shared_lines` finds from every text.
 
-    A document that would lose over ``max_share`` of its characters isn't a
-    page with boilerplate but a copy of a page; it stays whole, for document
+    Only a document without any other line stays whole, for document
     deduplication to judge. Every row and column of ``docs`` is returned. NULL
     texts stay NULL, lines without a word stay, documents without a site count
     as one site, and repeated rows are treated alike.
     """
-    hits = (_lines(docs, site).join(shared_lines(docs, site, min_sites), LINE)
+    hits = (_lines(docs, site).join(shared_lines(docs, site, min_sites, max_share), LINE)
             .groupBy(*ROW).agg(F.collect_set("_line").alias("_shared")))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x: ~(
         F.array_contains("_shared", F.xxhash64(x)) & _has_word(x))), "\n")
     return (docs.withColumns({n: c for n, c in zip(ROW, _row_keys(), strict=True)})
             .join(hits, ROW, "left")
             .withColumn("_kept", F.when(F.col("_shared").isNotNull(), kept))
-            .withColumn("text", F.when(
-                F.length("_kept") >= F.length("text") * (1 - max_share), F.col("_kept"))
-                .otherwise(F.col("text")))
+            .withColumn("text", F.when(_has_word(F.col("_kept")), F.col("_kept"))
+                        .otherwise(F.col("text")))
             .select(*docs.columns))
 
 

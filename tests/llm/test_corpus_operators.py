@@ -61,6 +61,18 @@ def test_shared_lines_go_and_whole_copies_stay(documents):
     assert sum(r["n_removed"] for r in line_dedup.line_dedup_report(docs, min_sites=13).collect()) == 0
 
 
+def test_short_pages_lose_shared_lines_and_near_copies_keep_their_content(documents):
+    head, foot = "Home | News | About this site", "All rights reserved by the owner"
+    body = "\n".join(f"Sentence {k} of a page that many sites copied" for k in range(5))
+    pages = [f"Page {i} has a text of its own, " + "and more " * 10 + str(i) for i in range(12)]
+    own = [*pages, "Short", *(f"{body}\nEdited by {i}" for i in range(12)), *[body] * 12]
+    sites = [f"site{i}" for i in [*range(12), 0, *range(12), *range(12)]]
+    docs = documents([f"{head}\n{text}\n{foot}" for text in own], sources=sites)
+    got = by_id(line_dedup.line_dedup_report(docs))
+    assert [got[i]["text"] for i in range(len(own))] == own
+    assert all(r["n_removed"] == 2 for r in got.values())
+
+
 def test_repeated_passages(documents):
     rng = random.Random(2)
     shared = made_up(rng, 40)
