@@ -1,15 +1,18 @@
 """Language-model scores from an n-gram trie in Elias-Fano form.
 
-The trie has a level of words and a level of their successors. It is divided
-into shards by a hash of the word and, so that a very common word's successors
-don't meet in one shard, of a few classes of successors. Within a shard,
-successors are numbered relative to their word, which makes the whole level one
-rising sequence; it is stored in Elias-Fano form with a quantised log frequency
-for each entry and searched for the first entry not below a query.
-
-A word's probability after another mixes its share of that word's successors
-with its smoothed share of all tokens. The weight of the latter is the share of
-successors seen once, which estimates how often an unseen one follows.
+The trie has a level of words, a level of their successors, and a level of the
+successors of word pairs. It is divided into shards by a hash of the context (a
+word or a pair) and, so that a very common context's successors don't meet in
+one shard, of a few classes of successors. Within a shard, successors are
+numbered relative to their context, which makes a whole level one rising
+sequence; it is stored in Elias-Fano form with a quantised log frequency for
+each entry and searched for the first entry not below a query.
+
+A word's probability after two others mixes its share of that pair's successors
+with its probability after the second word alone, and that one mixes its share
+of the word's successors with its smoothed share of all tokens. The weight of
+the shorter context is the share of successors seen once, which estimates how
+often an unseen one follows.
 """
 
 from __future__ import annotations
@@ -27,7 +30,8 @@ from starmart.llm.words import HashedWords, mix
 
 #: The hash of the token that ends every text and stands before its first word.
 END = np.uint64(0x5EED0FEED0FE5EED)
-HALF = np.uint64(32)
+#: A successor's key has 32 bits for its context and below them this many for the successor.
+LOW = np.uint64(24)
 
 
 class EliasFano:
@@ -68,22 +72,25 @@ class EliasFano:
 
 
 class TrieShard:
-    """Words, their successors and the successors' quantised log frequencies."""
+    """Contexts, their successors and the successors' quantised log frequencies."""
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray) -> None:
-        """``pairs`` are distinct and sorted: a word in the upper half, a successor in the lower."""
-        words, place = np.unique(pairs >> HALF, return_inverse=True)
-        self.words = EliasFano(words)
-        self.successors = EliasFano(place.astype(np.uint64) << HALF | pairs & np.uint64(2 ** 32 - 1))
+    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """``keys`` are distinct and sorted: a context in the upper bits, a successor in the lower."""
+        contexts, place = np.unique(keys >> LOW, return_inverse=True)
+        self.contexts = EliasFano(contexts)
+        self.successors = EliasFano(self._numbered(place, keys))
         self.codes = quantise(counts)
 
-    def lookup(self, pairs: np.ndarray) -> np.ndarray:
-        """The code of each pair, 0 if it wasn't seen."""
-        out = np.zeros(len(pairs), np.uint8)
-        place, known = self.words.successor(pairs >> HALF)
+    @staticmethod
+    def _numbered(place: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return place.astype(np.uint64) << LOW | keys & np.uint64((1 << int(LOW)) - 1)
+
+    def lookup(self, keys: np.ndarray) -> np.ndarray:
+        """The code of each key, 0 if it wasn't seen."""
+        out = np.zeros(len(keys), np.uint8)
+        place, known = self.contexts.successor(keys >> LOW)
         at = np.flatnonzero(known)
-        query = place[at].astype(np.uint64) << HALF | pairs[at] & np.uint64(2 ** 32 - 1)
-        place, known = self.successors.successor(query)
+        place, known = self.successors.successor(self._numbered(place[at], keys[at]))
         out[at[known]] = self.codes[place[known]]
         return out
 
@@ -109,8 +116,28 @@ def _distinct(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ordered[first], place, np.add.reduceat(known[order], first, dtype=np.uint32)
 
 
+def _successors(context: np.ndarray, hashes: np.ndarray, classes: int) -> np.ndarray:
+    """Keys of words after their contexts.
+
+    The lower bits depend on the context, too, so contexts whose upper bits are
+    equal don't share successors.
+    """
+    upper = mix(context + mix(hashes) % np.uint64(classes)) >> np.uint64(32)
+    return upper << LOW | mix(context * np.uint64(3) + hashes) >> np.uint64(64) - LOW
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones: high bytes, mostly 0, compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpack(blob: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(blob, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class Tokens:
-    """The distinct words and word pairs of a chunk, in an order that keeps shards together.
+    """The distinct words, pairs and triples of a chunk, in an order that keeps shards together.
 
     A shard is a range of hashes.
     """
@@ -125,31 +152,39 @@ class Tokens:
         self.words, self.word, self.word_counts = _distinct(hashes, known)
         before = np.roll(hashes, 1)
         self.before = np.roll(self.word, 1)
-        classes = np.uint64(math.ceil(shards / 16))
+        classes = math.ceil(shards / 16)
         self.pairs, self.pair, self.pair_counts = _distinct(
-            mix(before + mix(hashes) % classes) >> HALF << HALF | hashes >> HALF, known)
-        edges = np.array([-(-(i << 64) // shards) for i in range(shards)], np.uint64)
-        self.word_edges = np.append(np.searchsorted(self.words, edges), len(self.words))
-        edges = edges >> HALF << HALF
-        self.pair_edges = np.append(np.searchsorted(self.pairs, edges), len(self.pairs))
+            _successors(before, hashes, classes), known)
+        # A text's first word has only the end before it; a pair would reach into another text.
+        self.first = self.bounds[:-1]
+        known[self.first] = False
+        context = mix(before + mix(np.roll(hashes, 2)))
+        context[self.first] = END
+        self.triples, self.triple, self.triple_counts = _distinct(
+            _successors(context, hashes, classes), known)
+        self.shards = shards
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         total = np.concatenate([[0], np.cumsum(values)])
         return total[self.bounds[1:]] - total[self.bounds[:-1]]
 
     def rows(self) -> list[tuple]:
-        out = []
-        for a, b, c, d in zip(self.word_edges[:-1], self.word_edges[1:], self.pair_edges[:-1],
-                              self.pair_edges[1:], strict=True):
-            before, size = np.unique(self.pairs[c:d] >> HALF, return_counts=True)
-            out.append((self.words[a:b].tobytes(), self.word_counts[a:b].tobytes(),
-                        before.astype(np.uint32).tobytes(), size.astype(np.uint32).tobytes(),
-                        self.pairs[c:d].astype(np.uint32).tobytes(),
-                        self.pair_counts[c:d].tobytes()))
-        return out
+        """For each shard, the steps between its sorted keys and their counts, for each level."""
+        columns = []
+        for keys, counts, bits in ((self.words, self.word_counts, 64),
+                                   (self.pairs, self.pair_counts, 32 + int(LOW)),
+                                   (self.triples, self.triple_counts, 32 + int(LOW))):
+            edges = np.array([-(-(i << bits) // self.shards) for i in range(self.shards)], np.uint64)
+            if bits < 64:
+                edges = edges >> LOW << LOW
+            edges = np.append(np.searchsorted(keys, edges), len(keys))
+            spans = list(zip(edges[:-1], edges[1:], strict=True))
+            columns.append([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans])
+            columns.append([_pack(counts[a:b]) for a, b in spans])
+        return list(zip(*columns, strict=True))
 
 
-ASKED = ["words", "counts", "before", "sizes", "after", "pair_counts"]
+ASKED = ["words", "counts", "pairs", "pair_counts", "triples", "triple_counts"]
 
 
 def _send(shards: int) -> Callable:
@@ -172,41 +207,54 @@ def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first)
 
 
+def _asked(keys: pd.Series, counts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and counts that all chunks sent, end to end, and where each chunk's end."""
+    parts = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in keys]
+    return (np.concatenate(parts), np.concatenate([_unpack(c, np.uint32) for c in counts]),
+            np.cumsum([len(p) for p in parts]))
+
+
+def _codes(keys: pd.Series, counts: pd.Series) -> tuple[list[bytes], int]:
+    """Build a level of the trie; each chunk's codes, and how many successors were seen once."""
+    asked, counts, ends = _asked(keys, counts)
+    known, count = _totals(asked, counts)
+    codes = TrieShard(known, count).lookup(asked)
+    return [c.tobytes() for c in np.split(codes, ends[:-1])], int((count == 1).sum())
+
+
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     """Build a shard from what all chunks know and look up what each of them asks."""
-    words, count = _totals(unpack(rows["words"], np.uint64), unpack(rows["counts"], np.uint32))
-    before = np.repeat(unpack(rows["before"], np.uint32), unpack(rows["sizes"], np.uint32))
-    asked = before.astype(np.uint64) << HALF | unpack(rows["after"], np.uint32)
-    pairs, pair_count = _totals(asked, unpack(rows["pair_counts"], np.uint32))
-    trie = TrieShard(pairs, pair_count)
-    out, at = [], 0
-    for chunk, shard, own, after in zip(rows["chunk"], rows["shard"], rows["words"], rows["after"],
-                                        strict=True):
-        own = np.frombuffer(own, np.uint64)
-        counts = np.zeros(len(own), np.int64)
-        if len(words):
-            place = np.minimum(np.searchsorted(words, own), len(words) - 1)
-            counts = np.where(words[place] == own, count[place], 0)
-        n = len(after) // 4
-        out.append((chunk, shard, counts.tobytes(), trie.lookup(asked[at:at + n]).tobytes(),
-                    len(words), int(count.sum()), int((pair_count == 1).sum())))
-        at += n
-    return pd.DataFrame(out, columns=["chunk", "shard", "counts", "codes", "distinct", "tokens",
-                                      "single"])
+    asked, counts, ends = _asked(rows["words"], rows["counts"])
+    words, count = _totals(asked, counts)
+    total = np.zeros(len(asked), np.int64)
+    if len(words):
+        place = np.minimum(np.searchsorted(words, asked), len(words) - 1)
+        total = np.where(words[place] == asked, count[place], 0)
+    pairs, single = _codes(rows["pairs"], rows["pair_counts"])
+    triples, single_triples = _codes(rows["triples"], rows["triple_counts"])
+    return pd.DataFrame({
+        "chunk": rows["chunk"], "shard": rows["shard"],
+        "counts": [_pack(t) for t in np.split(total, ends[:-1])], "pairs": pairs,
+        "triples": triples, "distinct": len(words), "tokens": int(count.sum()), "single": single,
+        "single_triples": single_triples})
 
 
 def _score(shards: int) -> Callable:
     def run(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         tokens = Tokens(docs, shards)
         answers = answers.sort_values("shard")
-        count = unpack(answers["counts"], np.int64)
-        follows = frequency(unpack(answers["codes"], np.uint8))[tokens.pair]
+        count = np.concatenate([_unpack(c, np.int64) for c in answers["counts"]])
+        pair = frequency(unpack(answers["pairs"], np.uint8))[tokens.pair]
+        triple = frequency(unpack(answers["triples"], np.uint8))[tokens.triple]
         total, distinct = int(answers["tokens"].sum()), int(answers["distinct"].sum())
-        alone = (count[tokens.word] + 1) / (total + distinct + 1)
-        before = count[tokens.before]
-        unseen = max(1, int(answers["single"].sum())) / max(1, total)
-        after = follows / np.maximum(before, 1)
-        p = np.where(before > 0, (1 - unseen) * after + unseen * alone, alone)
+        p = alone = (count[tokens.word] + 1) / (total + distinct + 1)
+        pair_before = np.roll(pair, 1)
+        pair_before[tokens.first] = 0
+        for follows, before, single in ((pair, count[tokens.before], "single"),
+                                        (triple, pair_before, "single_triples")):
+            unseen = max(1, int(answers[single].sum())) / max(1, total)
+            after = follows / np.maximum(before, 1)
+            p = np.where(before > 0, (1 - unseen) * after + unseen * p, p)
         return pd.DataFrame({
             "doc_id": docs["doc_id"].astype("Int64"), "held_out": docs["held_out"],
             "n_tokens": tokens.counts, "n_known": tokens.per_text(count[tokens.word] > 0),
@@ -228,8 +276,8 @@ def language_scores(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
     asked = dealt.groupBy("chunk").applyInPandas(
         _send(n), "chunk long, shard long, " + ", ".join(f"{c} binary" for c in ASKED))
     answers = asked.groupBy("shard").applyInPandas(
-        _answer, "chunk long, shard long, counts binary, codes binary, distinct long, tokens long, "
-        "single long")
+        _answer, "chunk long, shard long, counts binary, pairs binary, triples binary, "
+        "distinct long, tokens long, single long, single_triples long")
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
         _score(n), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double")

@@ -154,6 +154,34 @@ def test_language_scores(documents):
         assert got[i]["n_known"] == sum(known[w] > 0 for w in [*words(t), None])
 
 
+def test_language_scores_use_two_words_of_context(documents):
+    rng = random.Random(7)
+    texts = [made_up(rng, rng.randint(0, 30), "abc") for _ in range(60)]
+    got = by_id(ngram_trie.language_scores(documents(texts)))
+    grams = [Counter(), Counter(), Counter()]
+    for i, t in enumerate(texts):
+        w = [None, *words(t), None]
+        if zlib.crc32(str(i).encode()) % 7 != 2:
+            for n in range(3):
+                grams[n].update(tuple(w[k - n:k + 1]) for k in range(max(1, n), len(w)))
+    total = sum(grams[0].values())
+    unseen = [max(1, sum(c == 1 for c in g.values())) / total for g in grams]
+
+    def quantised(count):
+        return 2 ** (np.floor(8 * np.log2(count)) / 8) if count else 0
+
+    for i, t in enumerate(texts):
+        w, score = [None, *words(t), None], 0
+        for k in range(1, len(w)):
+            p = (grams[0][w[k],] + 1) / (total + len(grams[0]) + 1)
+            if before := grams[0][w[k - 1],]:
+                p = (1 - unseen[1]) * quantised(grams[1][w[k - 1], w[k]]) / before + unseen[1] * p
+            if k > 1 and (before := quantised(grams[1][w[k - 2], w[k - 1]])):
+                p = (1 - unseen[2]) * quantised(grams[2][tuple(w[k - 2:k + 1])]) / before + unseen[2] * p
+            score += np.log10(p)
+        assert got[i]["score"] == pytest.approx(score)
+
+
 def test_elias_fano_finds_successors():
     rng = np.random.default_rng(5)
     for top in (1, 50, 2 ** 40):
