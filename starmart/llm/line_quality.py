@@ -8,7 +8,6 @@ good, and a document's quality is their mean weighted by line length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +23,6 @@ DIGITS = b"0123456789"
 LETTERS_UP = bytes(range(65, 91))
 NOT_LETTERS = bytes(range(65)) + bytes(range(91, 97)) + bytes(range(123, 128))
 MEASURES = 12
-#: Training sequences are cut after this many lines.
-TRAINING_LINES = 64
 
 
 def _measure(line: bytes, seen: set[bytes]) -> tuple[float, ...]:
@@ -170,9 +167,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(frames):
-            texts = [b"\n".join(re.findall(rb"[^\n]*[^\s][^\n]*", t)[:TRAINING_LINES])
-                     for t in block["text"]]
-            lines = Lines(texts)
+            lines = Lines(list(block["text"]))
             x = np.split(lines.x.astype(np.float32), lines.bounds[1:-1])
             yield pd.DataFrame({"label": block["label"], "n": np.diff(lines.bounds),
                                 "x": [part.tobytes() for part in x]})

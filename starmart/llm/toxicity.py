@@ -147,13 +147,14 @@ def features(texts: list[bytes], automaton: TermAutomaton, window: int = 8) -> n
     return out
 
 
-def learn_terms(sample: DataFrame, most: int = 400, precision: float = 0.95) -> list[str]:
+def learn_terms(sample: DataFrame, precision: float = 0.95) -> list[str]:
     """Words and stems that mark toxic documents.
 
     A term's support is the number of distinct words that stand before it in
     toxic documents, so passages that are copied along with their words don't
     count again and again. Terms with the support of at least one toxic
     document in a hundred (3 at least) are counted in the other documents too.
+    Words that a stem covers are kept, as only whole words match misspellings.
     """
     def toxic(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(frames):
@@ -182,9 +183,7 @@ def learn_terms(sample: DataFrame, most: int = 400, precision: float = 0.95) ->
     elsewhere = defaultdict(int, {r["term"]: r["n"] for r in (
         sample.where("label = 0").mapInPandas(clean, "term string, n long")
         .groupBy("term").agg(F.sum("n").alias("n")).collect())})
-    good = [t for t, n in support.items() if n >= precision * (n + elsewhere[t])]
-    good.sort(key=lambda t: (-support[t], t))
-    return good[:most]
+    return sorted(t for t, n in support.items() if n >= precision * (n + elsewhere[t]))
 
 
 SCHEMA = "doc_id long, score double, predicted int"

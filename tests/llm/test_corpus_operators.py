@@ -231,3 +231,27 @@ def test_classifiers_on_held_out_documents(spark, documents):
         rows = scores(docs, labels).join(labels, "doc_id").where("held_out").collect()
         assert rows and np.mean([r["predicted"] == r[truth] for r in rows]) > 0.95
         assert scores(docs, labels.where("false")).count() == 301
+
+
+def test_quality_is_learned_from_late_lines(spark, documents):
+    rng = random.Random(8)
+    texts = []
+    for i in range(60):
+        lines = [made_up(rng, 8) for _ in range(140)]
+        texts.append("\n".join(lines[:70] + [x if i % 2 else x.replace(" ", "$$ ") for x in lines[70:]]))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    rows = line_quality.quality_scores(documents(texts), labels).where("held_out").collect()
+    good, bad = ([r["score"] for r in rows if r["doc_id"] % 2 == k] for k in (1, 0))
+    assert min(good) > max(bad) + 0.2
+
+
+def test_every_marking_term_is_learned(spark):
+    # The terms are random letters that are made up to stand for abuse.
+    rng = random.Random(9)
+    terms = sorted({"".join(rng.choices("abcdefghij", k=7)) for _ in range(450)})
+    rows = [(bytearray(" ".join(f"x{k} {t}" for t in terms), "utf-8"), 1) for k in range(3)]
+    sample = spark.createDataFrame([*rows, (bytearray(b"x0 x1 x2 fine"), 0)], "text binary, label int")
+    learned = toxicity.learn_terms(sample)
+    assert set(terms) <= set(learned)
+    few = [t for t in learned if t.startswith(terms[0][:4])]
+    assert toxicity.TermAutomaton(few).match(["z" + terms[0][1:]]).tolist() == [toxicity.FUZZY]
