@@ -66,14 +66,14 @@ class Lines:
         self.x = np.hstack([own, before, after])
 
 
-def marginals(evidence: np.ndarray, change: np.ndarray, bounds: np.ndarray
-              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def marginals(evidence: np.ndarray, change: np.ndarray, bounds: np.ndarray,
+              weight: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward-backward over all sequences at once.
 
     ``evidence`` holds each line's log weight for bad and good, ``change`` the
     2 x 2 log weights of neighbouring labels. Returns each line's label
-    probabilities, the expected counts of label pairs, and each sequence's log
-    normaliser.
+    probabilities, the expected counts of label pairs, where each line's pair
+    counts with its ``weight``, and each sequence's log normaliser.
     """
     length = np.diff(bounds)
     order = np.argsort(-length, kind="stable")
@@ -99,8 +99,9 @@ def marginals(evidence: np.ndarray, change: np.ndarray, bounds: np.ndarray
     inner[bounds[:-1][np.diff(bounds) > 0]] = False
     i = np.flatnonzero(inner)
     pairs = np.exp(ahead[i - 1][:, :, None] + change + (evidence[i] + behind[i])[:, None, :]
-                   - each[i][:, None, None]).sum(axis=0)
-    return p, pairs, total
+                   - each[i][:, None, None])
+    weight = np.broadcast_to(weight, len(evidence))[i]
+    return p, np.tensordot(weight, pairs, axes=1), total
 
 
 class LineField:
@@ -114,29 +115,41 @@ class LineField:
             ridge: float = 1e-3) -> LineField:
         """Maximise the mean log-likelihood by gradient ascent with adaptive steps.
 
-        A document counts once however many lines it has, as its normaliser
-        and its gradient are divided by its number of lines.
+        A document counts once however many lines it has, as its likelihood is
+        divided by its number of lines. In long documents a small change of the
+        weights adds up over the lines; a step that lowers the likelihood is
+        taken back and halved, and steps grow again while they raise it.
         """
         counts = np.diff(lines.bounds)
         y = np.repeat(labels, counts).astype(int)
         truth = np.eye(2)[y]
         inner = np.ones(len(y), bool)
         inner[lines.bounds[:-1][counts > 0]] = False
-        pairs = np.diag(np.bincount(y[inner], minlength=2)).astype(float)
-        weight = np.repeat(1 / np.maximum(counts, 1), counts)[:, None]
         documents = max(1, int((counts > 0).sum()))
-        moments = [np.zeros_like(self.weights), np.zeros_like(self.weights),
-                   np.zeros_like(self.change), np.zeros_like(self.change)]
-        for step in range(1, steps + 1):
-            p, expected, _ = marginals(lines.x @ self.weights, self.change, lines.bounds)
-            slopes = (lines.x.T @ (weight * (truth - p)) / documents - ridge * self.weights,
-                      (pairs - expected) / max(1, len(y)) - ridge * self.change)
-            for k, (value, slope) in enumerate(zip((self.weights, self.change), slopes,
-                                                   strict=True)):
-                moments[2 * k] = 0.9 * moments[2 * k] + 0.1 * slope
-                moments[2 * k + 1] = 0.99 * moments[2 * k + 1] + 0.01 * slope ** 2
-                value += (rate * moments[2 * k] / (1 - 0.9 ** step)
-                          / (np.sqrt(moments[2 * k + 1] / (1 - 0.99 ** step)) + 1e-8))
+        share = 1 / np.maximum(counts, 1) / documents
+        weight = np.repeat(share, counts)
+        pairs = np.diag(np.bincount(y[inner], weight[inner], minlength=2))
+        best, kept, slopes = -np.inf, (self.weights, self.change), ()
+        age, means, squares = 0, [0.0, 0.0], [0.0, 0.0]
+        for _ in range(steps):
+            evidence = lines.x @ self.weights
+            p, expected, total = marginals(evidence, self.change, lines.bounds, weight)
+            value = (weight @ (truth * evidence).sum(axis=1) + (pairs * self.change).sum()
+                     - share @ total
+                     - ridge / 2 * ((self.weights ** 2).sum() + (self.change ** 2).sum()))
+            if value >= best:
+                best, kept, rate = value, (self.weights, self.change), rate * 1.1
+                slopes = (lines.x.T @ (weight[:, None] * (truth - p)) - ridge * self.weights,
+                          pairs - expected - ridge * self.change)
+            else:
+                rate, age, means, squares = rate / 2, 0, [0.0, 0.0], [0.0, 0.0]
+            age += 1
+            means = [0.9 * m + 0.1 * g for m, g in zip(means, slopes, strict=True)]
+            squares = [0.99 * q + 0.01 * g ** 2 for q, g in zip(squares, slopes, strict=True)]
+            self.weights, self.change = (
+                w + rate * m / (1 - 0.9 ** age) / (np.sqrt(q / (1 - 0.99 ** age)) + 1e-8)
+                for w, m, q in zip(kept, means, squares, strict=True))
+        self.weights, self.change = kept
         return self
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
