@@ -15,6 +15,7 @@ from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.ngram_trie import language_scores
 from starmart.llm.passage_dedup import drop_repeated_passages
 from starmart.llm.repetition import repetition_report
+from starmart.llm.set_join import similar_documents
 from starmart.llm.sharding import shard_by_bytes
 from starmart.llm.toxicity import toxicity_scores
 from starmart.sources.tables import read_table
@@ -80,3 +81,8 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by a language model trained on six sevenths of them."""
     return language_scores(read_table(spark, folder, "documents"))
+
+
+def set_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose sets of three-word shingles are nearly equal."""
+    return similar_documents(read_table(spark, folder, "documents"))
