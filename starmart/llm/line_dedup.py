@@ -3,8 +3,8 @@
 Every line hash gets a HyperLogLog sketch of the sites it stands on. Sketches
 merge by aggregation, so a line found in most documents costs each task one
 sketch. Lines whose estimate is near the threshold are counted exactly. A second
-count leaves out documents that may be copies of a page. All work is done by
-built-in DataFrame functions.
+count takes the copies of a page as one site. All work is done by built-in
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -52,45 +52,45 @@ def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
-                 max_share: float = 0.5) -> DataFrame:
-    """The hashes and sizes of the boilerplate lines.
+                 copied: float = 0.9) -> DataFrame:
+    """The hashes and sizes of the boilerplate lines: those on at least ``min_sites`` distinct sites.
 
-    These stand on at least ``min_sites`` distinct sites in documents that are
-    mostly their own text. A document with over ``max_share`` of its bytes in
-    widespread lines may be a copy of a page, edited or not, and copies would
-    make the page's content look like boilerplate; so it isn't counted.
+    Copies of a page, edited or not, would make the page's content look like
+    boilerplate. So documents with over ``copied`` of their bytes in such lines
+    count as one site, whatever theirs, if their longest such line is the same.
     """
     lines = _lines(docs, site)
     pages = (lines.join(_widespread(lines, min_sites), LINE).groupBy("_site", *ROW)
              .agg(F.collect_set(F.struct("_place", *LINE)).alias("_lines")))
     size = F.aggregate("_lines", F.lit(0), lambda total, x: total + x["_check"])
-    own = pages.where(size <= F.col("_size") * max_share).select("_site", F.inline("_lines"))
-    return _widespread(own, min_sites)
+    longest = F.array_max(F.transform("_lines", lambda x: F.struct(x["_check"], x["_line"])))
+    counted = pages.select(F.when(size <= F.col("_size") * copied, F.concat(F.lit("site "), "_site"))
+                           .otherwise(F.concat(F.lit("page "), longest["_line"])).alias("_site"),
+                           F.inline("_lines"))
+    return _widespread(counted, min_sites)
 
 
 def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
-                      max_share: float = 0.5) -> DataFrame:
-    """Remove the lines that :func:`shared_lines` finds from every text.
+                      copied: float = 0.9) -> DataFrame:
+    """Remove the lines that :func:`shared_lines` finds from every text, however much is left.
 
     Only a document without any other line stays whole, for document
     deduplication to judge. Every row and column of ``docs`` is returned. NULL
     texts stay NULL, lines without a word stay, documents without a site count
     as one site, and repeated rows are treated alike.
     """
-    hits = (_lines(docs, site).join(shared_lines(docs, site, min_sites, max_share), LINE)
+    hits = (_lines(docs, site).join(shared_lines(docs, site, min_sites, copied), LINE)
             .groupBy(*ROW).agg(F.collect_set("_line").alias("_shared")))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x: ~(
+    kept = F.array_join(F.filter(F.split("_doc.text", "\n", -1), lambda x: ~(
         F.array_contains("_shared", F.xxhash64(x)) & _has_word(x))), "\n")
-    return (docs.withColumns({n: c for n, c in zip(ROW, _row_keys(), strict=True)})
-            .join(hits, ROW, "left")
+    text = F.when(_has_word(F.col("_kept")), F.col("_kept")).otherwise(F.col("_doc.text"))
+    return (docs.select(F.struct("*").alias("_doc"), *_row_keys()).join(hits, ROW, "left")
             .withColumn("_kept", F.when(F.col("_shared").isNotNull(), kept))
-            .withColumn("text", F.when(_has_word(F.col("_kept")), F.col("_kept"))
-                        .otherwise(F.col("text")))
-            .select(*docs.columns))
+            .select(*[text.alias(c) if c == "text" else F.col(f"_doc.`{c}`") for c in docs.columns]))
 
 
 def line_dedup_report(docs: DataFrame, site: str = "source", min_sites: int = 10,
-                      max_share: float = 0.5) -> DataFrame:
+                      copied: float = 0.9) -> DataFrame:
     """What :func:`drop_shared_lines` leaves of each document.
 
     Returns ``doc_id``, ``n_lines`` and ``n_removed`` (lines with a word,
@@ -101,6 +101,6 @@ def line_dedup_report(docs: DataFrame, site: str = "source", min_sites: int = 10
         return F.when(F.col(text).isNull(), F.lit(0)).otherwise(F.size(lines)).cast("long")
 
     before = docs.select("doc_id", "text", F.col(site).alias("_site"), count("text").alias("n_lines"))
-    after = drop_shared_lines(before, "_site", min_sites, max_share)
+    after = drop_shared_lines(before, "_site", min_sites, copied)
     return after.select("doc_id", "n_lines", (F.col("n_lines") - count("text")).alias("n_removed"),
                         "text")

@@ -95,13 +95,23 @@ class TrieShard:
         return out
 
 
+#: The smallest count of each code: all counts to 16, then eighths of a power of two.
+STEPS = np.concatenate([np.arange(17), np.ceil(16 * 2 ** (np.arange(1, 241) / 8))])
+
+
 def quantise(counts: np.ndarray) -> np.ndarray:
-    """Counts in one byte, by eighths of a power of two, rounded down."""
-    return np.minimum(255, 1 + np.floor(8 * np.log2(counts))).astype(np.uint8)
+    """Counts in one byte, rounded down to a step."""
+    return np.minimum(255, np.searchsorted(STEPS, counts, "right") - 1).astype(np.uint8)
 
 
 def frequency(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes > 0, 2.0 ** ((codes.astype(float) - 1) / 8), 0)
+    """The smallest count that a code stands for."""
+    return STEPS[codes]
+
+
+def most_frequent(codes: np.ndarray) -> np.ndarray:
+    """The largest count that a code stands for, so that shares of it never add up to over 1."""
+    return STEPS[codes.astype(int) + 1] - 1
 
 
 def _distinct(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -244,11 +254,12 @@ def _score(shards: int) -> Callable:
         tokens = Tokens(docs, shards)
         answers = answers.sort_values("shard")
         count = np.concatenate([_unpack(c, np.int64) for c in answers["counts"]])
-        pair = frequency(unpack(answers["pairs"], np.uint8))[tokens.pair]
+        pair_codes = unpack(answers["pairs"], np.uint8)[tokens.pair]
+        pair = frequency(pair_codes)
         triple = frequency(unpack(answers["triples"], np.uint8))[tokens.triple]
         total, distinct = int(answers["tokens"].sum()), int(answers["distinct"].sum())
         p = alone = (count[tokens.word] + 1) / (total + distinct + 1)
-        pair_before = np.roll(pair, 1)
+        pair_before = np.roll(most_frequent(pair_codes), 1)
         pair_before[tokens.first] = 0
         for follows, before, single in ((pair, count[tokens.before], "single"),
                                         (triple, pair_before, "single_triples")):

@@ -206,9 +206,9 @@ def similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
     known = indexed.where("n > 0 AND doc_id IS NOT NULL")
     classes = known.groupBy(*same).agg(F.min("doc_id").alias("id"),
                                        F.min_by("blocks", "doc_id").alias("blocks")).checkpoint()
-    member = classes.select("id", "n", F.explode("blocks").alias("block"))
-    hub = (member.groupBy("block").agg(F.min(F.struct("id", "n")).alias("hub"), F.count("*").alias("size"))
-           .where("size > 1").select("block", F.col("hub.id").alias("b")))
+    member = classes.select("id", F.explode("blocks").alias("block"))
+    hub = (member.groupBy("block").agg(F.min("id").alias("b"), F.count("*").alias("size"))
+           .where("size > 1").select("block", "b"))
     shared = member.join(hub, "block").groupBy("id", "b").agg(F.count("*").alias("shared")).checkpoint()
     main = (shared.where("id != b").groupBy("id")
             .agg(F.max(F.struct("shared", (-F.col("b")).alias("b"))).alias("main"))

@@ -73,6 +73,31 @@ def test_short_pages_lose_shared_lines_and_near_copies_keep_their_content(docume
     assert all(r["n_removed"] == 2 for r in got.values())
 
 
+def test_short_pages_that_are_mostly_boilerplate_lose_it(documents):
+    texts = [f"Home News About us\nText {i} of its own\nAll rights reserved" for i in range(40)]
+    texts += [f"Home News About us\nLong page {i} " + "with more to read " * 20 for i in range(9)]
+    docs = documents(texts, sources=[f"site{i}" for i in range(49)]).withColumnRenamed("n_words", "_size")
+    rows = line_dedup.drop_shared_lines(docs).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [t.split("\n")[1] for t in texts] and rows[0]["_size"] == 7
+
+
+def test_shared_lines_equal_a_plain_count(documents):
+    rng = random.Random(12)
+    pool = [f"line {i} " + "x" * rng.randint(0, 60) for i in range(30)]
+    texts = ["\n".join([*rng.sample(pool, rng.randint(0, 4)), f"own text {i} " + "y" * rng.randint(9, 90)])
+             for i in range(150)]
+    sites = [f"s{rng.randrange(14)}" for _ in texts]
+    where = {line: set() for line in pool}
+    for text, site in zip(texts, sites, strict=True):
+        for line in text.split("\n")[:-1]:
+            where[line].add(site)
+    shared = {line for line, found in where.items() if len(found) >= 10}
+    got = by_id(line_dedup.line_dedup_report(documents(texts, sources=sites), copied=1.0))
+    assert 0 < len(shared) < 30
+    assert [got[i]["text"] for i in range(len(texts))] == [
+        "\n".join(x for x in t.split("\n") if x not in shared) for t in texts]
+
+
 def test_repeated_passages(documents):
     rng = random.Random(2)
     shared = made_up(rng, 40)
@@ -167,8 +192,13 @@ def test_language_scores_use_two_words_of_context(documents):
     total = sum(grams[0].values())
     unseen = [max(1, sum(c == 1 for c in g.values())) / total for g in grams]
 
+    steps = [*range(17), *(int(np.ceil(16 * 2 ** (k / 8))) for k in range(1, 99))]
+
     def quantised(count):
-        return 2 ** (np.floor(8 * np.log2(count)) / 8) if count else 0
+        return max(s for s in steps if s <= count)
+
+    def at_most(count):
+        return min(s for s in steps if s > count) - 1
 
     for i, t in enumerate(texts):
         w, score = [None, *words(t), None], 0
@@ -176,12 +206,20 @@ def test_language_scores_use_two_words_of_context(documents):
             p = (grams[0][w[k],] + 1) / (total + len(grams[0]) + 1)
             if before := grams[0][w[k - 1],]:
                 p = (1 - unseen[1]) * quantised(grams[1][w[k - 1], w[k]]) / before + unseen[1] * p
-            if k > 1 and (before := quantised(grams[1][w[k - 2], w[k - 1]])):
+            if k > 1 and (before := at_most(grams[1][w[k - 2], w[k - 1]])):
                 p = (1 - unseen[2]) * quantised(grams[2][tuple(w[k - 2:k + 1])]) / before + unseen[2] * p
             score += np.log10(p)
         assert got[i]["score"] == pytest.approx(score)
 
 
+def test_shares_of_a_context_never_exceed_one():
+    rng = np.random.default_rng(11)
+    for _ in range(500):
+        after = rng.integers(1, rng.choice([3, 30, 3000]), rng.integers(1, 40))
+        shares = ngram_trie.frequency(ngram_trie.quantise(after))
+        assert shares.sum() <= ngram_trie.most_frequent(ngram_trie.quantise(after.sum()))
+
+
 def test_elias_fano_finds_successors():
     rng = np.random.default_rng(5)
     for top in (1, 50, 2 ** 40):
