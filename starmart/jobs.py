@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import BUILT_STAR, MART_NAMES, STORED_STAR
 from starmart.plans import (
-    analytics, marts, pipelines, pricing, quality, returns, star, warehouse,
+    analytics, incremental, marts, pipelines, pricing, quality, returns, star, warehouse,
 )
 from starmart.plans import feed as feed_plans
 from starmart.plans.enriched import Star
 from starmart.plans.enriched import enriched_sales as enriched_sales_plan
 from starmart.plans.staging import clean_feed, staging_columns
 from starmart.sources import exports
-from starmart.sources.tables import TableStore, fresh_store, read_table
+from starmart.sources.tables import TableStore, fresh_store, read_table, table_path
 
 FEED = "pet_sale_feed"
 FEED_FILES = "feed_files"
@@ -310,20 +310,38 @@ def store_dimension_merge(spark: SparkSession, folder: str,
 
 def append_sales_to_warehouse_fact(spark: SparkSession, folder: str,
                                    store: TableStore | None = None) -> DataFrame:
-    """Append the feed's new sales to a copy of the stored fact in the store.
+    """Append the feed's new sales to the stored fact.
 
-    The store's ``wh_fact_sales`` starts as the stored fact; each run appends
-    only sales whose id it does not hold yet, so a rerun or a restart adds
-    nothing twice. Returns the rows this run appended.
+    The store's ``wh_fact_sales`` begins with the stored fact, which is not
+    copied; each run appends only sales whose id it does not hold yet, so a
+    rerun or a restart adds nothing twice. Returns the rows this run appended.
     """
     store = _store(spark, store)
-    if not store.exists("wh_fact_sales"):
-        store.write(read_table(spark, folder, "wh_fact_sales"), "wh_fact_sales")
-    return warehouse.append_fact(store, read_staging(spark, folder),
+    return warehouse.append_fact(store, _latest(spark, folder, store, "wh_fact_sales"),
+                                 table_path(folder, "wh_fact_sales"), read_staging(spark, folder),
                                  _latest(spark, folder, store, "wh_stores"),
                                  _latest(spark, folder, store, "wh_suppliers"))
 
 
+def _latest_star(spark: SparkSession, folder: str, store: TableStore) -> Star:
+    return Star.from_tables({name: _latest(spark, folder, store, name)
+                             for name in STORED_STAR.star_tables()}, STORED_STAR)
+
+
+def incremental_warehouse_load(spark: SparkSession, folder: str,
+                               store: TableStore | None = None) -> DataFrame:
+    """Fold the feed into all seven stored star tables; report what each gained and changed.
+
+    The tables change together or, on a failure, not at all.
+    """
+    store = _store(spark, store)
+    report = incremental.fold_feed(_latest_star(spark, folder, store), read_staging(spark, folder),
+                                   store, table_path(folder, "wh_fact_sales"))
+    return spark.createDataFrame(
+        [(c.table_name, c.rows_before, c.rows_inserted, c.rows_updated, c.rows_after) for c in report],
+        "table_name string, rows_before long, rows_inserted long, rows_updated long, rows_after long")
+
+
 def export_fact_by_month(spark: SparkSession, folder: str,
                          store: TableStore | None = None) -> DataFrame:
     """Write the stored fact partitioned by sale year and month; report each partition."""

@@ -83,13 +83,14 @@ class Star:
 class JoinedSales:
     """Enriched sales rows, stored once and used by several marts in place of the star.
 
-    A key's attributes are the same on all of its rows, so any row's value serves.
+    A key's attributes are the same on all of its rows, so grouping by them, too,
+    makes the same groups and keeps the aggregation hashed.
     """
 
     rows: DataFrame
 
     def totals(self, key: str, measures: list[Column], attributes: list[str]) -> DataFrame:
-        return self.rows.groupBy(key).agg(*measures, *[F.max(a).alias(a) for a in attributes])
+        return self.rows.groupBy(key, *attributes).agg(*measures)
 
     def dated_sales(self) -> DataFrame:
         return self.rows
@@ -100,21 +101,6 @@ class JoinedSales:
             F.count("product_price").alias("_price_lines"))
 
 
-def customer_attributes(customers: DataFrame) -> DataFrame:
-    """Customer key with ``customer_name`` (first and last name, NULL parts skipped)."""
-    return customers.select(
-        "customer_key",
-        F.concat_ws(" ", "customer_first_name", "customer_last_name").alias("customer_name"),
-        *[c for c in customers.columns if c not in ("customer_key",)])
-
-
-def seller_attributes(sellers: DataFrame) -> DataFrame:
-    return sellers.select(
-        "seller_key",
-        F.concat_ws(" ", "seller_first_name", "seller_last_name").alias("seller_name"),
-        *[c for c in sellers.columns if c not in ("seller_key",)])
-
-
 def enriched_sales(star: Star) -> DataFrame:
     """Every fact row once with the attributes of all six dimensions.
 

@@ -24,7 +24,7 @@ from starmart.operators.topk import top_k
 from starmart.plans.enriched import JoinedSales, Star
 
 
-def _by_key(star: Star | JoinedSales | JoinedSales, key: str, attributes: list[str]) -> DataFrame:
+def _by_key(star: Star | JoinedSales, key: str, attributes: list[str]) -> DataFrame:
     """Per key: orders, units, exact revenue, the count of non-NULL totals, and attributes."""
     return star.totals(key, [
         total_orders().alias("total_orders"),
@@ -233,6 +233,14 @@ MART_KEYS = {
     "supplier_analysis": ["supplier_key"],
     "product_rating_insights": ["rating_rank"],
 }
+#: Types of the mart columns that aren't text.
+MART_TYPES = {
+    **dict.fromkeys(["product_key", "customer_key", "store_key", "supplier_key", "total_orders",
+                     "total_units_sold", "total_reviews", "product_reviews"], "bigint"),
+    **dict.fromkeys(["total_revenue", "avg_rating", "avg_check", "avg_order_value",
+                     "avg_product_price", "product_rating", "revenue_per_review"], "double"),
+    **dict.fromkeys(["year_num", "quarter_num", "month_num"], "int"),
+}
 OPTIONAL_MART_COLUMNS = [
     "product_name", "product_category", "customer_name", "customer_country", "month_name",
     "store_name", "store_city", "store_country", "supplier_name", "supplier_country",

@@ -28,10 +28,10 @@ def staging_from_exports(files: DataFrame) -> DataFrame:
     return clean_feed(exports.parse_export_files(files))
 
 
-def with_declared_types(df: DataFrame) -> DataFrame:
+def with_declared_types(df: DataFrame, types: dict[str, str] = COLUMN_TYPES) -> DataFrame:
     """Return ``df``, or raise ``TypeError`` where a column isn't of its declared type."""
-    wrong = [f"{name} is {found}, not {COLUMN_TYPES.get(name, 'string')}"
-             for name, found in df.dtypes if found != COLUMN_TYPES.get(name, "string")]
+    wrong = [f"{name} is {found}, not {types.get(name, 'string')}"
+             for name, found in df.dtypes if found != types.get(name, "string")]
     if wrong:
         raise TypeError("wrong column types: " + ", ".join(wrong))
     return df
@@ -79,9 +79,11 @@ def load_star(staging: DataFrame, store: TableStore) -> dict[str, DataFrame]:
 
 
 def build_mart_tables(s: Star, draft: Draft) -> dict[str, DataFrame]:
-    """Join the star once, store the columns the marts need, and write the six marts from it."""
-    joined = draft.write(enriched_sales(s).select(*marts.MART_INPUTS), "mart_inputs")
-    tables = {name: draft.write(df, name)
+    """Join the star once, keep the columns the marts need for this run, and write the six marts
+    from them, each sorted by its key."""
+    joined = draft.scratch(enriched_sales(s).select(*marts.MART_INPUTS), "mart_inputs")
+    tables = {name: draft.write(with_declared_types(df, marts.MART_TYPES), name,
+                                sort_by=marts.MART_KEYS[name])
               for name, df in marts.build_marts(JoinedSales(joined)).items()}
     failed = quality.check_marts(tables).where("repeated_keys > 0").select("mart_name").collect()
     if failed:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import FACT_COLUMNS, PRODUCTS, STORES
+from starmart.model import FACT_COLUMNS, PRODUCTS, STORES, DimensionSpec
 from starmart.operators.sequence import sequence_number
 from starmart.plans import star
 from starmart.sources.tables import TableStore
@@ -41,19 +41,17 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, columns: list[str]) -> Da
     return left.join(r, cond, "left_anti")
 
 
-def new_store_rows(stored: DataFrame, staging: DataFrame) -> DataFrame:
-    """Feed store tuples equal to no stored row, keyed after the largest stored key."""
-    tuples = staging.select(*STORES.attributes).distinct()
-    fresh = _null_safe_anti(tuples, stored, STORES.attributes)
-    start = _max_key(stored, STORES.key) + 1
-    return sequence_number(fresh, STORES.attributes, STORES.key, start=start,
-                           distinct_order=True).select(
-        STORES.key, *STORES.attributes)
+def new_tuple_rows(stored: DataFrame, staging: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Feed tuples of a dimension equal to no stored row, keyed after the largest stored key."""
+    tuples = staging.select(*spec.attributes).distinct()
+    fresh = _null_safe_anti(tuples, stored, spec.attributes)
+    return sequence_number(fresh, spec.attributes, spec.key, start=_max_key(stored, spec.key) + 1,
+                           distinct_order=True).select(spec.key, *spec.attributes)
 
 
 def merge_stores(stored: DataFrame, staging: DataFrame) -> DataFrame:
     """Every stored store row unchanged, plus the new tuples of the feed."""
-    return stored.select(*STORES.columns).unionByName(new_store_rows(stored, staging))
+    return stored.select(*STORES.columns).unionByName(new_tuple_rows(stored, staging, STORES))
 
 
 def new_fact_rows(staging: DataFrame, fact: DataFrame, stores: DataFrame,
@@ -84,15 +82,17 @@ def partition_report(written: DataFrame) -> DataFrame:
         F.sum("sale_total_price").cast("double").alias("total_revenue"))
 
 
-def append_fact(store: TableStore, staging: DataFrame, stores: DataFrame, suppliers: DataFrame,
-                name: str = "wh_fact_sales") -> DataFrame:
-    """Append the new fact rows of ``staging`` to the store's fact table ``name``.
+def append_fact(store: TableStore, fact: DataFrame, base: str, staging: DataFrame,
+                stores: DataFrame, suppliers: DataFrame, name: str = "wh_fact_sales") -> DataFrame:
+    """Append the new fact rows of ``staging`` to the fact table ``name``, now ``fact``.
+
+    The first run leaves the stored fact at ``base`` and makes it the table's first part.
 
     All new rows become visible in one step, so a run that stops halfway adds
     nothing, and running again finds the sale ids and adds nothing twice.
     Returns the appended rows as written.
     """
     draft = store.draft()
-    added = draft.append(new_fact_rows(staging, store.read(name), stores, suppliers), name)
+    added = draft.append(new_fact_rows(staging, fact, stores, suppliers), name, base)
     draft.publish()
     return added

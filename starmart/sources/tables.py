@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 PUBLISHED = "version long, tables map<string, array<string>>"
+#: Marks a part of a table that lies outside the store.
+OUTSIDE = "at:"
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
@@ -22,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str,
 
     Selecting columns here lets the scan read only those columns.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(table_path(folder, name))
     return df.select(*columns) if columns is not None else df
 
 
@@ -52,7 +58,9 @@ class TableStore:
         return last[0] or 0, last[1] or {}
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders])
+        return self.spark.read.parquet(*[
+            f.removeprefix(OUTSIDE) if f.startswith(OUTSIDE) else f"{self.root}/{f}"
+            for f in folders])
 
     def exists(self, name: str) -> bool:
         return name in self._current()[1]
@@ -86,21 +94,36 @@ class Draft:
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
               sort_by: Sequence[str] = ()) -> DataFrame:
         """Write a new version of a table, each file sorted, and return it read back."""
-        folder = f"{name}/{uuid.uuid4().hex}"
         rows = df.sortWithinPartitions(*sort_by) if sort_by else df
-        rows.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
-        self.folders[name] = [folder]
-        return self.store._load([folder])
+        self.folders[name] = [self._save(rows, name, partition_by)]
+        return self.store._load(self.folders[name])
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Write rows that publishing adds to the current table; return these rows read back."""
-        current = self.store._current()[1].get(name, [])
+    def _save(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
+        return folder
+
+    def append(self, df: DataFrame, name: str, base: str | None = None) -> DataFrame:
+        """Write rows that publishing adds to the current table; return these rows read back.
+
+        A table that the store doesn't hold yet starts as the Parquet table at
+        ``base``, which stays where it is. Without new rows nothing changes.
+        """
+        current = self.store._current()[1].get(name, [OUTSIDE + base] if base else [])
         added = self.write(df, name)
-        self.folders[name] = [*current, *self.folders[name]]
+        written = self.folders.pop(name)
+        if not added.isEmpty():
+            self.folders[name] = [*current, *written]
         return added
 
+    def scratch(self, df: DataFrame, name: str) -> DataFrame:
+        """Write rows that only this run uses and return them read back."""
+        return self.store._load([self._save(df, name)])
+
     def publish(self) -> None:
-        """Make all tables of this draft the current ones, in one step."""
+        """Make all tables of this draft the current ones, in one step, if there are any."""
+        if not self.folders:
+            return
         version, tables = self.store._current()
         entries = [part for name, folders in (tables | self.folders).items()
                    for part in (F.lit(name), F.array(*map(F.lit, folders)))]
