@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import BUILT_STAR, MART_NAMES, STORED_STAR
+from starmart.model import BUILT_STAR, MART_NAMES, STORED_STAR, STORES, SUPPLIERS
 from starmart.plans import (
-    analytics, incremental, marts, pipelines, pricing, quality, returns, star, warehouse,
+    analytics, forecast, incremental, marts, pipelines, pricing, quality, recommend, repair, returns,
+    star, variants, warehouse,
 )
 from starmart.plans import feed as feed_plans
 from starmart.plans.enriched import Star
@@ -233,8 +234,31 @@ def product_similarity_by_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_similarity_by_buyers(read_table(spark, folder, "wh_fact_sales"))
 
 
+def recommend_products_to_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommend to each customer up to five products like those they have bought."""
+    return recommend.recommend_products_to_customers(read_table(spark, folder, "wh_fact_sales"))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast each product's monthly units, with a test on the last three known months."""
+    return forecast.product_demand_forecast(read_table(spark, folder, "wh_fact_sales"),
+                                            read_table(spark, folder, "wh_dates"))
+
+
 # Feed analyses and checks.
 
+def resolve_store_supplier_variants(spark: SparkSession, folder: str,
+                                    store: TableStore | None = None) -> DataFrame:
+    """Group the variants under which each store and supplier was entered.
+
+    The two dimensions are written first, so that their keys stay what they are.
+    """
+    stores = dim_stores(spark, folder, store)
+    suppliers = dim_suppliers(spark, folder, store)
+    return variants.variant_groups(stores, STORES, "store").unionByName(
+        variants.variant_groups(suppliers, SUPPLIERS, "supplier"))
+
+
 def dedup_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plans.dedup_feed_rows(read_feed(spark, folder))
 
@@ -342,6 +366,15 @@ def incremental_warehouse_load(spark: SparkSession, folder: str,
         "table_name string, rows_before long, rows_inserted long, rows_updated long, rows_after long")
 
 
+def restore_missing_dimension_rows(spark: SparkSession, folder: str,
+                                   store: TableStore | None = None) -> DataFrame:
+    """Add the dimension rows that stored sales refer to but earlier loads lost; report them."""
+    store = _store(spark, store)
+    return repair.restore_missing_dimension_rows(
+        _latest_star(spark, folder, store), read_staging(spark, folder), store,
+        lambda name: table_path(folder, name))
+
+
 def export_fact_by_month(spark: SparkSession, folder: str,
                          store: TableStore | None = None) -> DataFrame:
     """Write the stored fact partitioned by sale year and month; report each partition."""

@@ -245,6 +245,23 @@ r AS (SELECT *, row_number() OVER (PARTITION BY product_key
 SELECT product_key, rank::INTEGER AS rank, similar_product_key, shared_buyers, jaccard
 FROM r WHERE rank <= 5"""
 
+RECOMMEND_PRODUCTS_TO_CUSTOMERS = f"""
+WITH similar_products AS ({PRODUCT_SIMILARITY_BY_BUYERS}),
+bought AS (SELECT DISTINCT customer_key, product_key FROM wh_fact_sales
+           WHERE product_key IS NOT NULL AND customer_key IS NOT NULL),
+offers AS (SELECT customer_key, similar_product_key AS recommended_product_key, jaccard AS score,
+                  product_key AS based_on_product_key,
+                  row_number() OVER (PARTITION BY customer_key, similar_product_key
+                                     ORDER BY jaccard DESC, product_key) AS choice
+           FROM bought JOIN similar_products USING (product_key)),
+ranked AS (SELECT o.*, row_number() OVER (PARTITION BY customer_key
+                                          ORDER BY score DESC, recommended_product_key) AS rank
+           FROM offers o WHERE choice = 1 AND NOT EXISTS (
+               SELECT 1 FROM bought b WHERE b.customer_key = o.customer_key
+                                        AND b.product_key = o.recommended_product_key))
+SELECT customer_key, rank::INTEGER AS rank, recommended_product_key, score, based_on_product_key
+FROM ranked WHERE rank <= 5"""
+
 PARETO_PRODUCT_REVENUE = f"""
 WITH p AS (SELECT product_key, sum(sale_total_price) AS rev FROM {_E}
            WHERE product_key IS NOT NULL GROUP BY product_key HAVING sum(sale_total_price) > 0),

@@ -130,3 +130,26 @@ SELECT d.year_num, d.month_num, count(*) AS row_count,
        sum(f.sale_total_price)::DOUBLE AS total_revenue
 FROM wh_fact_sales f LEFT JOIN wh_dates d ON d.date_key = f.date_key
 GROUP BY 1, 2"""
+
+
+def _missing(table: str, key: str, source: str) -> str:
+    return f"""
+SELECT '{table}' AS dimension, {key}::BIGINT AS key_value, {source} AS source, count(*) AS fact_rows
+FROM wh_fact_sales WHERE {key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {table}
+                                                             WHERE {key} IS NOT NULL)
+GROUP BY {key}"""
+
+
+def _from_feed(entity: str) -> str:
+    return _missing(f"wh_{entity}s", f"{entity}_key", f"""
+CASE WHEN {entity}_key IN (SELECT sale_{entity}_id FROM pet_sale_feed WHERE sale_{entity}_id IS NOT NULL)
+     THEN 'feed' ELSE 'placeholder' END""")
+
+
+RESTORE_MISSING_DIMENSION_ROWS = " UNION ALL ".join([
+    _from_feed("customer"), _from_feed("seller"), _from_feed("product"),
+    _missing("wh_stores", "store_key", "'placeholder'"),
+    _missing("wh_suppliers", "supplier_key", "'placeholder'"),
+    _missing("wh_dates", "date_key", """
+CASE WHEN try_strptime(date_key::VARCHAR, '%Y%m%d') IS NULL THEN 'placeholder' ELSE 'calendar' END"""),
+])
