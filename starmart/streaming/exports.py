@@ -2,13 +2,15 @@
 
 The source is a folder of Parquet files whose rows are deliveries (``path``,
 ``arrived_at``, ``body``), read as a stream oldest file first. Each
-micro-batch, in ``foreachBatch``, writes three ledgers under the sink root,
+micro-batch, in ``foreachBatch``, writes four ledgers under the sink root,
 each into a folder named by the batch id:
 
 * ``deliveries``: every delivery of an export path, with the body's digest;
 * ``versions``: the cleaned rows of each (path, digest) seen for the first
   time, parsed once however often the same body is delivered again;
-* ``daily``: per new version, lines, units and revenue per sale date.
+* ``daily``: per new version, lines, units and revenue per sale date;
+* ``windows``: the totals so far of every day of arrival that the batch adds to,
+  which can be read while the stream runs.
 
 A batch that is replayed after a failure overwrites its own folders with the
 same rows, and a version counts as seen only from earlier batches, so a stop
@@ -96,10 +98,12 @@ def _process_batch(ledgers: ExportLedgers, batch: DataFrame, batch_id: int) -> N
         F.count(F.lit(1)).alias("lines"), F.sum("sale_quantity").alias("units"),
         F.sum("sale_total_price").alias("revenue"))
     daily.write.mode("overwrite").parquet(ledgers.batch_path("daily", batch_id))
-    # The delivery ledger is written last: a batch counts as done only when
-    # its versions are stored, and a replay rewrites all three.
+    # The delivery ledger is written after the versions: a delivery counts only
+    # when its rows are stored, and a replay rewrites all four.
     (deliveries.drop("body").write.mode("overwrite")
      .parquet(ledgers.batch_path("deliveries", batch_id)))
+    _arrivals_so_far(ledgers, batch_id).write.mode("overwrite").parquet(
+        ledgers.batch_path("windows", batch_id))
 
 
 def run_export_stream(spark: SparkSession, source: str, root: str,
@@ -156,9 +160,8 @@ def _utc_day(timestamp: str) -> Column:
     return F.floor(F.unix_seconds(timestamp) / 86400).cast("int")
 
 
-def _records_per_delivery(spark: SparkSession, ledgers: ExportLedgers) -> DataFrame:
-    deliveries = ledgers.read("deliveries", _SEEN_SCHEMA)
-    daily = spark.read.parquet(ledgers.path("daily")).drop("batch_id")
+def _records_per_delivery(ledgers: ExportLedgers, deliveries: DataFrame) -> DataFrame:
+    daily = ledgers.spark.read.parquet(ledgers.path("daily")).drop("batch_id")
     arrival_day = F.date_from_unix_date(_utc_day("arrived_at"))
     joined = deliveries.join(
         daily.withColumnRenamed("source_path", "path"), ["path", "digest"], "left")
@@ -168,21 +171,32 @@ def _records_per_delivery(spark: SparkSession, ledgers: ExportLedgers) -> DataFr
         F.coalesce(F.sum(late), F.lit(0)).cast("long").alias("late_records"))
 
 
-def arrival_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Deliveries, distinct paths and records per UTC day of arrival."""
-    ledgers = ExportLedgers(spark, root)
-    per = _records_per_delivery(spark, ledgers)
+def _arrivals_so_far(ledgers: ExportLedgers, batch_id: int) -> DataFrame:
+    """Totals, up to a batch, of the days on which its deliveries arrived."""
+    known = ledgers.batches("deliveries", _SEEN_SCHEMA).where(F.col("batch_id") <= batch_id)
+    known = known.withColumn("day", _utc_day("arrived_at"))
+    today = known.where(F.col("batch_id") == batch_id).select("day").distinct()
+    deliveries = known.join(today, "day", "left_semi").select("path", "arrived_at", "digest")
     start = F.timestamp_seconds(_utc_day("arrived_at").cast("long") * 86400)
-    return per.groupBy(start.alias("window_start")).agg(
+    return _records_per_delivery(ledgers, deliveries).groupBy(start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_distinct("path").alias("distinct_paths"),
-        F.sum("records").cast("long").alias("records")).select(
+        F.sum("records").cast("long").alias("records"))
+
+
+def arrival_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, distinct paths and records per UTC day of arrival, as far as files have arrived."""
+    totals = ["deliveries", "distinct_paths", "records"]
+    updates = spark.read.parquet(ExportLedgers(spark, root).path("windows"))
+    latest = updates.groupBy("window_start").agg(
+        F.max_by(F.struct(*totals), "batch_id").alias("latest"))
+    return latest.select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
-        "deliveries", "distinct_paths", "records")
+        *[F.col(f"latest.{c}") for c in totals])
 
 
 def late_export_report(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery: records and those dated more than 60 days before arrival."""
     ledgers = ExportLedgers(spark, root)
-    per = _records_per_delivery(spark, ledgers)
+    per = _records_per_delivery(ledgers, ledgers.read("deliveries", _SEEN_SCHEMA))
     return per.select("path", "arrived_at", "records", "late_records",
                       share("late_records", "records", 4).alias("late_share"))
