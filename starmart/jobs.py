@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import BUILT_STAR, MART_NAMES, STORED_STAR, STORES, SUPPLIERS
 from starmart.plans import (
-    analytics, forecast, incremental, marts, pipelines, pricing, quality, recommend, repair, returns,
-    star, variants, warehouse,
+    analytics, clustering, corrections, forecast, history, incremental, marts, pipelines, pricing,
+    quality, recommend, repair, returns, star, variants, warehouse,
 )
 from starmart.plans import feed as feed_plans
 from starmart.plans.enriched import Star
@@ -306,6 +306,14 @@ def customer_history_scd2(spark: SparkSession, folder: str,
     return _store(spark, store).write(history, "customer_history")
 
 
+def sales_with_customer_at_sale_date(spark: SparkSession, folder: str,
+                                     store: TableStore | None = None) -> DataFrame:
+    """Every stored sale with its customer's country on the day of sale and now."""
+    return history.sales_with_customer_at_sale_date(
+        read_table(spark, folder, "wh_fact_sales"), read_table(spark, folder, "wh_dates"),
+        customer_history_scd2(spark, folder, store))
+
+
 # Changes to the stored star. A table is read from the store when an earlier run
 # has changed it there, else from ``folder``; the changed table goes to the
 # store under the stored name, so that later feeds build on it.
@@ -375,6 +383,12 @@ def restore_missing_dimension_rows(spark: SparkSession, folder: str,
         lambda name: table_path(folder, name))
 
 
+def cluster_star_by_key(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Rewrite the stored star in key order over all files of each table; report the files."""
+    store = _store(spark, store)
+    return clustering.cluster_star_by_key(_latest_star(spark, folder, store), store)
+
+
 def export_fact_by_month(spark: SparkSession, folder: str,
                          store: TableStore | None = None) -> DataFrame:
     """Write the stored fact partitioned by sale year and month; report each partition."""
@@ -397,6 +411,11 @@ def parse_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return exports.parse_export_files(read_table(spark, folder, FEED_FILES))
 
 
+def delivery_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what every delivered export file changed against the one before it."""
+    return corrections.delivery_corrections(read_table(spark, folder, FEED_FILES))
+
+
 def quarantine_malformed_records(spark: SparkSession, folder: str,
                                  store: TableStore | None = None) -> DataFrame:
     """Write export records that break the fixed schema to ``quarantine_records``."""

@@ -153,3 +153,17 @@ RESTORE_MISSING_DIMENSION_ROWS = " UNION ALL ".join([
     _missing("wh_dates", "date_key", """
 CASE WHEN try_strptime(date_key::VARCHAR, '%Y%m%d') IS NULL THEN 'placeholder' ELSE 'calendar' END"""),
 ])
+
+SALES_WITH_CUSTOMER_AT_SALE_DATE = f"""
+WITH history AS ({CUSTOMER_HISTORY_SCD2}),
+sales AS (SELECT sale_key, customer_key, full_date AS sale_date
+          FROM wh_fact_sales LEFT JOIN wh_dates USING (date_key)),
+days AS (SELECT customer_key, sale_date,
+                coalesce(max(version) FILTER (WHERE valid_from <= sale_date), 1) AS customer_version
+         FROM (SELECT DISTINCT customer_key, sale_date FROM sales WHERE sale_date IS NOT NULL)
+         JOIN history ON sale_customer_id = customer_key GROUP BY ALL)
+SELECT s.sale_key, s.customer_key, s.sale_date, d.customer_version,
+       h.customer_country AS country_at_sale, c.customer_country AS current_country
+FROM sales s LEFT JOIN days d ON d.customer_key = s.customer_key AND d.sale_date = s.sale_date
+LEFT JOIN history h ON h.sale_customer_id = s.customer_key AND h.version = d.customer_version
+LEFT JOIN history c ON c.sale_customer_id = s.customer_key AND c.is_current"""

@@ -92,15 +92,19 @@ class Draft:
         self.folders: dict[str, list[str]] = {}
 
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
-              sort_by: Sequence[str] = ()) -> DataFrame:
-        """Write a new version of a table, each file sorted, and return it read back."""
+              sort_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
+        """Write a new version of a table, each file sorted, and return it read back.
+
+        Files hold at most ``rows_per_file`` rows, any number when it is 0.
+        """
         rows = df.sortWithinPartitions(*sort_by) if sort_by else df
-        self.folders[name] = [self._save(rows, name, partition_by)]
+        self.folders[name] = [self._save(rows, name, partition_by, rows_per_file)]
         return self.store._load(self.folders[name])
 
-    def _save(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
+    def _save(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
+              rows_per_file: int = 0) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        df.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
+        df.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
         return folder
 
     def append(self, df: DataFrame, name: str, base: str | None = None) -> DataFrame:
