@@ -245,6 +245,12 @@ def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
                                             read_table(spark, folder, "wh_dates"))
 
 
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast each customer's revenue for 180 days, with a test on the last 180 known days."""
+    return forecast.customer_value_forecast(read_table(spark, folder, "wh_fact_sales"),
+                                            read_table(spark, folder, "wh_dates"))
+
+
 # Feed analyses and checks.
 
 def resolve_store_supplier_variants(spark: SparkSession, folder: str,

@@ -1,4 +1,4 @@
-"""Monthly demand per product: forecasts for the coming months and a test on known ones.
+"""Demand per product and revenue per customer: forecasts and a test on known periods.
 
 A product's forecast is its mean monthly units over its latest months. How many
 months to look back is settled by the forecasts themselves: the window that would
@@ -78,3 +78,52 @@ def product_demand_forecast(fact: DataFrame, dates: DataFrame) -> DataFrame:
         .cast("double").alias("predicted_units")) for m in range(test, coming + AHEAD)]
     # ``best`` is one row.
     return products.crossJoin(F.broadcast(best)).select("product_key", F.inline(F.array(*rows)))
+
+
+#: Days in a period of customer revenue, and the earlier periods a forecast looks back on.
+PERIOD_DAYS, LOOK_BACK = 180, 4
+
+
+def customer_value_forecast(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Revenue of every customer in the last 180 days, as known and as predicted before them,
+    and as predicted for the 180 days to come.
+
+    The forecast is a straight line through a customer's mean revenue over the four
+    periods before. Its slope and height are those that fit all customers best one
+    period earlier, so sales in a period never change the forecasts for it.
+    Customers first seen in the last 180 days have no test row.
+    """
+    sales = (fact.where("customer_key IS NOT NULL").select("customer_key", "date_key", "sale_total_price")
+             .join(dates.select("date_key", "full_date"), "date_key"))
+    last = sales.agg(F.max("full_date")).first()[0]
+    # Period 0 is the latest, 1 the one before.
+    period = F.floor(F.date_diff(F.lit(last).cast("date"), "full_date") / PERIOD_DAYS)
+    revenue = [F.coalesce(F.sum(F.when(F.col("period") == k, F.col("sale_total_price"))), F.lit(0))
+               .cast("double").alias(f"r{k}") for k in range(LOOK_BACK + 2)]
+    customers = sales.withColumn("period", period).groupBy("customer_key").agg(
+        F.max("period").alias("first_period"), *revenue)
+
+    def before(k: int) -> Column:
+        """Mean revenue over the periods before period ``k``."""
+        return sum(F.col(f"r{i}") for i in range(k + 1, k + 1 + LOOK_BACK)) / LOOK_BACK
+
+    def fitted(k: int, name: str) -> list[Column]:
+        """The line that predicts period ``k`` best, flat where there is nothing to fit."""
+        known = F.col("first_period") > k
+        x, y = F.when(known, before(k)), F.when(known, F.col(f"r{k}"))
+        slope = F.coalesce(F.regr_slope(y, x), F.lit(0.0))
+        return [slope.alias(f"{name}_slope"),
+                F.coalesce(F.avg(y) - slope * F.avg(x), F.lit(0.0)).alias(f"{name}_height")]
+
+    # The lines are one row.
+    lines = customers.agg(*fitted(1, "test"), *fitted(0, "next"))
+    rows = F.array(
+        F.when(F.col("first_period") > 0, F.struct(
+            F.lit("test").alias("period"),
+            (F.col("test_height") + F.col("test_slope") * before(0)).alias("predicted_revenue"),
+            F.col("r0").alias("actual_revenue"))),
+        F.struct(F.lit("next").alias("period"),
+                 (F.col("next_height") + F.col("next_slope") * before(-1)).alias("predicted_revenue"),
+                 F.lit(None).cast("double").alias("actual_revenue")))
+    return customers.crossJoin(F.broadcast(lines)).select(
+        "customer_key", F.inline(F.filter(rows, lambda r: r.isNotNull())))

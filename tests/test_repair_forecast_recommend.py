@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans.forecast import product_demand_forecast
+from starmart.plans.forecast import customer_value_forecast, product_demand_forecast
 from starmart.plans.recommend import recommend_products_to_customers
 from starmart.sources.tables import read_table, table_path
 
@@ -77,6 +77,33 @@ def test_test_months_never_change_their_forecasts(spark, data_dir):
     assert product_demand_forecast(fact.where("false"), dates).count() == 0
 
 
+def test_customer_values_beat_the_plain_mean_and_ignore_the_test_period(spark, data_dir):
+    fact = read_table(spark, f"{data_dir}/sf0.01", "wh_fact_sales")
+    dates = read_table(spark, f"{data_dir}/sf0.01", "wh_dates")
+    got = customer_value_forecast(fact, dates).toPandas()
+    assert got["predicted_revenue"].notna().all() and not got.duplicated(["customer_key", "period"]).any()
+    sales = fact.where("customer_key IS NOT NULL").join(dates, "date_key")
+    last = sales.agg(F.max("full_date")).first()[0]
+    age = F.date_diff(F.lit(last), "full_date")
+    known = {r.customer_key: tuple(r)[1:] for r in sales.groupBy("customer_key").agg(
+        *[F.sum(F.when((age >= a) & (age < a + 180), F.col("sale_total_price"))) for a in (0, 180)],
+        F.max(age)).collect()}
+    old = {c: (float(v[0] or 0), float(v[1] or 0)) for c, v in known.items() if v[2] >= 180}
+    tested = got[got["period"] == "test"].set_index("customer_key")
+    assert set(tested.index) == set(old) and set(got[got["period"] == "next"]["customer_key"]) == set(known)
+    assert all(tested["actual_revenue"][c] == pytest.approx(v[0]) for c, v in old.items())
+    mean = sum(v[1] for v in old.values()) / len(old)
+    missed = ((tested["actual_revenue"] - tested["predicted_revenue"]) ** 2).sum()
+    assert missed < 0.9 * sum((v[0] - mean) ** 2 for v in old.values())
+    changed = fact.join(dates.where(F.date_diff(F.lit(last), "full_date") < 180).select(
+        "date_key", F.lit(9).alias("times")), "date_key", "left").withColumn(
+        "sale_total_price", F.expr("sale_total_price * coalesce(times, 1)"))
+    again = customer_value_forecast(changed, dates).where("period = 'test'").toPandas()
+    again = again.set_index("customer_key")["predicted_revenue"]
+    assert all(again[c] == pytest.approx(v) for c, v in tested["predicted_revenue"].items())
+    assert customer_value_forecast(fact.where("false"), dates).count() == 0
+
+
 def test_recommendations_equal_a_plain_search(spark):
     rows = [(c, p) for c in range(40) for p in range(12) if (c * 7 + p * p * 3) % 5 < 2]
     fact = spark.createDataFrame([*rows, *rows[:9], (None, 1), (3, None), (99, 77)],
