@@ -70,25 +70,6 @@ def sequence_number(df: DataFrame, order: Sequence[str | Column], name: str,
     )
 
 
-def rank_columns(df: DataFrame, value: str, order: Column, prefix: str) -> DataFrame:
-    """Add ``{prefix}_rank`` (1 + rows strictly before) and ``{prefix}_cume``
-    (rows before or tied) for the global order ``order`` on column ``value``.
-
-    Rows are numbered by :func:`sequence_number`; the first and last number of
-    each distinct value, an aggregate with a partial map-side step, give the
-    rank and the cumulative count, and are joined back on the value (NULL
-    equal to NULL).
-    """
-    seq = f"_{prefix}_seq"
-    numbered = sequence_number(df, [order], seq)
-    bounds = numbered.groupBy(F.col(value).alias("_rank_value")).agg(
-        F.min(seq).alias(f"{prefix}_rank"), F.max(seq).alias(f"{prefix}_cume"))
-    return (
-        numbered.join(bounds, numbered[value].eqNullSafe(bounds["_rank_value"]))
-        .drop("_rank_value", seq)
-    )
-
-
 def _ranged(df: DataFrame, sort: list[Column], num_partitions: int | None) -> DataFrame:
     """Rows range-partitioned and sorted on ``sort``, tagged with their partition,
     and checkpointed so that every later read sees the same partitions.
