@@ -34,6 +34,16 @@ def exact_sum(c="sale_total_price") -> Column:
     return F.sum(_col(c))
 
 
+def sales_measures() -> list[Column]:
+    """Orders, units, exact revenue and lines with a total: what every sales mart builds on."""
+    return [
+        total_orders().alias("total_orders"),
+        total_units().alias("total_units_sold"),
+        exact_sum().alias("_revenue"),
+        F.count("sale_total_price").alias("_priced_lines"),
+    ]
+
+
 def as_double(c) -> Column:
     return _col(c).cast("double")
 

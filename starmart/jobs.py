@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import BUILT_STAR, MART_NAMES, STORED_STAR, STORES, SUPPLIERS
 from starmart.plans import (
-    analytics, clustering, corrections, forecast, history, incremental, marts, pipelines, pricing,
-    quality, recommend, repair, returns, star, variants, warehouse,
+    analytics, clustering, corrections, forecast, history, incremental, mart_refresh, marts, pipelines,
+    pricing, quality, recommend, repair, returns, star, variants, warehouse,
 )
 from starmart.plans import feed as feed_plans
 from starmart.plans.enriched import Star
@@ -380,6 +380,18 @@ def incremental_warehouse_load(spark: SparkSession, folder: str,
         "table_name string, rows_before long, rows_inserted long, rows_updated long, rows_after long")
 
 
+def incremental_mart_refresh(spark: SparkSession, folder: str,
+                             store: TableStore | None = None) -> DataFrame:
+    """Fold the feed into the stored star and bring the six marts up to date; list their entries.
+
+    Sales that an earlier run has counted aren't read again.
+    """
+    store = _store(spark, store)
+    return mart_refresh.mart_entries(mart_refresh.refresh_marts(
+        _latest_star(spark, folder, store), read_staging(spark, folder), store,
+        table_path(folder, "wh_fact_sales")))
+
+
 def restore_missing_dimension_rows(spark: SparkSession, folder: str,
                                    store: TableStore | None = None) -> DataFrame:
     """Add the dimension rows that stored sales refer to but earlier loads lost; report them."""

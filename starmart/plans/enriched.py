@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import sales_measures
 from starmart.model import BUILT_STAR, FACT_COLUMNS, STORED_STAR, StarNames
 from starmart.sources.tables import read_table
 
@@ -44,18 +45,21 @@ class Star:
                    tables[names.products], tables[names.stores], tables[names.suppliers],
                    tables[names.dates])
 
-    def totals(self, key: str, measures: list[Column], attributes: list[str]) -> DataFrame:
-        """Measures of the fact per key, with attributes of the key's dimension."""
-        dimension = {"customer_key": self.customers, "seller_key": self.sellers,
-                     "product_key": self.products, "store_key": self.stores,
-                     "supplier_key": self.suppliers}[key]
-        return attach(self.fact.groupBy(key).agg(*measures), dimension, key, attributes)
+    def dimension(self, key: str) -> DataFrame:
+        """The dimension that a fact column refers to."""
+        return {"customer_key": self.customers, "seller_key": self.sellers,
+                "product_key": self.products, "store_key": self.stores,
+                "supplier_key": self.suppliers, "date_key": self.dates}[key]
 
-    def dated_sales(self) -> DataFrame:
-        """Fact rows with the calendar columns of their date (NULL when unmatched)."""
-        dates = self.dates.select("date_key", "year_num", "quarter_num", "month_num",
-                                  "month_name")
-        return self.fact.join(dates, "date_key", "left")
+    def totals(self, key: str, attributes: list[str]) -> DataFrame:
+        """The sales measures per key, with attributes of the key's dimension."""
+        return attach(self.fact.groupBy(key).agg(*sales_measures()), self.dimension(key), key,
+                      attributes)
+
+    def totals_by_date(self, parts: list[str]) -> DataFrame:
+        """The sales measures per calendar columns of the date (NULL when unmatched)."""
+        return attach(self.fact, self.dates, "date_key", parts).groupBy(*parts).agg(
+            *sales_measures())
 
     def supplier_prices(self) -> DataFrame:
         """Per supplier: the sum of its sold products' prices and the lines that have one.
@@ -63,12 +67,7 @@ class Star:
         Lines are first counted per supplier and product, and only those counts
         meet the product dimension for the price.
         """
-        lines = self.fact.groupBy("supplier_key", "product_key").agg(
-            F.count(F.lit(1)).alias("_n"))
-        return attach(lines, self.products, "product_key", ["product_price"]).groupBy(
-            "supplier_key").agg(
-            F.sum(F.col("product_price") * F.col("_n")).alias("_price_sum"),
-            F.sum(F.when(F.col("product_price").isNotNull(), F.col("_n"))).alias("_price_lines"))
+        return price_totals(supplier_product_lines(self.fact), self.products)
 
     def tables(self, names: StarNames = STORED_STAR) -> dict[str, DataFrame]:
         return {
@@ -89,11 +88,11 @@ class JoinedSales:
 
     rows: DataFrame
 
-    def totals(self, key: str, measures: list[Column], attributes: list[str]) -> DataFrame:
-        return self.rows.groupBy(key, *attributes).agg(*measures)
+    def totals(self, key: str, attributes: list[str]) -> DataFrame:
+        return self.rows.groupBy(key, *attributes).agg(*sales_measures())
 
-    def dated_sales(self) -> DataFrame:
-        return self.rows
+    def totals_by_date(self, parts: list[str]) -> DataFrame:
+        return self.rows.groupBy(*parts).agg(*sales_measures())
 
     def supplier_prices(self) -> DataFrame:
         return self.rows.groupBy("supplier_key").agg(
@@ -139,3 +138,15 @@ def attach(aggregated: DataFrame, dimension: DataFrame, key: str, columns: list)
     """
     dim = dimension.select(key, *columns)
     return aggregated.join(dim, key, "left")
+
+
+def supplier_product_lines(fact: DataFrame) -> DataFrame:
+    """How many sale lines each supplier has of each product."""
+    return fact.groupBy("supplier_key", "product_key").agg(F.count(F.lit(1)).alias("_lines"))
+
+
+def price_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per supplier: the sum of its lines' product prices and the lines that have one."""
+    return attach(lines, products, "product_key", ["product_price"]).groupBy("supplier_key").agg(
+        F.sum(F.col("product_price") * F.col("_lines")).alias("_price_sum"),
+        F.sum(F.when(F.col("product_price").isNotNull(), F.col("_lines"))).alias("_price_lines"))

@@ -84,15 +84,15 @@ def check_new_rows(changes: dict[str, DataFrame], merged: Star) -> None:
         raise LoadCheckFailed("load check failed: " + ", ".join(found))
 
 
-def fold_feed(stored: Star, staging: DataFrame, store: TableStore, fact_path: str
-              ) -> list[TableChange]:
-    """Merge ``staging`` into the stored star and publish what changed, in one step.
+def merge_feed(stored: Star, staging: DataFrame, draft: Draft, fact_path: str
+               ) -> tuple[list[TableChange], Star]:
+    """Write what ``staging`` adds to the stored star or changes in it to ``draft``, and check it.
 
-    ``fact_path`` is where the fact lies while the store doesn't hold it yet. On any
-    failure all seven tables stay as they were. The same feed again changes nothing.
+    ``fact_path`` is where the fact lies while the store doesn't hold it yet. Returns the
+    changes and the merged dimensions with the new sales as their fact.
     """
-    checkpoint_dir(store.spark)
-    draft, report, changes, merged = store.draft(), [], {}, {}
+    checkpoint_dir(draft.store.spark)
+    report, changes, merged = [], {}, {}
     for field, spec in MERGED.items():
         name, before = STORED_STAR.dimension(spec), getattr(stored, field)
         rows = dimension_changes(before, staging, spec).checkpoint()
@@ -106,8 +106,20 @@ def fold_feed(stored: Star, staging: DataFrame, store: TableStore, fact_path: st
                                   _distinct_tuples(merged["suppliers"], SUPPLIERS))
     new = draft.append(with_declared_types(new), STORED_STAR.fact, fact_path)
     changes[STORED_STAR.fact] = new
-    check_new_rows(changes, replace(stored, fact=new, **merged))
+    added = replace(stored, fact=new, **merged)
+    check_new_rows(changes, added)
     report.append(TableChange(STORED_STAR.fact, stored.fact.count(), new.count(), 0))
+    return report, added
+
+
+def fold_feed(stored: Star, staging: DataFrame, store: TableStore, fact_path: str
+              ) -> list[TableChange]:
+    """Merge ``staging`` into the stored star and publish what changed, in one step.
+
+    On any failure all seven tables stay as they were. The same feed again changes nothing.
+    """
+    draft = store.draft()
+    report, _ = merge_feed(stored, staging, draft, fact_path)
     draft.publish()
     return report
 

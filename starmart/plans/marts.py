@@ -13,25 +13,23 @@ key, a NULL key last, so results are reproducible.
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import (
-    as_double, exact_sum, mean_2dp, quotient_6_2, ratio_2dp, total_orders, total_revenue,
-    total_units,
-)
+from starmart.functions.measures import as_double, quotient_6_2, ratio_2dp
 from starmart.operators.topk import top_k
-from starmart.plans.enriched import JoinedSales, Star
 
 
-def _by_key(star: Star | JoinedSales, key: str, attributes: list[str]) -> DataFrame:
-    """Per key: orders, units, exact revenue, the count of non-NULL totals, and attributes."""
-    return star.totals(key, [
-        total_orders().alias("total_orders"),
-        total_units().alias("total_units_sold"),
-        exact_sum().alias("_revenue"),
-        F.count("sale_total_price").alias("_priced_lines"),
-    ], attributes)
+class Sales(Protocol):
+    """Sales that marts can be built from: a star, its joined rows or stored totals."""
+
+    def totals(self, key: str, attributes: list[str]) -> DataFrame: ...
+
+    def totals_by_date(self, parts: list[str]) -> DataFrame: ...
+
+    def supplier_prices(self) -> DataFrame: ...
 
 
 def _full_name(prefix: str) -> Column:
@@ -42,14 +40,14 @@ def _desc(*names: str) -> list[Column]:
     return [F.col(n).desc_nulls_last() for n in names]
 
 
-def product_sales(star: Star | JoinedSales) -> DataFrame:
+def product_sales(star: Sales) -> DataFrame:
     """All product groups of the product marts, before any cut.
 
     The rating and review count are the product's own, so their mean and
     maximum over the product's fact rows are those values.
     """
-    joined = _by_key(star, "product_key",
-                     ["product_name", "product_category", "product_rating", "product_reviews"])
+    joined = star.totals("product_key", [
+        "product_name", "product_category", "product_rating", "product_reviews"])
     return joined.select(
         "product_key", "product_name", "product_category", "total_orders",
         "total_units_sold", as_double("_revenue").alias("total_revenue"),
@@ -58,27 +56,27 @@ def product_sales(star: Star | JoinedSales) -> DataFrame:
     )
 
 
-def top_products_by_revenue(star: Star | JoinedSales, k: int = 10) -> DataFrame:
+def top_products_by_revenue(star: Sales, k: int = 10) -> DataFrame:
     return top_k(product_sales(star),
                  _desc("total_revenue", "total_units_sold")
                  + [F.col("product_key").asc_nulls_last()], k)
 
 
-def top_products_by_units(star: Star | JoinedSales, k: int = 10) -> DataFrame:
+def top_products_by_units(star: Sales, k: int = 10) -> DataFrame:
     return top_k(product_sales(star),
                  _desc("total_units_sold", "total_revenue")
                  + [F.col("product_key").asc_nulls_last()], k)
 
 
-def top_products_by_rating(star: Star | JoinedSales, k: int = 10) -> DataFrame:
+def top_products_by_rating(star: Sales, k: int = 10) -> DataFrame:
     return top_k(product_sales(star),
                  _desc("avg_rating", "total_revenue")
                  + [F.col("product_key").asc_nulls_last()], k)
 
 
-def best_customers(star: Star | JoinedSales, k: int = 10) -> DataFrame:
-    joined = _by_key(star, "customer_key",
-                     ["customer_first_name", "customer_last_name", "customer_country"])
+def best_customers(star: Sales, k: int = 10) -> DataFrame:
+    joined = star.totals("customer_key", [
+        "customer_first_name", "customer_last_name", "customer_country"])
     rows = joined.select(
         "customer_key", _full_name("customer").alias("customer_name"), "customer_country",
         "total_orders", as_double("_revenue").alias("total_revenue"),
@@ -88,9 +86,8 @@ def best_customers(star: Star | JoinedSales, k: int = 10) -> DataFrame:
                  + [F.col("customer_key").asc_nulls_last()], k)
 
 
-def seller_performance(star: Star | JoinedSales, k: int = 10) -> DataFrame:
-    joined = _by_key(star, "seller_key",
-                     ["seller_first_name", "seller_last_name", "seller_country"])
+def seller_performance(star: Sales, k: int = 10) -> DataFrame:
+    joined = star.totals("seller_key", ["seller_first_name", "seller_last_name", "seller_country"])
     rows = joined.select(
         "seller_key", _full_name("seller").alias("seller_name"), "seller_country",
         "total_orders", "total_units_sold", as_double("_revenue").alias("total_revenue"),
@@ -100,9 +97,8 @@ def seller_performance(star: Star | JoinedSales, k: int = 10) -> DataFrame:
                  + [F.col("seller_key").asc_nulls_last()], k)
 
 
-def store_performance(star: Star | JoinedSales, k: int = 5) -> DataFrame:
-    joined = _by_key(star, "store_key",
-                     ["store_name", "store_city", "store_country"])
+def store_performance(star: Sales, k: int = 5) -> DataFrame:
+    joined = star.totals("store_key", ["store_name", "store_city", "store_country"])
     rows = joined.select(
         "store_key", "store_name", "store_city", "store_country", "total_orders",
         as_double("_revenue").alias("total_revenue"),
@@ -112,12 +108,11 @@ def store_performance(star: Star | JoinedSales, k: int = 5) -> DataFrame:
                  + [F.col("store_key").asc_nulls_last()], k)
 
 
-def supplier_analysis(star: Star | JoinedSales, k: int = 5) -> DataFrame:
+def supplier_analysis(star: Sales, k: int = 5) -> DataFrame:
     """Top suppliers; the mean product price is weighted by sale lines."""
-    totals = _by_key(star, "supplier_key", ["supplier_name", "supplier_country"])
-    priced = star.supplier_prices()
-    joined = totals.join(priced, totals["supplier_key"].eqNullSafe(priced["supplier_key"]),
-                         "left").drop(priced["supplier_key"])
+    totals = star.totals("supplier_key", ["supplier_name", "supplier_country"])
+    priced = star.supplier_prices().withColumnRenamed("supplier_key", "_priced_key")
+    joined = totals.join(priced, F.col("supplier_key").eqNullSafe(F.col("_priced_key")), "left")
     rows = joined.select(
         "supplier_key", "supplier_name", "supplier_country", "total_orders",
         as_double("_revenue").alias("total_revenue"),
@@ -128,26 +123,25 @@ def supplier_analysis(star: Star | JoinedSales, k: int = 5) -> DataFrame:
                  + [F.col("supplier_key").asc_nulls_last()], k)
 
 
-def monthly_sales_trends(star: Star | JoinedSales) -> DataFrame:
-    rows = star.dated_sales().groupBy("year_num", "quarter_num", "month_num", "month_name").agg(
-        total_orders().alias("total_orders"), total_units().alias("total_units_sold"),
-        total_revenue().alias("total_revenue"),
-        mean_2dp("sale_total_price").alias("avg_order_value"))
+def _trend(star: Sales, parts: list[str]) -> DataFrame:
+    return star.totals_by_date(parts).select(
+        *parts, "total_orders", "total_units_sold", as_double("_revenue").alias("total_revenue"),
+        quotient_6_2("_revenue", "_priced_lines").alias("avg_order_value"))
+
+
+def monthly_sales_trends(star: Sales) -> DataFrame:
+    rows = _trend(star, ["year_num", "quarter_num", "month_num", "month_name"])
     return rows.orderBy(F.col("year_num").asc_nulls_first(), F.col("month_num").asc_nulls_first())
 
 
-def yearly_sales_trends(star: Star | JoinedSales) -> DataFrame:
-    rows = star.dated_sales().groupBy("year_num").agg(
-        total_orders().alias("total_orders"), total_units().alias("total_units_sold"),
-        total_revenue().alias("total_revenue"),
-        mean_2dp("sale_total_price").alias("avg_order_value"))
+def yearly_sales_trends(star: Sales) -> DataFrame:
+    rows = _trend(star, ["year_num"])
     return rows.orderBy(F.col("year_num").asc_nulls_first())
 
 
-def product_review_metrics(star: Star | JoinedSales) -> DataFrame:
+def product_review_metrics(star: Sales) -> DataFrame:
     """Per product: rating, reviews, units, orders, revenue, revenue per review."""
-    joined = _by_key(star, "product_key",
-                     ["product_name", "product_rating", "product_reviews"])
+    joined = star.totals("product_key", ["product_name", "product_rating", "product_reviews"])
     return joined.select(
         "product_key", "product_name",
         quotient_6_2("product_rating", F.lit(1)).alias("product_rating"),
@@ -249,6 +243,6 @@ OPTIONAL_MART_COLUMNS = [
 ]
 
 
-def build_marts(star: Star | JoinedSales) -> dict[str, DataFrame]:
+def build_marts(star: Sales) -> dict[str, DataFrame]:
     """The six reporting marts, keyed by their table names."""
     return {name: build(star) for name, build in MARTS.items()}

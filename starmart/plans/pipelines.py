@@ -85,10 +85,15 @@ def build_mart_tables(s: Star, draft: Draft) -> dict[str, DataFrame]:
     tables = {name: draft.write(with_declared_types(df, marts.MART_TYPES), name,
                                 sort_by=marts.MART_KEYS[name])
               for name, df in marts.build_marts(JoinedSales(joined)).items()}
+    validate_marts(tables)
+    return tables
+
+
+def validate_marts(tables: dict[str, DataFrame]) -> None:
+    """Raise :class:`LoadCheckFailed` where a mart repeats a key."""
     failed = quality.check_marts(tables).where("repeated_keys > 0").select("mart_name").collect()
     if failed:
         raise LoadCheckFailed("repeated keys in marts: " + ", ".join(r.mart_name for r in failed))
-    return tables
 
 
 def load_marts(s: Star, store: TableStore) -> dict[str, DataFrame]:
