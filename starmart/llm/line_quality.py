@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.samples import fold, labelled_sample
+from starmart.llm.samples import fold, labelled_sample, maximise
 from starmart.llm.words import blocks
 
 SYMBOLS = b"#*$%&|<>"
@@ -23,6 +23,8 @@ DIGITS = b"0123456789"
 LETTERS_UP = bytes(range(65, 91))
 NOT_LETTERS = bytes(range(65)) + bytes(range(91, 97)) + bytes(range(123, 128))
 MEASURES = 12
+#: The sample of labelled documents is bounded, and so is the number of tasks that share it.
+TRAINING_TASKS = 16
 
 
 def _measure(line: bytes, seen: set[bytes]) -> tuple[float, ...]:
@@ -43,7 +45,7 @@ def _measure(line: bytes, seen: set[bytes]) -> tuple[float, ...]:
 
 
 class Lines:
-    """The lines with a word of several texts: measures with neighbours, lengths, bounds."""
+    """The lines with a word of several texts: measures, lengths, bounds."""
 
     def __init__(self, texts: list[bytes]) -> None:
         rows: list[tuple[float, ...]] = []
@@ -56,14 +58,17 @@ class Lines:
                     rows.append(_measure(line, seen))
                     size.append(len(line))
             bounds.append(len(rows))
-        own = np.array(rows).reshape(-1, MEASURES)
+        self.own = np.array(rows, np.float32).reshape(-1, MEASURES)
         self.size, self.bounds = np.array(size, float), np.array(bounds)
-        before, after = np.zeros_like(own), np.zeros_like(own)
-        before[1:], after[:-1] = own[:-1], own[1:]
-        first = self.bounds[:-1][np.diff(self.bounds) > 0]
-        last = self.bounds[1:][np.diff(self.bounds) > 0] - 1
-        before[first], after[last] = 0, 0
-        self.x = np.hstack([own, before, after])
+
+
+def with_neighbours(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each line's measures, those of the line before and those of the line after (or zeros)."""
+    before, after = np.zeros_like(own), np.zeros_like(own)
+    before[1:], after[:-1] = own[:-1], own[1:]
+    some = np.diff(bounds) > 0
+    before[bounds[:-1][some]], after[bounds[1:][some] - 1] = 0, 0
+    return np.hstack([own, before, after]).astype(float)
 
 
 def marginals(evidence: np.ndarray, change: np.ndarray, bounds: np.ndarray,
@@ -105,52 +110,31 @@ def marginals(evidence: np.ndarray, change: np.ndarray, bounds: np.ndarray,
 
 
 class LineField:
-    """The conditional random field; trained on documents whose lines all share one label."""
+    """The conditional random field: weights of the measures and of neighbouring labels."""
 
-    def __init__(self) -> None:
-        self.weights = np.zeros((3 * MEASURES, 2))
-        self.change = np.zeros((2, 2))
+    def __init__(self, weights: np.ndarray | None = None) -> None:
+        flat = np.zeros(6 * MEASURES + 4) if weights is None else weights
+        self.weights, self.change = flat[:-4].reshape(-1, 2), flat[-4:].reshape(2, 2)
 
-    def fit(self, lines: Lines, labels: np.ndarray, steps: int = 300, rate: float = 0.1,
-            ridge: float = 1e-3) -> LineField:
-        """Maximise the mean log-likelihood by gradient ascent with adaptive steps.
+    def likelihood(self, own: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """How well the field explains documents whose lines all have the document's label.
 
-        A document counts once however many lines it has, as its likelihood is
-        divided by its number of lines. In long documents a small change of the
-        weights adds up over the lines; a step that lowers the likelihood is
-        taken back and halved, and steps grow again while they raise it.
+        Returns the number of documents with a line, the sum of their log-likelihoods, each
+        divided by its number of lines, and the slopes of that sum for all weights.
         """
-        counts = np.diff(lines.bounds)
-        y = np.repeat(labels, counts).astype(int)
-        truth = np.eye(2)[y]
+        counts = np.diff(bounds)
+        share = 1 / np.maximum(counts, 1)
+        weight, y = np.repeat(share, counts), np.repeat(labels, counts).astype(int)
+        x, truth = with_neighbours(own, bounds), np.eye(2)[y]
+        evidence = x @ self.weights
+        p, expected, total = marginals(evidence, self.change, bounds, weight)
         inner = np.ones(len(y), bool)
-        inner[lines.bounds[:-1][counts > 0]] = False
-        documents = max(1, int((counts > 0).sum()))
-        share = 1 / np.maximum(counts, 1) / documents
-        weight = np.repeat(share, counts)
+        inner[bounds[:-1][counts > 0]] = False
         pairs = np.diag(np.bincount(y[inner], weight[inner], minlength=2))
-        best, kept, slopes = -np.inf, (self.weights, self.change), ()
-        age, means, squares = 0, [0.0, 0.0], [0.0, 0.0]
-        for _ in range(steps):
-            evidence = lines.x @ self.weights
-            p, expected, total = marginals(evidence, self.change, lines.bounds, weight)
-            value = (weight @ (truth * evidence).sum(axis=1) + (pairs * self.change).sum()
-                     - share @ total
-                     - ridge / 2 * ((self.weights ** 2).sum() + (self.change ** 2).sum()))
-            if value >= best:
-                best, kept, rate = value, (self.weights, self.change), rate * 1.1
-                slopes = (lines.x.T @ (weight[:, None] * (truth - p)) - ridge * self.weights,
-                          pairs - expected - ridge * self.change)
-            else:
-                rate, age, means, squares = rate / 2, 0, [0.0, 0.0], [0.0, 0.0]
-            age += 1
-            means = [0.9 * m + 0.1 * g for m, g in zip(means, slopes, strict=True)]
-            squares = [0.99 * q + 0.01 * g ** 2 for q, g in zip(squares, slopes, strict=True)]
-            self.weights, self.change = (
-                w + rate * m / (1 - 0.9 ** age) / (np.sqrt(q / (1 - 0.99 ** age)) + 1e-8)
-                for w, m, q in zip(kept, means, squares, strict=True))
-        self.weights, self.change = kept
-        return self
+        value = weight @ (truth * evidence).sum(axis=1) + (pairs * self.change).sum() - share @ total
+        return np.concatenate([[(counts > 0).sum(), value],
+                               (x.T @ (weight[:, None] * (truth - p))).ravel(),
+                               (pairs - expected).ravel()])
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Each text's quality: the length-weighted mean of its lines' chances of being good.
@@ -158,7 +142,8 @@ class LineField:
         A text without a line that holds a word is of quality 0.
         """
         lines = Lines(texts)
-        p, _, _ = marginals(lines.x @ self.weights, self.change, lines.bounds)
+        p, _, _ = marginals(with_neighbours(lines.own, lines.bounds) @ self.weights,
+                            self.change, lines.bounds)
         good = np.concatenate([[0], np.cumsum(p[:, 1] * lines.size)])
         size = np.concatenate([[0], np.cumsum(lines.size)])
         part = size[lines.bounds[1:]] - size[lines.bounds[:-1]]
@@ -166,6 +151,41 @@ class LineField:
                        0, 1)
 
 
+def train_field(sample: DataFrame, ridge: float = 1e-3) -> LineField:
+    """The field that explains a sample of documents, ``text`` and ``label``, best.
+
+    The measures of the lines stay on the executors. For each step every task adds up the
+    likelihood and slopes of its documents, and only these sums reach the driver.
+    """
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in blocks(frames):
+            lines = Lines(list(block["text"]))
+            yield pd.DataFrame({"own": [lines.own.tobytes()],
+                                "bounds": [lines.bounds.astype(np.int64).tobytes()],
+                                "labels": [block["label"].to_numpy(np.int8).tobytes()]})
+
+    measured = sample.mapInPandas(measure, "own binary, bounds binary, labels binary").repartition(
+        TRAINING_TASKS).checkpoint()
+
+    def climb(at: np.ndarray) -> tuple[float, np.ndarray]:
+        field = LineField(at)
+
+        def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(len(at) + 2)
+            for frame in frames:
+                for own, bounds, labels in frame.itertuples(index=False):
+                    total += field.likelihood(
+                        np.frombuffer(own, np.float32).reshape(-1, MEASURES),
+                        np.frombuffer(bounds, np.int64), np.frombuffer(labels, np.int8))
+            yield pd.DataFrame({"total": [total]})
+
+        sums = np.sum([r.total for r in measured.mapInPandas(add, "total array<double>").collect()], axis=0)
+        mean = sums[1:] / max(1, sums[0])
+        return mean[0] - ridge / 2 * at @ at, mean[1:] - ridge * at
+
+    return LineField(maximise(climb, np.zeros(6 * MEASURES + 4)))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0,
                    threshold: float = 0.3) -> DataFrame:
     """Score every document for quality, from 0 to 1.
@@ -176,22 +196,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     without labels every other text scores 0.5.
     """
     sample = labelled_sample(docs, labels, "quality", folds, held_out)
-    columns = [f"m{i}" for i in range(3 * MEASURES)]
-
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(frames):
-            lines = Lines(list(block["text"]))
-            x = np.split(lines.x.astype(np.float32), lines.bounds[1:-1])
-            yield pd.DataFrame({"label": block["label"], "n": np.diff(lines.bounds),
-                                "x": [part.tobytes() for part in x]})
-
-    seen = sample.mapInPandas(measure, "label int, n long, x binary").toPandas()
-    field = LineField()
-    if len(seen):
-        lines = Lines([])
-        lines.x = np.frombuffer(b"".join(seen["x"]), np.float32).reshape(-1, len(columns))
-        lines.bounds = np.concatenate([[0], np.cumsum(seen["n"])]).astype(int)
-        field.fit(lines, seen["label"].to_numpy())
+    field = train_field(sample)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(frames):

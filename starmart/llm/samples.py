@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,3 +52,38 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
 
 def logistic(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
+
+
+def maximise(climb: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray,
+             steps: int = 80, memory: int = 10, flat: float = 1e-4) -> np.ndarray:
+    """Where a concave function is highest, by limited-memory BFGS.
+
+    ``climb`` gives the function's value and slope at a point. A step that gains too little is
+    halved. Ends where no slope is steeper than ``flat``.
+    """
+    value, slope = climb(at)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        if np.abs(slope).max() < flat:
+            break
+        way, parts = slope.copy(), []
+        for moved, bent in reversed(past):
+            parts.append(moved @ way / (moved @ bent))
+            way -= parts[-1] * bent
+        if past:
+            way *= past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1])
+        for (moved, bent), part in zip(past, reversed(parts), strict=True):
+            way += moved * (part - bent @ way / (moved @ bent))
+        size = 1.0
+        while size > 1e-6:
+            new_value, new_slope = climb(at + size * way)
+            if new_value >= value + 1e-4 * size * (slope @ way):
+                break
+            size /= 2
+        else:
+            break
+        moved, bent = size * way, slope - new_slope
+        if moved @ bent > 0:
+            past = [*past[1 - memory:], (moved, bent)]
+        at, value, slope = at + moved, new_value, new_slope
+    return at
