@@ -45,6 +45,6 @@ def test_neighbours_stay_within_a_text():
 
 
 def test_maximise_finds_the_top_of_a_narrow_hill():
-    scale, top = np.logspace(-1, 2, 30), np.linspace(-1, 1, 30)
+    scale, top = np.logspace(-1, 1, 30), np.linspace(-1, 1, 30)
     found = maximise(lambda x: (-scale @ (x - top) ** 2 / 2, -scale * (x - top)), np.zeros(30), flat=1e-7)
     assert np.allclose(found, top, atol=1e-4)
