@@ -70,6 +70,14 @@ def sequence_number(df: DataFrame, order: Sequence[str | Column], name: str,
     )
 
 
+def _sliced(df: DataFrame, sort: list[Column], num_partitions: int | None,
+            slices: Column | None) -> DataFrame:
+    """Rows tagged with the slice of the order they lie in, which one task can hold."""
+    if slices is not None:
+        return df.withColumn(_PART, slices)
+    return _ranged(df, sort, num_partitions)
+
+
 def _ranged(df: DataFrame, sort: list[Column], num_partitions: int | None) -> DataFrame:
     """Rows range-partitioned and sorted on ``sort``, tagged with their partition,
     and checkpointed so that every later read sees the same partitions.
@@ -99,7 +107,8 @@ def _null_safe_join(left: DataFrame, right: DataFrame, columns: Sequence[str]) -
 
 
 def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                   values: dict[str, Column], num_partitions: int | None = None) -> DataFrame:
+                   values: dict[str, Column], num_partitions: int | None = None,
+                   slices: Column | None = None) -> DataFrame:
     """Add, for each ``name: value``, the running sum of ``value`` within ``group``
     over rows up to and including the current one in ``order``.
 
@@ -109,11 +118,15 @@ def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     window confined to the partition; the totals of earlier partitions of the
     same group (a table of at most one row per partition and group) are added
     as offsets.
+
+    ``slices`` may name a value that never falls within a group in ``order``, such
+    as the first column of the order, and of which one task can hold a group's
+    rows. It takes the partitions' place, which saves a shuffle and a checkpoint.
     """
     group = list(group)
     sort = [F.col(g).asc_nulls_first() for g in group] + list(order)
     tagged = df.withColumns({f"_rt_{k}": v for k, v in values.items()})
-    ranged = _ranged(tagged, sort, num_partitions)
+    ranged = _sliced(tagged, sort, num_partitions, slices)
     inside = Window.partitionBy(_PART, *group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = ranged.withColumns(
@@ -133,7 +146,7 @@ def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column],
 
 def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                  columns: Sequence[str], prefix: str = "prev_",
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, slices: Column | None = None) -> DataFrame:
     """Add ``{prefix}{c}`` holding the previous row's ``c`` within ``group`` in ``order``,
     and ``{prefix}exists`` telling whether there is a previous row.
 
@@ -141,12 +154,12 @@ def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     group spans several tasks. Inside a partition the value comes from ``lag``;
     for the first row of a group in a partition it comes from the last row of
     the same group in the partition before, found in a table of one row per
-    partition and group.
+    partition and group. ``slices`` are as in :func:`running_totals`.
     """
     group, columns = list(group), list(columns)
     sort = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ordered_struct = F.struct(*[F.col(c) for c in columns])
-    ranged = _ranged(df.withColumn("_pr_row", ordered_struct), sort, num_partitions)
+    ranged = _sliced(df.withColumn("_pr_row", ordered_struct), sort, num_partitions, slices)
     inside = Window.partitionBy(_PART, *group).orderBy(*order)
     lagged = ranged.withColumns({
         "_pr_prev": F.lag("_pr_row").over(inside),

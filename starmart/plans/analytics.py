@@ -357,9 +357,9 @@ def customer_reorder_interval(star: Star) -> DataFrame:
     id. The mean interval is (last date - first date) / (orders - 1), as the
     consecutive intervals add up to that span. For the median, the previous
     order and each interval's position among the customer's sorted intervals
-    come from range-partitioned operators, so a customer with a large share of
-    the orders is spread over many tasks; only the one or two middle intervals
-    of each customer are then averaged.
+    come from operators that work on slices of its orders, so a customer with a
+    large share of the orders is spread over many tasks; only the one or two
+    middle intervals of each customer are then averaged.
     """
     rows = _fact_with(star, dates=["full_date"]).where(
         F.col("customer_key").isNotNull() & F.col("source_sale_id").isNotNull()
@@ -370,13 +370,16 @@ def customer_reorder_interval(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date")).where(F.col("orders") >= 2)
     order = [F.col("order_date").asc(), F.col("source_sale_id").asc()]
-    prev = previous_row(orders, ["customer_key"], order, ["order_date"])
+    prev = previous_row(orders, ["customer_key"], order, ["order_date"],
+                        slices=F.col("order_date"))
     intervals = prev.where(F.col("prev_exists")).select(
         "customer_key", "source_sale_id",
         F.datediff("order_date", "prev_order_date").alias("_gap"))
+    # Sale ids are distinct, so at most a million of a customer's equal intervals share a slice.
+    million = F.floor(F.col("source_sale_id") / 1_000_000)
     ranked = running_totals(intervals, ["customer_key"],
                             [F.col("_gap").asc(), F.col("source_sale_id").asc()],
-                            {"_pos": F.lit(1)})
+                            {"_pos": F.lit(1)}, slices=F.struct("_gap", million))
     # With m = orders - 1 intervals, the middle positions are (m + 1) div 2 and m div 2 + 1.
     m = F.col("orders") - 1
     middle = ranked.join(spans.select("customer_key", "orders"), "customer_key").where(

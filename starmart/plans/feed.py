@@ -114,10 +114,10 @@ def customer_history_scd2(staging: DataFrame) -> DataFrame:
     """Type-2 versions of each customer's tracked attributes over sale dates.
 
     A version starts at a customer's first row and wherever the tuple differs
-    from the previous row's. The previous row comes from a range-partitioned
-    operator, version numbers from per-partition counts plus offsets, and the
-    end of a version from the next version by an equi-join, so a customer with
-    many rows is spread over many tasks.
+    from the previous row's. The previous row is found within a customer's day or
+    at the end of the last one before, version numbers come from daily counts plus offsets, and
+    the end of a version from the next version by an equi-join, so a customer
+    with many rows is spread over many tasks.
     """
     from starmart.operators.sequence import running_totals
 
@@ -125,14 +125,15 @@ def customer_history_scd2(staging: DataFrame) -> DataFrame:
     rows = staging.where(F.col("sale_customer_id").isNotNull() & F.col("sale_date").isNotNull()
                          ).select("sale_customer_id", "sale_date", "sale_id", *cols)
     order = [F.col(c).asc_nulls_first() for c in ["sale_date", "sale_id", *cols]]
-    prev = previous_row(rows, ["sale_customer_id"], order, cols)
+    day = F.col("sale_date")
+    prev = previous_row(rows, ["sale_customer_id"], order, cols, slices=day)
     same = F.lit(True)
     for c in cols:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
     starts = prev.withColumn("_start", (~F.col("prev_exists") | ~same).cast("int")).where(
         F.col("_start") == 1)
     versions = running_totals(starts.select("sale_customer_id", "sale_date", "sale_id", *cols),
-                              ["sale_customer_id"], order, {"version": F.lit(1)})
+                              ["sale_customer_id"], order, {"version": F.lit(1)}, slices=day)
     versions = versions.select("sale_customer_id", F.col("version").cast("int"), *cols,
                                F.col("sale_date").alias("valid_from"))
     nxt = versions.select("sale_customer_id", (F.col("version") - 1).alias("version"),

@@ -104,7 +104,12 @@ class Draft:
     def _save(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
               rows_per_file: int = 0) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        df.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
+        if partition_by:
+            # Brings each partition's rows together, or every task would write a file for every
+            # partition; large partitions are split over several tasks.
+            df = df.hint("rebalance", *partition_by)
+        df.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(
+            f"{self.store.root}/{folder}")
         return folder
 
     def append(self, df: DataFrame, name: str, base: str | None = None) -> DataFrame:

@@ -211,3 +211,9 @@ def test_export_fact_by_month_keeps_every_row(spark, data_dir, store):
     total = report.agg(F.sum("row_count")).first()[0]
     assert total == read_table(spark, folder, "wh_fact_sales").count()
     assert store.read("fact_by_month").count() == total
+
+
+def test_partitioned_tables_have_one_file_for_each_small_partition(spark, store):
+    rows = spark.range(0, 3000, numPartitions=6).selectExpr("id", "id % 5 AS part")
+    written = store.write(rows, "parts", partition_by=["part"])
+    assert written.count() == 3000 and len(written.inputFiles()) == 5

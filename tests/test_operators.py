@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -34,21 +35,27 @@ def test_sequence_number_is_dense_and_ordered(spark):
     assert [i for _, i in got] == [r.id for r in want]
 
 
-def test_running_totals_match_a_window(spark):
+SLICES = pytest.mark.parametrize("slices", [None, "floor(id / 7)"])
+
+
+@SLICES
+def test_running_totals_match_a_window(spark, slices):
     df = _rows(spark)
     order = [F.col("id").asc()]
     got = {r.id: r.t for r in running_totals(df, ["g"], order,
-                                             {"t": F.coalesce("v", F.lit(0))}).collect()}
+                                             {"t": F.coalesce("v", F.lit(0))}, slices=slices and F.expr(slices)).collect()}
     w = Window.partitionBy("g").orderBy("id")
     want = {r.id: r.t for r in df.select(
         "id", F.sum(F.coalesce("v", F.lit(0))).over(w).alias("t")).collect()}
     assert got == want
 
 
-def test_previous_row_matches_lag(spark):
+@SLICES
+def test_previous_row_matches_lag(spark, slices):
     df = _rows(spark)
     got = {r.id: (r.prev_v, r.prev_s, r.prev_exists)
-           for r in previous_row(df, ["g"], [F.col("id").asc()], ["v", "s"]).collect()}
+           for r in previous_row(df, ["g"], [F.col("id").asc()], ["v", "s"],
+                                slices=slices and F.expr(slices)).collect()}
     w = Window.partitionBy("g").orderBy("id")
     want = {r.id: (r.pv, r.ps, r.rn > 1) for r in df.select(
         "id", F.lag("v").over(w).alias("pv"), F.lag("s").over(w).alias("ps"),
