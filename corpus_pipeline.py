@@ -1,4 +1,4 @@
-"""The corpus pipeline: from raw documents to token counts of a clean training set.
+"""The corpus pipeline: from raw documents to the token ids of a clean training set.
 
 Each stage takes ``(spark, docs, folder)``, where ``docs`` is what the stage
 before it kept, and is written as Parquet before the next one reads it. All
@@ -38,7 +38,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts; return each one's number of tokens and digests of its ids and decoding."""
+    """Encode the texts; return each one's token ids and decoded text, with digests of both."""
     return bpe.bpe_round_trip(docs, tokenizer_path())
 
 

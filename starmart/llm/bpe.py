@@ -15,10 +15,10 @@ space and punctuation is encoded once and remembered.
 from __future__ import annotations
 
 import functools
-import hashlib
 import json
 import os
 import string
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -148,7 +148,8 @@ class WordBpe:
         model = spec["model"]
         self.prepare = Tokenizer.from_str(text)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in {**model["vocab"], **self.special}.items()}
+        names = {i: t for t, i in {**model["vocab"], **self.special}.items()}
+        self.names = np.array([names.get(i) for i in range(max(names) + 1)], object)
         self.byte = {ord(c): b for b, c in enumerate(byte_letters())}
         self.merger = PairMerger(model["vocab"], [m if isinstance(m, list) else m.split(" ")
                                                   for m in model["merges"]],
@@ -194,9 +195,9 @@ class WordBpe:
         ids = self.encode_words(w for s in split for w in s)
         return [[i for w in s for i in ids[w]] for s in split]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The vocabulary's strings joined by spaces, as a file without a decoder asks for."""
-        return " ".join(map(self.names.__getitem__, ids))
+        return " ".join(self.names[ids].tolist())
 
     def encode(self, text: str) -> list[int]:
         pieces = [p.decode() for p in text.encode().split()]
@@ -226,7 +227,7 @@ def pieces_of(text: bytes) -> list[bytes]:
 
 
 class Pieces:
-    """What pieces of text encode to, as joined ids and joined token strings.
+    """The token ids that pieces of text encode to, as the bytes of 32-bit integers.
 
     Remembers pieces between blocks of texts. When they are more
     than ``most``, only those that the next block uses too are kept, so memory
@@ -236,37 +237,25 @@ class Pieces:
     def __init__(self, codec: WordBpe, most: int = 300_000) -> None:
         self.codec, self.most = codec, most
         self.ids: dict[bytes, bytes] = {}
-        self.names: dict[bytes, bytes] = {}
-        self.silent = False  # whether some piece has no tokens
 
     def learn(self, pieces: set[bytes]) -> None:
         if len(self.ids) > self.most:
-            kept = pieces & self.ids.keys()
-            self.ids = {p: self.ids[p] for p in kept}
-            self.names = {p: self.names[p] for p in kept}
+            self.ids = {p: self.ids[p] for p in pieces & self.ids.keys()}
         new = list(pieces - self.ids.keys())
         split = self.codec._split_all([p.decode() for p in new])
         # A word made of plain letters may be known as a piece of its own.
         words_of_pieces = {w for s in split for w in s}
         own = {w: w.encode() for w in words_of_pieces if w.isascii()}
-        coded = {w: (self.ids[p], self.names[p]) for w, p in own.items() if p in self.ids}
+        coded = {w: self.ids[p] for w, p in own.items() if p in self.ids}
         for word, ids in self.codec.encode_words(words_of_pieces - coded.keys()).items():
-            coded[word] = " ".join(map(str, ids)).encode(), self.codec.decode(ids).encode()
+            coded[word] = array("i", ids).tobytes()
         for piece, words in zip(new, split, strict=True):
-            if len(words) == 1:
-                self.ids[piece], self.names[piece] = coded[words[0]]
-            else:
-                both = [coded[w] for w in words]
-                self.ids[piece] = b" ".join([i for i, _ in both])
-                self.names[piece] = b" ".join([n for _, n in both])
-                self.silent |= not words
-
-    def texts(self, pieces: list[bytes]) -> tuple[bytes, bytes]:
-        """The ids and the token strings of a text, each joined by spaces."""
-        if self.silent:
-            pieces = [p for p in pieces if self.ids[p]]
-        return (b" ".join(map(self.ids.__getitem__, pieces)),
-                b" ".join(map(self.names.__getitem__, pieces)))
+            self.ids[piece] = (coded[words[0]] if len(words) == 1
+                               else b"".join([coded[w] for w in words]))
+
+    def encode(self, pieces: list[bytes]) -> np.ndarray:
+        """The ids of a text that was cut into ``pieces``."""
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, pieces)), np.int32)
 
 
 @functools.lru_cache(maxsize=1)
@@ -275,48 +264,37 @@ def codec_of(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-
-
-def bpe_round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Encode every whole text, decode it again, and return digests of both.
+def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Return ``doc_id``, the token ids of every whole text, and the text decoded from them.
 
     ``tokenizer`` is the path of a tokenizer file on the submitting machine; it
-    is shipped to the executors. Returns one row for each row of ``docs``:
-    the number of tokens, the SHA-256 of the decimal ids joined by spaces and
-    that of the decoded text. NULL and empty texts have no tokens.
+    is shipped to the executors. NULL and empty texts have no tokens.
     """
-    return _with_codec(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")),
-                       tokenizer, SCHEMA, _digests)
-
-
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Return ``doc_id``, the token ids of every whole text, and the decoded text."""
-    return _with_codec(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")),
-                       tokenizer, "doc_id long, ids array<int>, decoded string", _tokens)
-
-
-def _digests(ids: bytes, decoded: bytes) -> dict:
-    return {"n_tokens": ids.count(b" ") + 1 if ids else 0,
-            "ids_sha256": hashlib.sha256(ids).hexdigest(),
-            "decoded_sha256": hashlib.sha256(decoded).hexdigest()}
-
-
-def _tokens(ids: bytes, decoded: bytes) -> dict:
-    return {"ids": np.array(ids.split(), np.int32), "decoded": decoded.decode()}
-
-
-def _with_codec(docs: DataFrame, tokenizer: str, schema: str, result) -> DataFrame:
     docs.sparkSession.sparkContext.addFile(tokenizer)
     name = os.path.basename(tokenizer)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Pieces(codec_of(SparkFiles.get(name)))
+        codec = codec_of(SparkFiles.get(name))
+        known = Pieces(codec)
         for block in blocks(frames):
             split = [pieces_of(t) for t in block["text"]]
             known.learn(set().union(*split))
-            out = pd.DataFrame([result(*known.texts(s)) for s in split])
-            out.insert(0, "doc_id", block["doc_id"].astype("Int64"))
-            yield out
+            ids = [known.encode(s) for s in split]
+            yield pd.DataFrame({"doc_id": block["doc_id"].astype("Int64"), "ids": ids,
+                                "decoded": [codec.decode(i) for i in ids]})
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInPandas(
+        run, "doc_id long, ids array<int>, decoded string")
 
-    return docs.mapInPandas(run, schema)
+
+def bpe_round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Encode every whole text and decode it again, with digests to compare both by.
+
+    Returns one row for each row of ``docs``: the number of tokens, the SHA-256
+    of the decimal ids joined by spaces and that of the decoded text, then the
+    ``ids`` and the ``decoded`` text themselves.
+    """
+    return encode_documents(docs, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "ids", "decoded")

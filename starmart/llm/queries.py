@@ -44,8 +44,9 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode and decode all documents with a word-end BPE tokenizer."""
-    return bpe_round_trip(read_table(spark, folder, "documents"), tokenizer_path())
+    """Encode and decode all documents with a word-end BPE tokenizer and return digests of both."""
+    return bpe_round_trip(read_table(spark, folder, "documents"), tokenizer_path()).select(
+        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -293,3 +294,25 @@ def test_every_marking_term_is_learned(spark):
     assert set(terms) <= set(learned)
     few = [t for t in learned if t.startswith(terms[0][:4])]
     assert toxicity.TermAutomaton(few).match(["z" + terms[0][1:]]).tolist() == [toxicity.FUZZY]
+
+
+def test_pipeline_returns_the_token_ids(spark, documents, tokenizer, tmp_path):
+    from tokenizers import Tokenizer
+
+    import corpus_pipeline
+    library = Tokenizer.from_file(tokenizer)
+    rng = random.Random(8)
+    texts = [" ".join(f"{rng.choice('abcdefgh')}{rng.randint(0, 999)}" for _ in range(40))
+             for _ in range(5)]
+    documents([*texts, texts[0], None, "short"]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "an item that no text holds, made up for this test")],
+                          "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    got = by_id(corpus_pipeline.run(spark, str(tmp_path)))
+    assert set(got) == set(range(5))
+    for i, text in enumerate(texts):
+        ids = library.encode(text, add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert (got[i]["ids"], got[i]["decoded"], got[i]["n_tokens"]) == (ids, decoded, len(ids))
+        assert got[i]["ids_sha256"] == sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert got[i]["decoded_sha256"] == sha256(decoded.encode()).hexdigest()
