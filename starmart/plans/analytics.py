@@ -15,7 +15,7 @@ from starmart.functions.measures import (
     as_double, exact_ratio_2dp, exact_sum, mean_2dp, share, total_orders, total_revenue,
     total_units,
 )
-from starmart.operators.pairs import basket_items, cooccurrence_counts
+from starmart.operators.pairs import basket_items, cooccurrence_counts, most_similar_items
 from starmart.operators.sequence import previous_row, running_totals
 from starmart.operators.topk import top_per_group
 from starmart.plans.enriched import Star, attach
@@ -625,23 +625,7 @@ def approx_top_products_heavy_hitters(fact: DataFrame, share_min: float = 0.01)
 
 def product_similarity_by_buyers(fact: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products with the highest Jaccard similarity of buyers, per product."""
-    buys = fact.select("customer_key", "product_key").where(
-        F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()).distinct()
-    buyers = buys.groupBy("product_key").agg(F.count(F.lit(1)).alias("_buyers"))
-    pairs = cooccurrence_counts(buys, "customer_key", "product_key")
-    both = pairs.select(F.col("item_a").alias("product_key"),
-                        F.col("item_b").alias("similar_product_key"), "together").unionByName(
-        pairs.select(F.col("item_b").alias("product_key"),
-                     F.col("item_a").alias("similar_product_key"), "together"))
-    a = buyers.select("product_key", F.col("_buyers").alias("_ba"))
-    b = buyers.select(F.col("product_key").alias("similar_product_key"),
-                      F.col("_buyers").alias("_bb"))
-    scored = both.join(a, "product_key").join(b, "similar_product_key").select(
-        "product_key", "similar_product_key", F.col("together").alias("shared_buyers"),
-        (F.col("together") / (F.col("_ba") + F.col("_bb") - F.col("together")))
-        .alias("jaccard"))
-    top = top_per_group(scored, ["product_key"],
-                        [F.col("jaccard").desc(), F.col("shared_buyers").desc(),
-                         F.col("similar_product_key").asc()], k)
-    return top.select("product_key", F.col("rank").cast("int"), "similar_product_key",
-                      "shared_buyers", "jaccard")
+    top = most_similar_items(fact, "customer_key", "product_key", k)
+    return top.select(F.col("item").alias("product_key"), F.col("rank").cast("int"),
+                      F.col("similar").alias("similar_product_key"),
+                      F.col("together").alias("shared_buyers"), "jaccard")

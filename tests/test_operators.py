@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.operators import pairs
 from starmart.operators.dedup import first_row_per_key
 from starmart.operators.lookup import CONCAT, NULL_SAFE, PLAIN, lookup_key
 from starmart.operators.pairs import cooccurrence_counts
@@ -80,6 +81,40 @@ def test_cooccurrence_matches_brute_force(spark):
     assert got == dict(want)
 
 
+def test_most_similar_items_match_brute_force(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(b, rng.randrange(60) ** 2) for b in range(80) for _ in range(rng.randrange(1, 8))]
+    rows += [(999, i) for i in range(150)]          # one basket far larger than the others
+    rows += [(b, 7) for b in range(80)]             # an item in most baskets
+    rows += [(None, 1), (5, None), (9, 3), (9, 3), (1000, 5000)]  # NULLs, a repeat, a lone item
+    df = spark.createDataFrame(rows, "basket long, item long")
+    holding = defaultdict(set)
+    for b, i in rows:
+        if b is not None and i is not None:
+            holding[i].add(b)
+    want = set()
+    for i, own in holding.items():
+        found = [(-len(own & other) / len(own | other), -len(own & other), j)
+                 for j, other in holding.items() if j != i and own & other]
+        want |= {(i, rank, j, -n, -jaccard)
+                 for rank, (jaccard, n, j) in enumerate(sorted(found)[:3], 1)}
+    for slice_rows in (10_000, 100):                # one slice and several
+        got = pairs.most_similar_items(df, "basket", "item", 3, blocks=4, slice_rows=slice_rows)
+        assert {tuple(r) for r in got.select("item", "rank", "similar", "together",
+                                             "jaccard").collect()} == want
+    monkeypatch.setattr(pairs, "PART_PAIRS", 50)    # items whose pairs take several parts
+    met = pairs.basket_meetings(pairs.basket_items(df, "basket", "item"), 1, 1).toArrow()
+    found = pairs._most_similar(met, 3).to_pylist()
+    assert {tuple(r.values()) for r in found} == {(i, j, n, jac) for i, _, j, n, jac in want}
+
+
+def test_large_baskets_are_copied_once_for_each_block(spark):
+    df = spark.range(300).selectExpr("1L AS basket", "id AS item")
+    met = pairs.basket_meetings(pairs.basket_items(df, "basket", "item"), 8, 2)
+    sent = met.selectExpr("sum(size(own)) AS own", "sum(size(other)) AS other").first()
+    assert (sent.own, sent.other) == (2 * 300, 8 * 300)
+
+
 def test_first_row_per_key_takes_first_in_order(spark):
     df = spark.createDataFrame(
         [(1, 5, "b"), (1, 3, None), (1, 3, "a"), (2, None, "z"), (2, 1, "y"), (None, 0, "n")],
