@@ -127,3 +127,9 @@ def test_recommendations_equal_a_plain_search(spark):
         order = sorted(best.items(), key=lambda x: (-x[1][0], x[0]))[:5]
         want += [(c, i + 1, o, j, -p) for i, (o, (j, p)) in enumerate(order)]
     assert sorted(map(tuple, recommend_products_to_customers(fact).collect())) == sorted(want)
+
+
+def test_recommendations_shuffle_no_product_pairs(spark):
+    fact = spark.range(40).selectExpr("id % 4 AS customer_key", "id AS product_key")
+    plan = recommend_products_to_customers(fact)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "item_a" not in plan
