@@ -20,18 +20,23 @@ import os
 import string
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.words import blocks
-
 NONE = np.iinfo(np.int64).max
 
+#: Texts are encoded in runs of about this many bytes. Nearly every piece of a worker's first
+#: texts is new, and takes some hundred bytes until it is encoded.
+BLOCK_BYTES = 1 << 20
+#: Leaves of the segment trees that advance together.
+TREE_LEAVES = 1 << 18
+
 
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies.
@@ -72,7 +77,7 @@ class PairMerger:
         widths = np.array([1 << max(0, len(w) - 1).bit_length() for w in words], np.int64)
         for width in np.unique(widths):
             chosen = np.flatnonzero(widths == width)
-            step = max(1, (1 << 21) // int(width))
+            step = max(1, TREE_LEAVES // int(width))
             for at in range(0, len(chosen), step):
                 part = chosen[at:at + step]
                 for i, ids in zip(part, self._merge_equal([words[i] for i in part], int(width)),
@@ -143,10 +148,12 @@ class WordBpe:
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
-            text = file.read()
-        spec = json.loads(text)
+            spec = json.load(file)
         model = spec["model"]
-        self.prepare = Tokenizer.from_str(text)
+        # Only prepares texts, so it needs no second copy of the vocabulary.
+        self.prepare = Tokenizer.from_str(json.dumps(
+            spec | {"added_tokens": [], "post_processor": None,
+                    "model": model | {"vocab": {}, "merges": []}}))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = {i: t for t, i in {**model["vocab"], **self.special}.items()}
         self.names = np.array([names.get(i) for i in range(max(names) + 1)], object)
@@ -229,19 +236,23 @@ def pieces_of(text: bytes) -> list[bytes]:
 class Pieces:
     """The token ids that pieces of text encode to, as the bytes of 32-bit integers.
 
-    Remembers pieces between blocks of texts. When they are more
-    than ``most``, only those that the next block uses too are kept, so memory
+    Remembers about ``most`` pieces between blocks of texts. When half as many were
+    used since the last time, those not used since then are forgotten, so memory
     stays bounded and common words aren't learned again.
     """
 
     def __init__(self, codec: WordBpe, most: int = 300_000) -> None:
         self.codec, self.most = codec, most
         self.ids: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def learn(self, pieces: set[bytes]) -> None:
-        if len(self.ids) > self.most:
-            self.ids = {p: self.ids[p] for p in pieces & self.ids.keys()}
-        new = list(pieces - self.ids.keys())
+        if len(self.ids) > self.most // 2:
+            self.ids, self.older = {}, self.ids
+        new = pieces - self.ids.keys()
+        for piece in new & self.older.keys():
+            self.ids[piece] = self.older.pop(piece)
+        new = list(new - self.ids.keys())
         split = self.codec._split_all([p.decode() for p in new])
         # A word made of plain letters may be known as a piece of its own.
         words_of_pieces = {w for s in split for w in s}
@@ -258,12 +269,33 @@ class Pieces:
         return np.frombuffer(b"".join(map(self.ids.__getitem__, pieces)), np.int32)
 
 
+def runs_of_texts(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose ``text`` adds up to about ``max_bytes``."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
+    cuts = np.flatnonzero(np.diff(size // max_bytes)) + 1
+    for a, b in pairwise([0, *cuts.tolist(), len(size)]):
+        yield batch.slice(a, b - a)
+
+
 @functools.lru_cache(maxsize=1)
 def codec_of(path: str) -> WordBpe:
     """The codec of a tokenizer file, read once by each worker process."""
     return WordBpe(path)
 
 
+def encode_block(known: Pieces, block: pa.RecordBatch) -> pa.RecordBatch:
+    """The ``doc_id``, ``ids`` and ``decoded`` text of some documents."""
+    split = [pieces_of(t or b"") for t in block["text"].to_pylist()]
+    known.learn(set().union(*split))
+    ids = [known.encode(s) for s in split]
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    flat = np.concatenate([np.zeros(0, np.int32), *ids])
+    return pa.RecordBatch.from_arrays(
+        [block["doc_id"], pa.ListArray.from_arrays(ends, flat),
+         pa.array([known.codec.decode(i) for i in ids], pa.string())],
+        ["doc_id", "ids", "decoded"])
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Return ``doc_id``, the token ids of every whole text, and the text decoded from them.
 
@@ -273,17 +305,13 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     docs.sparkSession.sparkContext.addFile(tokenizer)
     name = os.path.basename(tokenizer)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = codec_of(SparkFiles.get(name))
-        known = Pieces(codec)
-        for block in blocks(frames):
-            split = [pieces_of(t) for t in block["text"]]
-            known.learn(set().union(*split))
-            ids = [known.encode(s) for s in split]
-            yield pd.DataFrame({"doc_id": block["doc_id"].astype("Int64"), "ids": ids,
-                                "decoded": [codec.decode(i) for i in ids]})
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInPandas(
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Pieces(codec_of(SparkFiles.get(name)))
+        for batch in batches:
+            for block in runs_of_texts(batch, BLOCK_BYTES):
+                yield encode_block(known, block)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         run, "doc_id long, ids array<int>, decoded string")
 
 

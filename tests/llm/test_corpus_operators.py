@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -167,6 +168,26 @@ def test_bpe_equals_the_tokenizers_library(documents, tokenizer):
         assert got[i]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_needs_little_memory_for_many_new_words(tokenizer):
+    merger = bpe.codec_of(tokenizer).merger
+    words = [f"{i:08}".translate(str.maketrans("0123456789", "abcdefghij")).encode()
+             for i in range(100_000)]
+    tracemalloc.start()
+    found = merger.merge(words)
+    left, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found) == len(words) and most - left < 25e6
+
+
+def test_bpe_ids_stay_the_same_when_pieces_are_forgotten(tokenizer):
+    codec = bpe.codec_of(tokenizer)
+    known = bpe.Pieces(codec, most=4)
+    for text in (b"a bc def", b"bc ghi jk", b"a def l", b"mn bc a", b"a bc def"):
+        known.learn(set(text.split()))
+        assert known.encode(text.split()).tolist() == codec.encode(text.decode())
+        assert len(known.ids) + len(known.older) <= 4 + 3
+
+
 def test_language_scores(documents):
     rng = random.Random(4)
     texts = [made_up(rng, 30) for _ in range(40)]
